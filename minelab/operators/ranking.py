@@ -93,6 +93,7 @@ def take_fraction(
     fraction: float = 0.1,
     largest: bool = True,
     min_rows: int = 0,
+    exact_count: int | None = None,
 ) -> DataFrame:
     """Exactly ``floor(fraction * n)`` rows from one end of the order (``by``, then ``key`` ascending).
 
@@ -100,28 +101,33 @@ def take_fraction(
     the boundary value of ``by`` comes from a histogram (one row per distinct
     value), every row strictly beyond it is kept, and only rows equal to the
     boundary are ranked by ``key`` to fill the remaining places.  When ``n`` is
-    below ``min_rows`` the result is empty.
+    below ``min_rows`` the result is empty.  ``exact_count`` overrides the number
+    of rows to take.
     """
     counted = df.select(by).groupBy(by).agg(F.count(F.lit(1)).alias("_users"))
     hist = counted.collect()  # one row per distinct value of `by`: bounded by sqrt(2 * rows)
     n = sum(r["_users"] for r in hist)
     m = int(fraction * n + 1e-9) if n >= min_rows else 0
+    if exact_count is not None:
+        m = min(exact_count, n)
     if m <= 0:
         return df.limit(0)
     values = sorted((r[by], r["_users"]) for r in hist if r[by] is not None)
     if largest:
         values = values[::-1]
     taken = 0
-    boundary = None
+    boundary, tied = None, 0
     for value, users in values:
         if taken + users >= m:
-            boundary = value
+            boundary, tied = value, users
             break
         taken += users
     remaining = m - taken
     beyond = (F.col(by) > F.lit(boundary)) if largest else (F.col(by) < F.lit(boundary))
     strict = df.where(beyond)
     ties = df.where(F.col(by) == F.lit(boundary))
+    if remaining == tied:
+        return strict.unionByName(ties)
     # Keep the `remaining` tied rows with the smallest key.
     ranked = with_position(ties, [key], True, "_tie_pos")
     filled = ranked.where(F.col("_tie_pos") <= remaining).drop("_tie_pos")
