@@ -86,6 +86,32 @@ def with_position(df: DataFrame, order: Sequence[str], ascending: bool | Sequenc
     )
 
 
+def running_sums(df: DataFrame, order: str, values: Sequence[str], ascending: bool = True,
+                 suffix: str = "_before", num_partitions: int | None = None) -> DataFrame:
+    """For each row, the sums of ``values`` over all rows strictly earlier in ``order``.
+
+    ``order`` must be unique (e.g. one row per distinct score).  A distributed
+    prefix sum: range partitions are summed in place, and each partition adds
+    the totals of the partitions before it (one row per partition, broadcast).
+    """
+    spark = df.sparkSession
+    n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    col = _order([order], ascending)
+    ranged = df.repartitionByRange(n, *col)
+    ranged = materialize(ranged.withColumn("_part", F.spark_partition_id()))
+    totals = ranged.groupBy("_part").agg(*[F.sum(v).alias(f"_t_{v}") for v in values])
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select(
+        "_part", *[F.coalesce(F.sum(f"_t_{v}").over(before), F.lit(0)).alias(f"_o_{v}") for v in values]
+    )
+    inside = Window.partitionBy("_part").orderBy(*col).rowsBetween(Window.unboundedPreceding, -1)
+    out = ranged.select("*", *[F.coalesce(F.sum(v).over(inside), F.lit(0)).alias(f"_i_{v}") for v in values])
+    out = out.join(F.broadcast(offsets), "_part")
+    return out.select(
+        *df.columns, *[(F.col(f"_o_{v}") + F.col(f"_i_{v}")).alias(f"{v}{suffix}") for v in values]
+    )
+
+
 def take_fraction(
     df: DataFrame,
     by: str,
@@ -153,4 +179,4 @@ def extreme_keys(df: DataFrame, group: Sequence[str], key: str, by: str,
     )
 
 
-__all__ = ["top_k", "bottom_k", "top_and_bottom", "with_position", "take_fraction", "extreme_keys"]
+__all__ = ["top_k", "bottom_k", "top_and_bottom", "with_position", "running_sums", "take_fraction", "extreme_keys"]

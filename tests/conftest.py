@@ -1,85 +1,14 @@
-"""Shared fixtures: one local Spark session and DuckDB views over the test tables.
-
-The folder holding ``sf0.001``, ``sf0.01``, ``sf0.1`` and ``odd`` comes from the
-``TEST_DATA_DIR`` environment variable.
-"""
+"""Shared fixtures for the test suite."""
 
 from __future__ import annotations
 
-import math
-import os
-import tempfile
-from datetime import date, datetime
-
 import pytest
-from pyspark.sql import SparkSession
-
-TABLES = ["access_log", "movies", "ratings", "tags", "puf_train", "puf_test"]
-
-
-def data_root() -> str:
-    return os.environ["TEST_DATA_DIR"]
 
-
-def sf_dir(name: str) -> str:
-    return os.path.join(data_root(), name)
+from support import make_spark
 
 
 @pytest.fixture(scope="session")
 def spark():
-    scratch = tempfile.mkdtemp(prefix="minelab-tests-")
-    session = (
-        SparkSession.builder.master("local[*]")
-        .appName("minelab-tests")
-        .config("spark.sql.shuffle.partitions", "8")
-        .config("spark.ui.enabled", "false")
-        .config("spark.sql.session.timeZone", "America/New_York")
-        .config("spark.local.dir", scratch)
-        .getOrCreate()
-    )
-    if session.sparkContext.getCheckpointDir() is None:
-        session.sparkContext.setCheckpointDir(os.path.join(scratch, "checkpoints"))
-    session.sparkContext.setLogLevel("ERROR")
+    session = make_spark()
     yield session
     session.stop()
-
-
-def duck(folder: str):
-    import duckdb
-
-    con = duckdb.connect()
-    for t in TABLES:
-        path = os.path.join(folder, f"{t}.parquet")
-        if os.path.exists(path):
-            con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
-    return con
-
-
-def _norm(v):
-    if isinstance(v, float):
-        if math.isnan(v):
-            return "nan"
-        return round(v, 6)
-    if isinstance(v, datetime):
-        return v.replace(tzinfo=None).isoformat()
-    if isinstance(v, date):
-        return v.isoformat()
-    if isinstance(v, (list, tuple)):
-        return tuple(_norm(x) for x in v)
-    return v
-
-
-def rows_of_spark(df):
-    return sorted((tuple(_norm(v) for v in r) for r in df.collect()), key=repr)
-
-
-def rows_of_duck(con, sql):
-    return sorted((tuple(_norm(v) for v in r) for r in con.sql(sql).fetchall()), key=repr)
-
-
-def assert_same_rows(df, con, sql):
-    got = rows_of_spark(df)
-    want = rows_of_duck(con, sql)
-    assert len(got) == len(want), (len(got), len(want))
-    for g, w in zip(got, want):
-        assert g == w, (g, w)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from minelab.operators import ratings as ops
 from minelab.plans import ratings as jobs
 
-from conftest import assert_same_rows, duck, rows_of_spark, sf_dir
+from support import assert_same_rows, duck, rows_of_spark, sf_dir
 
 CASES = [
     ("load_ratings", jobs.load_ratings, jobs.LOAD_RATINGS_SQL),

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from minelab.operators import weblog as ops
 from minelab.plans import weblogs as jobs
 
-from conftest import assert_same_rows, duck, sf_dir
+from support import assert_same_rows, duck, sf_dir
 
 CASES = [
     ("parse_access_log", jobs.parse_access_log, jobs.PARSE_ACCESS_LOG_SQL),
