@@ -148,6 +148,10 @@ FROM counts QUALIFY rank <= 12
 
 
 VIDEO_POPULARITY_SQL = _asset_popularity_sql(r"\.mpg")
+
+VIDEO_COUNTS_SQL = VIDEO_POPULARITY_SQL.split(", counts AS")[0] + """
+SELECT name, COUNT(*) AS requests FROM named WHERE name IS NOT NULL GROUP BY name
+"""
 HTML_PAGE_POPULARITY_SQL = _asset_popularity_sql(r"\.html")
 
 STATUS_CODE_COUNTS_SQL = PARSED_LOG_SQL + """

@@ -82,4 +82,106 @@ class VersionedTable:
         return sorted(d for d in list_dirs(self.spark, self.path) if d.startswith("v"))
 
 
-__all__ = ["write_table", "VersionedTable"]
+class RunTable:
+    """An append-only table written in runs, each visible only after its commit file.
+
+    Rows of a run go to ``<path>/run=<id>/…`` (optionally partitioned further,
+    e.g. by date).  Readers select the committed runs by partition pruning on
+    ``run``, so a run stopped before its commit leaves nothing visible and a
+    rerun of the same work under a new id cannot duplicate rows.  The commit
+    file of a run can carry a note, such as the source files it loaded.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema, partition_by: list[str] | None = None):
+        self.spark = spark
+        self.path = path.rstrip("/")
+        self.schema = schema
+        self.partition_by = list(partition_by or [])
+
+    def commits(self) -> dict[str, str]:
+        folder = f"{self.path}/_commits"
+        if not exists(self.spark, folder):
+            return {}
+        out = {}
+        for row in self.spark.read.text(folder, wholetext=True).collect():
+            run, _, note = row["value"].partition("\t")
+            out[run] = note
+        return out
+
+    def write(self, df: DataFrame, run_id: str, before_commit: Callable[[], None] | None = None) -> None:
+        """Write ``df`` as run ``run_id`` and commit it; an already committed run is skipped."""
+        self.write_uncommitted(df, run_id)
+        if before_commit is not None:
+            before_commit()
+        self.commit(run_id)
+
+    def write_uncommitted(self, df: DataFrame, run_id: str, note: str = "") -> None:
+        if run_id in self.commits():
+            return
+        writer = df.select(*[f.name for f in self.schema.fields]).write.mode("overwrite")
+        if self.partition_by:
+            writer = writer.partitionBy(*self.partition_by)
+        writer.parquet(f"{self.path}/run={run_id}")
+
+    def commit(self, run_id: str, note: str = "") -> None:
+        write_marker(self.spark, f"{self.path}/_commits/{run_id}.txt", f"{run_id}\t{note}")
+
+    def read(self) -> DataFrame:
+        from pyspark.sql import functions as F
+
+        runs = sorted(self.commits())
+        if not runs:
+            return self.spark.createDataFrame([], self.schema)
+        paths = [f"{self.path}/run={r}" for r in runs]
+        df = self.spark.read.schema(self._file_schema()).option("basePath", self.path).parquet(*paths)
+        return df.select(*[F.col(f.name).cast(f.dataType) for f in self.schema.fields])
+
+    def _file_schema(self):
+        from pyspark.sql import types as T
+
+        fields = [f for f in self.schema.fields if f.name not in self.partition_by]
+        parts = [f for f in self.schema.fields if f.name in self.partition_by]
+        return T.StructType(fields + parts + [T.StructField("run", T.StringType())])
+
+
+class EpochTable:
+    """Micro-batch output keyed by epoch: replaying an epoch overwrites the same folder.
+
+    ``write(df, epoch)`` is what a ``foreachBatch`` sink calls; a restarted
+    stream that replays an epoch rewrites identical rows in place, so nothing is
+    doubled.  ``latest(keys, order)`` reads the newest row per key, where
+    "newest" is the greatest ``order`` (the epoch by default).
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema):
+        self.spark = spark
+        self.path = path.rstrip("/")
+        self.schema = schema
+
+    def write(self, df: DataFrame, epoch: int) -> None:
+        df.select(*[f.name for f in self.schema.fields]).write.mode("overwrite").parquet(
+            f"{self.path}/epoch={int(epoch):012d}")
+        write_marker(self.spark, f"{self.path}/epoch={int(epoch):012d}/_DONE", "")
+
+    def read_all(self) -> DataFrame:
+        from pyspark.sql import types as T
+
+        done = [d for d in list_dirs(self.spark, self.path) if d.startswith("epoch=")
+                and exists(self.spark, f"{self.path}/{d}/_DONE")]
+        if not done:
+            return self.spark.createDataFrame([], T.StructType(self.schema.fields + [T.StructField("epoch", T.LongType())]))
+        schema = T.StructType(self.schema.fields + [T.StructField("epoch", T.LongType())])
+        return self.spark.read.schema(schema).option("basePath", self.path).parquet(
+            *[f"{self.path}/{d}" for d in done])
+
+    def latest(self, keys: list[str], order: list[str] | None = None) -> DataFrame:
+        from pyspark.sql import functions as F
+
+        allrows = self.read_all()
+        values = [f.name for f in self.schema.fields if f.name not in keys]
+        rank = F.struct(*[F.col(c) for c in (order or ["epoch"])])
+        agg = allrows.groupBy(*keys).agg(F.max_by(F.struct(*values), rank).alias("_v"))
+        return agg.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values])
+
+
+__all__ = ["write_table", "VersionedTable", "RunTable", "EpochTable"]
