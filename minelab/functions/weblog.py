@@ -21,10 +21,8 @@ from pyspark.sql import functions as F
 # English month abbreviations, January to December, as written in log timestamps.
 MONTH_ABBREVIATIONS = ["jan", "feb", "mar", "apr", "may", "jun", "jul", "aug", "sep", "oct", "nov", "dec"]
 
-# The first [ ] pair of the line, and the text inside it.
-_BRACKET = r"\[([^\]]*)\]"
 # dd/MMM/yyyy:HH:mm:ss, the local wall-clock part of a log timestamp.
-_CLOCK = r"^(\d{2})/([A-Za-z]{3})/(\d{4}):(\d{2}):(\d{2}):(\d{2})$"
+_CLOCK = r"^\d{2}/[A-Za-z]{3}/\d{4}:\d{2}:\d{2}:\d{2}$"
 # Text before the first [ ] pair, the pair, anything up to the first double quote
 # after it, then the request up to the last double quote of the line.
 _REQUEST = r'(?s)^[^\[]*\[[^\]]*\][^"]*"(.*)"[^"]*$'
@@ -46,35 +44,53 @@ def log_host(line: Column | str) -> Column:
 
 
 def log_timestamp_text(line: Column | str) -> Column:
-    """Text inside the first [ ] pair, zone offset included; NULL without a pair."""
+    """Text inside the first [ ] pair, zone offset included; NULL without a pair.
+
+    Found with ``instr`` on the line and on the text after the ``[``, which is
+    cheaper than a regular expression.
+    """
     line = _col(line)
-    return F.when(line.rlike(_BRACKET), F.regexp_extract(line, _BRACKET, 1))
+    opening = F.instr(line, "[")
+    after = line.substr(opening + 1, F.length(line))
+    closing = F.instr(after, "]")
+    return F.when((opening > 0) & (closing > 0), after.substr(F.lit(1), closing - 1))
 
 
 def log_timestamp(line: Column | str) -> Column:
     """Local wall-clock time of the request as ``timestamp_ntz``; the zone offset is ignored.
 
-    Built from its parts with ``try_make_timestamp_ntz``, so a bad day, month or
-    hour gives NULL, and the session time zone cannot move the value.
+    The first space-separated token inside the first [ ] pair must be
+    ``dd/MMM/yyyy:HH:mm:ss``: 20 characters right after the ``[``, followed by a
+    space (then the zone and a closing ``]``) or by the ``]`` itself.  Its parts
+    are cut at fixed offsets from one ``instr``, so the expression stays cheap
+    even where Catalyst copies it into filters.  ``try_make_timestamp_ntz``
+    turns a bad day, month or hour into NULL, and the session time zone cannot
+    move the value.
     """
-    clock = F.split_part(F.coalesce(log_timestamp_text(line), F.lit("")), F.lit(" "), F.lit(1))
+    line = _col(line)
+    opening = F.instr(line, "[")
 
-    def part(i: int) -> Column:
-        return F.regexp_extract(clock, _CLOCK, i)
+    def part(offset: int, length: int) -> Column:
+        return line.substr(opening + offset, F.lit(length))
 
+    clock = part(1, 20)
+    follower = part(21, 1)
+    closed = (follower == "]") | (
+        (follower == " ") & (F.instr(line.substr(opening + 21, F.length(line)), "]") > 0)
+    )
     month = F.array_position(
-        F.array(*[F.lit(m) for m in MONTH_ABBREVIATIONS]), F.lower(part(2))
+        F.array(*[F.lit(m) for m in MONTH_ABBREVIATIONS]), F.lower(part(4, 3))
     ).cast("int")
-    second = part(6).cast("int")
+    second = part(19, 2).try_cast("int")
     ts = F.try_make_timestamp_ntz(
-        part(3).cast("int"),
+        part(8, 4).try_cast("int"),
         month,
-        part(1).cast("int"),
-        part(4).cast("int"),
-        part(5).cast("int"),
+        part(1, 2).try_cast("int"),
+        part(13, 2).try_cast("int"),
+        part(16, 2).try_cast("int"),
         second,
     )
-    return F.when(clock.rlike(_CLOCK) & (second < 60), ts)
+    return F.when((opening > 0) & closed & clock.rlike(_CLOCK) & (second < 60), ts)
 
 
 def log_date(ts: Column | str) -> Column:
