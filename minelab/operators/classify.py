@@ -161,11 +161,16 @@ def _param_map(family: str, base, point: dict) -> dict:
 
 
 def cross_validate(train: DataFrame, family: str, grid: list[dict], folds: int = 3,
-                   metric: str = "f1", parallelism: int = 4) -> list[float]:
+                   metric: str = "f1", parallelism: int | None = None) -> list[float]:
     """Mean ``metric`` over ``folds`` hash folds for each grid point, in grid order.
 
     Points that differ only in an axis the learner ignores are fitted once.
+    Grid points are fitted ``parallelism`` at a time (default: the cluster's
+    default parallelism, at most 8), since a fit on a small sample leaves most
+    cores idle.
     """
+    if parallelism is None:
+        parallelism = max(1, min(8, train.sparkSession.sparkContext.defaultParallelism))
     data = with_vector(train.select("sample_id", "label", "features"))
     data = data.withColumn("fold", hash_bucket(CV_FOLD_SALT, folds, "sample_id")).select("label", "vec", "fold")
     data = data.persist()

@@ -112,6 +112,70 @@ def running_sums(df: DataFrame, order: str, values: Sequence[str], ascending: bo
     )
 
 
+def group_histograms(df: DataFrame, group: str, by: str) -> dict:
+    """``{group value: [(value of by, rows), …]}``: one small aggregation, collected.
+
+    One row per (group, distinct value): bounded by the number of groups times
+    the distinct values of ``by`` (for activity counts, about sqrt(2 × rows)).
+    """
+    out: dict = {}
+    for r in df.groupBy(group, by).agg(F.count(F.lit(1)).alias("_n")).collect():
+        if r[by] is not None:
+            out.setdefault(r[group], []).append((r[by], r["_n"]))
+    return out
+
+
+def take_fraction_by(df: DataFrame, group: str, by: str, key: str, counts: dict, largest: bool = True,
+                     hist: dict | None = None) -> DataFrame:
+    """Per group g, exactly ``counts[g]`` rows from one end of the order (``by``, then ``key`` ascending).
+
+    ``df`` has one row per (group, key).  From each group's histogram the
+    boundary value is found; rows strictly beyond it are kept in one pass, and
+    only groups whose boundary ties must be cut have those ties ranked, all
+    groups at once, with one distributed row numbering over (group, key).
+    """
+    hist = hist if hist is not None else group_histograms(df, group, by)
+    boundary, remaining, tied, cut = {}, {}, {}, []
+    for g, m in counts.items():
+        if m <= 0 or g not in hist:
+            continue
+        values = sorted(hist[g], reverse=largest)
+        taken = 0
+        for value, n in values:
+            if taken + n >= m:
+                boundary[g], remaining[g], tied[g] = value, m - taken, n
+                break
+            taken += n
+        else:
+            boundary[g], remaining[g], tied[g] = values[-1][0], values[-1][1], values[-1][1]
+        if remaining[g] < tied[g]:
+            cut.append(g)
+    if not boundary:
+        return df.limit(0)
+
+    def lookup(table: dict) -> Column:
+        return F.create_map(*[x for g, v in table.items() for x in (F.lit(g), F.lit(v))])[F.col(group)]
+
+    edge = lookup(boundary)
+    beyond = (F.col(by) > edge) if largest else (F.col(by) < edge)
+    chosen = df.where(edge.isNotNull())
+    strict = chosen.where(beyond)
+    ties = chosen.where(F.col(by) == edge)
+    whole = ties.where(~F.col(group).isin(cut)) if cut else ties
+    if not cut:
+        return strict.unionByName(whole)
+    # Ties of the groups to cut, numbered over (group, key); a group's rows start
+    # after the ties of the groups before it.
+    offsets, acc = {}, 0
+    for g in sorted(cut):
+        offsets[g] = acc
+        acc += tied[g]
+    ranked = with_position(ties.where(F.col(group).isin(cut)), [group, key], True, "_tie_pos")
+    keep = (F.col("_tie_pos") - lookup(offsets)) <= lookup({g: remaining[g] for g in cut})
+    filled = ranked.where(keep).drop("_tie_pos")
+    return strict.unionByName(whole).unionByName(filled)
+
+
 def take_fraction(
     df: DataFrame,
     by: str,
@@ -123,41 +187,17 @@ def take_fraction(
 ) -> DataFrame:
     """Exactly ``floor(fraction * n)`` rows from one end of the order (``by``, then ``key`` ascending).
 
-    ``df`` has one row per ``key``.  Instead of sorting everything into one task,
-    the boundary value of ``by`` comes from a histogram (one row per distinct
-    value), every row strictly beyond it is kept, and only rows equal to the
-    boundary are ranked by ``key`` to fill the remaining places.  When ``n`` is
-    below ``min_rows`` the result is empty.  ``exact_count`` overrides the number
-    of rows to take.
+    ``df`` has one row per ``key``; see :func:`take_fraction_by`, here with a
+    single group.  When ``n`` is below ``min_rows`` the result is empty.
+    ``exact_count`` overrides the number of rows to take.
     """
-    counted = df.select(by).groupBy(by).agg(F.count(F.lit(1)).alias("_users"))
-    hist = counted.collect()  # one row per distinct value of `by`: bounded by sqrt(2 * rows)
-    n = sum(r["_users"] for r in hist)
+    grouped = df.withColumn("_g", F.lit(0))
+    hist = group_histograms(grouped, "_g", by)
+    n = sum(c for _, c in hist.get(0, []))
     m = int(fraction * n + 1e-9) if n >= min_rows else 0
     if exact_count is not None:
         m = min(exact_count, n)
-    if m <= 0:
-        return df.limit(0)
-    values = sorted((r[by], r["_users"]) for r in hist if r[by] is not None)
-    if largest:
-        values = values[::-1]
-    taken = 0
-    boundary, tied = None, 0
-    for value, users in values:
-        if taken + users >= m:
-            boundary, tied = value, users
-            break
-        taken += users
-    remaining = m - taken
-    beyond = (F.col(by) > F.lit(boundary)) if largest else (F.col(by) < F.lit(boundary))
-    strict = df.where(beyond)
-    ties = df.where(F.col(by) == F.lit(boundary))
-    if remaining == tied:
-        return strict.unionByName(ties)
-    # Keep the `remaining` tied rows with the smallest key.
-    ranked = with_position(ties, [key], True, "_tie_pos")
-    filled = ranked.where(F.col("_tie_pos") <= remaining).drop("_tie_pos")
-    return strict.unionByName(filled)
+    return take_fraction_by(grouped, "_g", by, key, {0: m}, largest, hist).drop("_g")
 
 
 def extreme_keys(df: DataFrame, group: Sequence[str], key: str, by: str,
@@ -179,4 +219,5 @@ def extreme_keys(df: DataFrame, group: Sequence[str], key: str, by: str,
     )
 
 
-__all__ = ["top_k", "bottom_k", "top_and_bottom", "with_position", "running_sums", "take_fraction", "extreme_keys"]
+__all__ = ["top_k", "bottom_k", "top_and_bottom", "with_position", "running_sums", "group_histograms",
+           "take_fraction_by", "take_fraction", "extreme_keys"]

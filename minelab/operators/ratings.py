@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from minelab.functions.hashing import hash_bucket
-from minelab.operators.ranking import take_fraction
+from minelab.operators.ranking import group_histograms, take_fraction_by
 from minelab.session import materialize
 
 RATING_COLUMNS = ["user_id", "movie_id", "rating", "rated_at"]
@@ -105,6 +105,27 @@ def activity_histogram(activity: DataFrame) -> DataFrame:
     return hist.select("n_ratings", "users", at_least.cast("long").alias("users_at_least"))
 
 
+def activity_cohorts_by(activity: DataFrame, group: str, fraction: float = 0.1, min_users: int = 10) -> DataFrame:
+    """Hot and cool cohorts within each group (e.g. each fold's training users), all groups at once.
+
+    ``activity`` has ``group, user_id, n_ratings``.  Per group, m = floor(fraction·U);
+    'hot' holds the m most active users and 'cool' the m least active among the
+    others, ties by user id ascending; groups with fewer than ``min_users`` users
+    get no rows.
+    """
+    activity = materialize(activity.select(group, "user_id", "n_ratings"))
+    hist = group_histograms(activity, group, "n_ratings")
+    counts = {}
+    for g, values in hist.items():
+        users = sum(n for _, n in values)
+        counts[g] = int(fraction * users + 1e-9) if users >= min_users else 0
+    hot = take_fraction_by(activity, group, "n_ratings", "user_id", counts, largest=True, hist=hist)
+    hot = materialize(hot)
+    rest = activity.join(hot.select(group, "user_id"), [group, "user_id"], "left_anti")
+    cool = take_fraction_by(rest, group, "n_ratings", "user_id", counts, largest=False)
+    return hot.withColumn("cohort", F.lit("hot")).unionByName(cool.withColumn("cohort", F.lit("cool")))
+
+
 def activity_cohorts(activity: DataFrame, fraction: float = 0.1, min_users: int = 10) -> DataFrame:
     """'hot' = the floor(fraction·U) most active users, 'cool' = the same number of least active.
 
@@ -113,15 +134,8 @@ def activity_cohorts(activity: DataFrame, fraction: float = 0.1, min_users: int
     nearly every user has the same activity).  Fewer than ``min_users`` users
     give no rows.
     """
-    activity = materialize(activity.select("user_id", "n_ratings"))
-    n_users = activity.count()
-    m = int(fraction * n_users + 1e-9) if n_users >= min_users else 0
-    if m == 0:
-        return activity.limit(0).withColumn("cohort", F.lit("hot"))
-    hot = take_fraction(activity, "n_ratings", "user_id", fraction, largest=True, exact_count=m)
-    rest = activity.join(hot.select("user_id"), "user_id", "left_anti")
-    cool = take_fraction(rest, "n_ratings", "user_id", fraction, largest=False, exact_count=m)
-    return hot.withColumn("cohort", F.lit("hot")).unionByName(cool.withColumn("cohort", F.lit("cool")))
+    grouped = activity.select(F.lit(0).alias("_g"), "user_id", "n_ratings")
+    return activity_cohorts_by(grouped, "_g", fraction, min_users).drop("_g")
 
 
 def tag_counts(tags: DataFrame) -> DataFrame:
@@ -149,6 +163,7 @@ __all__ = [
     "assign_folds",
     "user_activity",
     "activity_histogram",
+    "activity_cohorts_by",
     "activity_cohorts",
     "tag_counts",
 ]
