@@ -20,6 +20,7 @@ from pyspark.ml.classification import (
     RandomForestClassifier,
 )
 from pyspark.ml.evaluation import MulticlassClassificationEvaluator
+from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.tuning import CrossValidator
 from pyspark.sql import Column, DataFrame
@@ -101,6 +102,16 @@ def random_forest(num_trees: int = 20, max_bins: int = 16, max_depth: int = 7) -
                                   maxDepth=max_depth, impurity="gini", bootstrap=True, seed=SEED)
 
 
+def assemble_features(df: DataFrame, cols: Sequence[str], out: str = "vec") -> DataFrame:
+    """Pack numeric columns, in order and unscaled, into one ML vector; a NULL is an error."""
+    return VectorAssembler(inputCols=list(cols), outputCol=out, handleInvalid="error").transform(df)
+
+
+def classifier_pipeline(cols: Sequence[str], estimator) -> Pipeline:
+    """Assembler and learner chained into one estimator, for tables with one column per feature."""
+    return Pipeline(stages=[VectorAssembler(inputCols=list(cols), outputCol="vec", handleInvalid="error"), estimator])
+
+
 def fit(train: DataFrame, estimator) -> PipelineModel:
     """Fit ``estimator`` on ``train`` rows (label and feature array), as a one-stage pipeline."""
     return Pipeline(stages=[estimator]).fit(with_vector(train.select("label", "features")))
@@ -211,6 +222,8 @@ __all__ = [
     "challenge_rows",
     "sample_rows",
     "with_vector",
+    "assemble_features",
+    "classifier_pipeline",
     "logistic_regression",
     "mlp",
     "random_forest",
