@@ -150,38 +150,83 @@ class EpochTable:
     ``write(df, epoch)`` is what a ``foreachBatch`` sink calls; a restarted
     stream that replays an epoch rewrites identical rows in place, so nothing is
     doubled.  ``latest(keys, order)`` reads the newest row per key, where
-    "newest" is the greatest ``order`` (the epoch by default).
+    "newest" is the greatest ``order`` (the epoch by default).  ``compact()``
+    writes the newest rows as a snapshot, after which readers combine the
+    snapshot with the later epochs only, so reads do not grow with the number of
+    epochs; older folders are left in place.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema):
+    def __init__(self, spark: SparkSession, path: str, schema, keys: list[str] | None = None,
+                 order: list[str] | None = None):
         self.spark = spark
         self.path = path.rstrip("/")
         self.schema = schema
+        self.keys = keys
+        self.order = order
 
     def write(self, df: DataFrame, epoch: int) -> None:
         df.select(*[f.name for f in self.schema.fields]).write.mode("overwrite").parquet(
             f"{self.path}/epoch={int(epoch):012d}")
         write_marker(self.spark, f"{self.path}/epoch={int(epoch):012d}/_DONE", "")
 
-    def read_all(self) -> DataFrame:
+    def _full_schema(self):
         from pyspark.sql import types as T
 
-        done = [d for d in list_dirs(self.spark, self.path) if d.startswith("epoch=")
-                and exists(self.spark, f"{self.path}/{d}/_DONE")]
-        if not done:
-            return self.spark.createDataFrame([], T.StructType(self.schema.fields + [T.StructField("epoch", T.LongType())]))
-        schema = T.StructType(self.schema.fields + [T.StructField("epoch", T.LongType())])
-        return self.spark.read.schema(schema).option("basePath", self.path).parquet(
-            *[f"{self.path}/{d}" for d in done])
+        return T.StructType(self.schema.fields + [T.StructField("epoch", T.LongType())])
+
+    def _epochs(self) -> list[int]:
+        return sorted(int(d.split("=", 1)[1]) for d in list_dirs(self.spark, self.path)
+                      if d.startswith("epoch=") and exists(self.spark, f"{self.path}/{d}/_DONE"))
 
-    def latest(self, keys: list[str], order: list[str] | None = None) -> DataFrame:
+    def _snapshot(self) -> int | None:
+        done = [int(d.split("=", 1)[1]) for d in list_dirs(self.spark, f"{self.path}/_snapshots")
+                if exists(self.spark, f"{self.path}/_snapshots/{d}/_DONE")]
+        return max(done) if done else None
+
+    def read_all(self) -> DataFrame:
+        """Rows of the latest snapshot and of every committed epoch after it, with ``epoch``."""
         from pyspark.sql import functions as F
 
-        allrows = self.read_all()
-        values = [f.name for f in self.schema.fields if f.name not in keys]
+        snap = self._snapshot()
+        epochs = [e for e in self._epochs() if snap is None or e > snap]
+        parts = []
+        if snap is not None:
+            parts.append(self.spark.read.schema(self._full_schema()).parquet(
+                f"{self.path}/_snapshots/upto={snap:012d}"))
+        if epochs:
+            parts.append(self.spark.read.schema(self._full_schema()).option("basePath", self.path).parquet(
+                *[f"{self.path}/epoch={e:012d}" for e in epochs]))
+        if not parts:
+            return self.spark.createDataFrame([], self._full_schema())
+        out = parts[0]
+        for p in parts[1:]:
+            out = out.unionByName(p)
+        return out.select(*[F.col(f.name) for f in self._full_schema().fields])
+
+    def _latest_with_epoch(self, keys: list[str], order: list[str] | None) -> DataFrame:
+        from pyspark.sql import functions as F
+
+        values = [f.name for f in self.schema.fields if f.name not in keys] + ["epoch"]
         rank = F.struct(*[F.col(c) for c in (order or ["epoch"])])
-        agg = allrows.groupBy(*keys).agg(F.max_by(F.struct(*values), rank).alias("_v"))
+        agg = self.read_all().groupBy(*keys).agg(F.max_by(F.struct(*values), rank).alias("_v"))
         return agg.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values])
 
+    def latest(self, keys: list[str] | None = None, order: list[str] | None = None) -> DataFrame:
+        keys = keys or self.keys
+        order = order or self.order
+        return self._latest_with_epoch(keys, order).drop("epoch")
+
+    def compact(self, min_new_epochs: int = 32) -> bool:
+        """Snapshot the newest rows when at least ``min_new_epochs`` epochs came since the last one."""
+        snap = self._snapshot()
+        epochs = [e for e in self._epochs() if snap is None or e > snap]
+        if len(epochs) < min_new_epochs or not self.keys:
+            return False
+        upto = epochs[-1]
+        target = f"{self.path}/_snapshots/upto={upto:012d}"
+        self._latest_with_epoch(self.keys, self.order).write.mode("overwrite").parquet(target)
+        write_marker(self.spark, f"{target}/_DONE", "")
+        return True
+
 
 __all__ = ["write_table", "VersionedTable", "RunTable", "EpochTable"]

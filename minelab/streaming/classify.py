@@ -41,7 +41,7 @@ def stream_classifier_scoring(spark: SparkSession, data_dir: str, root: str | No
     """
     base = (root or fresh_path(spark, "streams", "classifier_scoring")).rstrip("/")
     model = train_model(spark, data_dir, f"{base}/model")
-    scored = EpochTable(spark, f"{base}/scored", SCORED)
+    scored = EpochTable(spark, f"{base}/scored", SCORED, keys=["sample_id"])
     rejected = EpochTable(spark, f"{base}/rejected", REJECTED)
 
     def handle(batch: DataFrame, epoch: int) -> None:
@@ -54,4 +54,5 @@ def stream_classifier_scoring(spark: SparkSession, data_dir: str, root: str | No
 
     stream = read_table_stream(spark, data_dir, "puf_test", max_files_per_trigger)
     run_until_caught_up(stream, f"{base}/checkpoint", handle, "append")
-    return scored.latest(["sample_id"])
+    scored.compact()
+    return scored.latest()

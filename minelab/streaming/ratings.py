@@ -35,7 +35,7 @@ def stream_ratings_upsert(spark: SparkSession, data_dir: str, root: str | None =
     (rated_at, rating) over all epochs, so late and replayed rows are harmless.
     """
     base = _root(spark, root, "ratings_upsert")
-    current = EpochTable(spark, f"{base}/current", RATINGS)
+    current = EpochTable(spark, f"{base}/current", RATINGS, keys=["user_id", "movie_id"], order=["rated_at", "rating"])
     rejected = EpochTable(spark, f"{base}/rejected", REJECTED)
 
     def handle(batch: DataFrame, epoch: int) -> None:
@@ -48,14 +48,16 @@ def stream_ratings_upsert(spark: SparkSession, data_dir: str, root: str | None =
 
     stream = read_table_stream(spark, data_dir, "ratings", max_files_per_trigger)
     run_until_caught_up(stream, f"{base}/checkpoint", handle, "append")
-    return current.latest(["user_id", "movie_id"], order=["rated_at", "rating"])
+    current.compact()
+    return current.latest()
 
 
 def _counts(spark: SparkSession, stream: DataFrame, keys: list[tuple[str, T.DataType]], base: str) -> EpochTable:
     schema = T.StructType([T.StructField(k, t) for k, t in keys] + [T.StructField("n", T.LongType())])
-    sink = EpochTable(spark, f"{base}/counts", schema)
+    sink = EpochTable(spark, f"{base}/counts", schema, keys=[k for k, _ in keys])
     counts = stream.groupBy(*[k for k, _ in keys]).agg(F.count(F.lit(1)).alias("n"))
     run_until_caught_up(counts, f"{base}/checkpoint", sink.write, "update")
+    sink.compact()
     return sink
 
 

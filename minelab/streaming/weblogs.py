@@ -66,9 +66,10 @@ COUNT = T.LongType()
 def _counted(spark: SparkSession, stream: DataFrame, keys: list[str], base: str, key_types: dict) -> EpochTable:
     """Run a keyed count in update mode; each epoch's changed totals go to an epoch table."""
     schema = T.StructType([T.StructField(k, key_types[k]) for k in keys] + [T.StructField("n", COUNT)])
-    sink = EpochTable(spark, f"{base}/counts", schema)
+    sink = EpochTable(spark, f"{base}/counts", schema, keys=keys)
     counts = stream.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"))
     run_until_caught_up(counts, f"{base}/checkpoint", sink.write, "update")
+    sink.compact()
     return sink
 
 

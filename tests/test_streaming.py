@@ -102,3 +102,22 @@ def test_hourly_windows(spark, tmp_path):
         key = (r["window_start"].date(), r["window_start"].hour)
         assert r["requests"] == exact[key]
     assert len(out) >= len(exact) - 8
+
+
+def test_epoch_table_snapshots(spark, tmp_path):
+    from pyspark.sql import types as T
+
+    from minelab.sources.sinks import EpochTable
+
+    schema = T.StructType([T.StructField("k", T.StringType()), T.StructField("n", T.LongType())])
+    t = EpochTable(spark, str(tmp_path / "e"), schema, keys=["k"])
+    for e in range(5):
+        t.write(spark.createDataFrame([("a", e), (f"b{e % 2}", 10 * e)], schema), e)
+    t.write(spark.createDataFrame([("a", 99)], schema), 2)  # a replayed epoch replaces its rows
+    before = sorted(tuple(r) for r in t.latest().collect())
+    assert t.compact(min_new_epochs=3)
+    t.write(spark.createDataFrame([("c", 1)], schema), 5)
+    after = sorted(tuple(r) for r in t.latest().collect())
+    assert before == [("a", 4), ("b0", 40), ("b1", 30)]
+    assert after == before + [("c", 1)]
+    assert not t.compact(min_new_epochs=3)
