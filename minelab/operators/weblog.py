@@ -140,13 +140,24 @@ def one_row_per_line(df: DataFrame) -> DataFrame:
     return df.dropDuplicates(["file_name", "line_no"])
 
 
+def distinct_lines(lines: DataFrame) -> DataFrame:
+    """Raw lines with redelivered copies removed, before any parsing.
+
+    Copies repeat file name, line number and text, so a keys-only ``distinct``
+    suffices: a hash aggregation whose partial step drops copies inside each
+    task, shuffling only the raw text.
+    """
+    return lines.select("file_name", "line_no", "value").distinct()
+
+
 def malformed_log_lines(lines: DataFrame) -> DataFrame:
     """Distinct raw lines that lack ts, request, status or host, with the first missing field."""
     parsed = parse_access_log(lines, keep=("file_name", "line_no", "value"))
     bad = parsed.select("file_name", "line_no", "value", failure_reason().alias("reason")).where(
         F.col("reason").isNotNull()
     )
-    return one_row_per_line(bad)
+    # Copies are identical, so a keys-only distinct (hash aggregation) keeps one.
+    return bad.distinct()
 
 
 def log_parse_report(lines: DataFrame) -> DataFrame:
@@ -192,6 +203,7 @@ __all__ = [
     "failure_reason",
     "is_valid_line",
     "one_row_per_line",
+    "distinct_lines",
     "malformed_log_lines",
     "log_parse_report",
 ]

@@ -16,6 +16,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Callable
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -66,17 +67,21 @@ class LogStore:
         at the very end, so a stop anywhere leaves the previous state visible.
         """
         run_id = run_id or uuid.uuid4().hex
-        parsed = ops.one_row_per_line(
-            ops.parse_access_log(lines, keep=("file_name", "line_no", "value"))
-        ).withColumn("reason", ops.failure_reason())
-        valid = parsed.where(F.col("reason").isNull()).select(*[f.name for f in LOG_TABLE.fields])
-        # One file per date per task instead of one open writer per date.
-        valid = valid.sortWithinPartitions("date")
-        bad = parsed.where(F.col("reason").isNotNull()).select("file_name", "line_no", "value", "reason")
-        files = lines.select("file_name").distinct()
-        self.table.write_uncommitted(valid, run_id)
-        self.quarantine.write_uncommitted(bad, run_id)
-        self.loads.write_uncommitted(files, run_id)
+        # Copies removed from the raw lines (one shuffle of raw text), parsed once
+        # after the shuffle, then split into the table and the quarantine.
+        parsed = ops.parse_access_log(ops.distinct_lines(lines), keep=("file_name", "line_no", "value"))
+        parsed = parsed.withColumn("reason", ops.failure_reason()).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            valid = parsed.where(F.col("reason").isNull()).select(*[f.name for f in LOG_TABLE.fields])
+            # One file per date per task instead of one open writer per date.
+            valid = valid.sortWithinPartitions("date")
+            bad = parsed.where(F.col("reason").isNotNull()).select("file_name", "line_no", "value", "reason")
+            files = lines.select("file_name").distinct()
+            self.table.write_uncommitted(valid, run_id)
+            self.quarantine.write_uncommitted(bad, run_id)
+            self.loads.write_uncommitted(files, run_id)
+        finally:
+            parsed.unpersist()
         if before_commit is not None:
             before_commit()
         self.table.commit(run_id)
