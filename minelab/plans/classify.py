@@ -9,6 +9,7 @@ sample of the training rows and fit or refit on all of them.
 from __future__ import annotations
 
 import time
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -123,12 +124,20 @@ def evaluate(scored: DataFrame) -> dict:
 
 
 def classifier_benchmark(spark: SparkSession, data_dir: str, grids: dict | None = None) -> DataFrame:
-    """Tune each family on the sample, refit the winner on all training rows, time and score it."""
+    """Tune each family on the sample, refit the winner on all training rows, time and score it.
+
+    The three tunings are independent, so they run at the same time; the refits
+    and test scoring run one after another so that their wall times are not
+    inflated by each other.
+    """
     train = valid_rows(spark, data_dir, "train")
     test = valid_rows(spark, data_dir, "test")
+    families = ("lr", "mlp", "rf")
+    with ThreadPoolExecutor(max_workers=len(families)) as pool:
+        tuned = dict(zip(families, pool.map(lambda f: tune(spark, data_dir, f, (grids or {}).get(f)), families)))
     results = []
-    for family in ("lr", "mlp", "rf"):
-        points, scores = tune(spark, data_dir, family, (grids or {}).get(family))
+    for family in families:
+        points, scores = tuned[family]
         winner = points[ops.best_index(scores)]
         start = time.perf_counter()
         model = ops.fit(train, ops._estimator(family, winner))

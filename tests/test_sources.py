@@ -66,3 +66,12 @@ def test_explicit_schema_reads(spark):
         assert df.schema == schema
         assert df.limit(1).count() == 1
     assert tables.read_table(spark, d, "ratings").select(F.max("rating")).collect()[0][0] is not None
+
+
+def test_cast_columns_bad_text_is_null(spark):
+    from minelab.operators.relational import cast_columns
+
+    # Made-up rating rows read as text, one of them unparseable.
+    df = spark.createDataFrame([("1", "10", "4.5"), ("2", "x", "four")], "user_id string, movie_id string, rating string")
+    out = cast_columns(df, {"user_id": "bigint", "movie_id": "bigint", "rating": "double"}).orderBy("user_id").collect()
+    assert [tuple(r) for r in out] == [(1, 10, 4.5), (2, None, None)]
