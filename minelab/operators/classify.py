@@ -139,7 +139,7 @@ MLP_GRID = {"step_size": [0.03, 0.3, 0.09], "max_iter": [10, 15, 20], "hidden":
 RF_GRID = {"num_trees": [20, 30, 40], "max_bins": [16, 32, 48], "max_depth": [3, 5, 7]}
 
 
-def _estimator(family: str, point: dict):
+def estimator_for(family: str, point: dict):
     if family == "lr":
         return logistic_regression(point["reg_param"], point["max_iter"], point["elastic_net"])
     if family == "mlp":
@@ -190,7 +190,7 @@ def cross_validate(train: DataFrame, family: str, grid: list[dict], folds: int =
         for p in grid:
             if _inert(family, p) not in distinct:
                 distinct.append(_inert(family, p))
-        base = _estimator(family, {**grid[0], **distinct[0]})
+        base = estimator_for(family, {**grid[0], **distinct[0]})
         maps = [_param_map(family, base, {**grid[0], **p}) for p in distinct]
         evaluator = MulticlassClassificationEvaluator(labelCol="label", predictionCol="prediction", metricName=metric)
         cv = CrossValidator(estimator=base, estimatorParamMaps=maps, evaluator=evaluator, foldCol="fold",
@@ -230,6 +230,7 @@ __all__ = [
     "fit",
     "score",
     "grid_points",
+    "estimator_for",
     "LR_GRID",
     "MLP_GRID",
     "RF_GRID",

@@ -125,19 +125,8 @@ def failure_reason() -> F.Column:
     return expr
 
 
-def is_valid_line() -> F.Column:
-    """A usable request: host, ts, request and status all present (bytes may be NULL)."""
-    return (
-        F.col("host").isNotNull()
-        & F.col("ts").isNotNull()
-        & F.col("request").isNotNull()
-        & F.col("status").isNotNull()
-    )
 
 
-def one_row_per_line(df: DataFrame) -> DataFrame:
-    """Keep each (file_name, line_no) once; redelivered copies are identical lines."""
-    return df.dropDuplicates(["file_name", "line_no"])
 
 
 def distinct_lines(lines: DataFrame) -> DataFrame:
@@ -201,8 +190,6 @@ __all__ = [
     "distinct_hosts_per_day",
     "MALFORMED_REASONS",
     "failure_reason",
-    "is_valid_line",
-    "one_row_per_line",
     "distinct_lines",
     "malformed_log_lines",
     "log_parse_report",

@@ -140,7 +140,7 @@ def classifier_benchmark(spark: SparkSession, data_dir: str, grids: dict | None
         points, scores = tuned[family]
         winner = points[ops.best_index(scores)]
         start = time.perf_counter()
-        model = ops.fit(train, ops._estimator(family, winner))
+        model = ops.fit(train, ops.estimator_for(family, winner))
         train_s = time.perf_counter() - start
         start = time.perf_counter()
         m = evaluate(ops.score(model, test))

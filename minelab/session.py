@@ -63,14 +63,6 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def local_path(uri: str) -> str:
-    """Strip a ``file:`` scheme, for the few helpers that list local folders."""
-    if uri.startswith("file:"):
-        rest = uri[len("file:"):]
-        while rest.startswith("//"):
-            rest = rest[1:]
-        return rest
-    return uri
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -108,7 +100,6 @@ __all__ = [
     "work_path",
     "fresh_path",
     "materialize",
-    "local_path",
     "exists",
     "list_dirs",
     "write_marker",
