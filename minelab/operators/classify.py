@@ -112,8 +112,18 @@ def classifier_pipeline(cols: Sequence[str], estimator) -> Pipeline:
     return Pipeline(stages=[VectorAssembler(inputCols=list(cols), outputCol="vec", handleInvalid="error"), estimator])
 
 
+class NoTrainingRows(ValueError):
+    """Raised when every candidate training row misses its label or a feature."""
+
+
+def _require_rows(train: DataFrame) -> None:
+    if train.limit(1).count() == 0:
+        raise NoTrainingRows("no complete training rows: every row misses its label or a feature")
+
+
 def fit(train: DataFrame, estimator) -> PipelineModel:
     """Fit ``estimator`` on ``train`` rows (label and feature array), as a one-stage pipeline."""
+    _require_rows(train)
     return Pipeline(stages=[estimator]).fit(with_vector(train.select("label", "features")))
 
 
@@ -182,6 +192,7 @@ def cross_validate(train: DataFrame, family: str, grid: list[dict], folds: int =
     """
     if parallelism is None:
         parallelism = max(1, min(8, train.sparkSession.sparkContext.defaultParallelism))
+    _require_rows(train)
     data = with_vector(train.select("sample_id", "label", "features"))
     data = data.withColumn("fold", hash_bucket(CV_FOLD_SALT, folds, "sample_id")).select("label", "vec", "fold")
     data = data.persist()
@@ -227,6 +238,7 @@ __all__ = [
     "logistic_regression",
     "mlp",
     "random_forest",
+    "NoTrainingRows",
     "fit",
     "score",
     "grid_points",

@@ -87,3 +87,9 @@ def test_tuning_small_grid(spark):
     assert len(scores) == 2 and all(0.0 <= s <= 1.0 for s in scores)
     points, scores = jobs.tune(spark, d, "mlp", {"step_size": [0.03, 0.3], "max_iter": [10], "hidden": ["15,3"]})
     assert scores[0] == scores[1]
+
+
+def test_no_complete_rows_is_a_clear_error(spark):
+    # Every odd challenge row misses a feature, so there is nothing to train on.
+    with pytest.raises(ops.NoTrainingRows):
+        jobs.fit_logistic_regression(spark, sf_dir("odd"))
