@@ -8,11 +8,11 @@ inside each task before the shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from minelab.functions.hashing import hash_bucket
-from minelab.operators.ranking import group_histograms, take_fraction_by
+from minelab.operators.ranking import group_histograms, running_sums, take_fraction_by
 from minelab.session import materialize
 
 RATING_COLUMNS = ["user_id", "movie_id", "rating", "rated_at"]
@@ -97,12 +97,12 @@ def user_activity(ratings: DataFrame) -> DataFrame:
 def activity_histogram(activity: DataFrame) -> DataFrame:
     """Users per activity count, and users with at least that count.
 
-    The histogram has one row per distinct count, at most about sqrt(2 × rows),
-    so its running sum is a small single-partition window.
+    The "at least" column is a distributed prefix sum over the histogram in
+    descending count order, so no single task holds the whole histogram.
     """
     hist = activity.groupBy("n_ratings").agg(F.count(F.lit(1)).alias("users"))
-    at_least = F.sum("users").over(Window.orderBy(F.col("n_ratings").desc()).rowsBetween(Window.unboundedPreceding, 0))
-    return hist.select("n_ratings", "users", at_least.cast("long").alias("users_at_least"))
+    above = running_sums(hist, "n_ratings", ["users"], ascending=False)
+    return above.select("n_ratings", "users", (F.col("users_before") + F.col("users")).cast("long").alias("users_at_least"))
 
 
 def activity_cohorts_by(activity: DataFrame, group: str, fraction: float = 0.1, min_users: int = 10) -> DataFrame:

@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from minelab.operators.ranking import running_sums
+
 #: Relative standard deviation of the distinct-count sketches (1%).
 DISTINCT_RSD = 0.01
 #: Items tracked by the frequent-items sketch; its count error is a few
@@ -65,41 +67,38 @@ def cohort_thresholds(activity: DataFrame, fraction: float = 0.1, tolerance: flo
                       min_users: int = 10) -> DataFrame:
     """Activity counts bounding the top and bottom ``fraction`` of users: ``hot_min, cool_max``.
 
-    Works on the histogram of activity counts (one row per distinct count, so a
-    small single-partition window): ``hot_min`` is the count whose "users at or
-    above" is closest to ``m = floor(fraction·U)``, used when within
-    ``tolerance·U`` of ``m``; otherwise the exact boundary (the count of the m-th
-    most active user).  ``cool_max`` mirrors it from the bottom.
+    Works on the histogram of activity counts (one row per distinct count):
+    ``hot_min`` is the count whose "users at or above" is closest to
+    ``m = floor(fraction·U)``, used when within ``tolerance·U`` of ``m``;
+    otherwise the exact boundary (the count of the m-th most active user).
+    ``cool_max`` mirrors it from the bottom.  The "at or above" and "at or
+    below" totals are distributed prefix sums over the histogram.
     """
+    spark = activity.sparkSession
     hist = activity.groupBy("n_ratings").agg(F.count(F.lit(1)).alias("users"))
-    desc = Window.orderBy(F.col("n_ratings").desc()).rowsBetween(Window.unboundedPreceding, 0)
-    asc = Window.orderBy(F.col("n_ratings").asc()).rowsBetween(Window.unboundedPreceding, 0)
-    h = hist.select(
-        "n_ratings",
-        F.sum("users").over(desc).alias("at_least"),
-        F.sum("users").over(asc).alias("at_most"),
-        F.sum("users").over(Window.partitionBy()).alias("u"),
-    )
-    m = F.floor(F.lit(fraction) * F.col("u") + F.lit(1e-9))
-    h = h.withColumn("m", m).withColumn("tol", F.lit(tolerance) * F.col("u"))
-    hot_diff = F.abs(F.col("at_least") - F.col("m"))
-    cool_diff = F.abs(F.col("at_most") - F.col("m"))
+    u = hist.agg(F.sum("users")).collect()[0][0] or 0
+    if u < min_users:
+        return spark.createDataFrame([(None, None)], "hot_min bigint, cool_max bigint")
+    m = int(fraction * u + 1e-9)
+    tol = tolerance * u
+    above = running_sums(hist, "n_ratings", ["users"], ascending=False).select(
+        "n_ratings", (F.col("users_before") + F.col("users")).alias("at_least"))
+    below = running_sums(hist, "n_ratings", ["users"], ascending=True).select(
+        "n_ratings", (F.col("users_before") + F.col("users")).alias("at_most"))
+    h = above.join(below, "n_ratings")
+    hot_diff = F.abs(F.col("at_least") - F.lit(m))
+    cool_diff = F.abs(F.col("at_most") - F.lit(m))
     agg = h.agg(
-        F.first("u").alias("u"),
-        F.min_by(F.struct(hot_diff.alias("d"), F.col("n_ratings").alias("c"), F.col("tol").alias("t")),
+        F.min_by(F.struct(hot_diff.alias("d"), F.col("n_ratings").alias("c")),
                  F.struct(hot_diff, F.col("n_ratings"))).alias("hot"),
-        F.min_by(F.struct(cool_diff.alias("d"), F.col("n_ratings").alias("c"), F.col("tol").alias("t")),
+        F.min_by(F.struct(cool_diff.alias("d"), F.col("n_ratings").alias("c")),
                  F.struct(cool_diff, F.col("n_ratings"))).alias("cool"),
-        F.max(F.when(F.col("at_least") >= F.col("m"), F.col("n_ratings"))).alias("hot_exact"),
-        F.min(F.when(F.col("at_most") >= F.col("m"), F.col("n_ratings"))).alias("cool_exact"),
-    )
-    enough = F.col("u") >= F.lit(min_users)
-    hot = F.when(F.col("hot.d") <= F.col("hot.t"), F.col("hot.c")).otherwise(F.col("hot_exact"))
-    cool = F.when(F.col("cool.d") <= F.col("cool.t"), F.col("cool.c")).otherwise(F.col("cool_exact"))
-    return agg.select(
-        F.when(enough, hot).cast("long").alias("hot_min"),
-        F.when(enough, cool).cast("long").alias("cool_max"),
+        F.max(F.when(F.col("at_least") >= F.lit(m), F.col("n_ratings"))).alias("hot_exact"),
+        F.min(F.when(F.col("at_most") >= F.lit(m), F.col("n_ratings"))).alias("cool_exact"),
     )
+    hot = F.when(F.col("hot.d") <= F.lit(tol), F.col("hot.c")).otherwise(F.col("hot_exact"))
+    cool = F.when(F.col("cool.d") <= F.lit(tol), F.col("cool.c")).otherwise(F.col("cool_exact"))
+    return agg.select(hot.cast("long").alias("hot_min"), cool.cast("long").alias("cool_max"))
 
 
 __all__ = ["approx_distinct_by", "approx_top_items", "heavy_hitters", "cohort_thresholds"]
