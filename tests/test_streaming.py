@@ -121,3 +121,17 @@ def test_epoch_table_snapshots(spark, tmp_path):
     assert before == [("a", 4), ("b0", 40), ("b1", 30)]
     assert after == before + [("c", 1)]
     assert not t.compact(min_new_epochs=3)
+
+
+def test_stream_ingest_drops_lines_redelivered_later(spark, tmp_path):
+    d = sf_dir("sf0.001")
+    lines = read_table(spark, d, "access_log")
+    src = tmp_path / "src"
+    lines.repartition(2).write.parquet(str(src / "access_log.parquet"))
+    root = str(tmp_path / "ingest")
+    first = rows_of_spark(slogs.stream_log_ingest(spark, str(src), root))
+    # A later arrival that repeats a tenth of the lines already stored.
+    lines.where(F.col("line_no") % 10 == 3).write.mode("append").parquet(str(src / "access_log.parquet"))
+    again = rows_of_spark(slogs.stream_log_ingest(spark, str(src), root))
+    assert again == first
+    assert_same_rows(slogs.stream_log_ingest(spark, str(src), root), duck(d), ingest.INGEST_ACCESS_LOG_SQL)
