@@ -92,6 +92,23 @@ def hourly_request_counts(log: DataFrame) -> DataFrame:
     )
 
 
+def weekday_hourly_profile(log: DataFrame) -> DataFrame:
+    """Mean requests per (weekday, hour) over the dates falling on that weekday.
+
+    Hours without requests on a date count as zero for that date, so the mean
+    is the hour's requests divided by the number of dates of that weekday
+    present in the log.
+    """
+    hourly = hourly_request_counts(log)
+    dates = hourly.select("date").distinct().groupBy(W.day_of_week("date").alias("day_of_week")).agg(
+        F.count(F.lit(1)).alias("dates"))
+    totals = hourly.groupBy(W.day_of_week("date").alias("day_of_week"), "hour").agg(
+        F.sum("requests").alias("requests"))
+    return totals.join(dates, "day_of_week").select(
+        F.col("day_of_week").cast("int"), F.col("hour").cast("int"), "dates", "requests",
+        (F.col("requests") / F.col("dates")).alias("mean_requests"))
+
+
 def host_counts(log: DataFrame) -> DataFrame:
     return log.where(F.col("host").isNotNull()).groupBy("host").agg(F.count(F.lit(1)).alias("requests"))
 
@@ -185,6 +202,7 @@ __all__ = [
     "status_code_counts",
     "daily_bytes",
     "hourly_request_counts",
+    "weekday_hourly_profile",
     "host_counts",
     "top_hosts",
     "distinct_hosts_per_day",

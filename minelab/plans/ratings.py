@@ -123,6 +123,11 @@ def activity_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.activity_cohorts(activity).select("user_id", "n_ratings", "cohort")
 
 
+def genre_rating_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rated movies, valid ratings and mean rating per genre of the catalogue."""
+    return ops.genre_rating_summary(valid_ratings(spark, data_dir), read_table(spark, data_dir, "movies"))
+
+
 def tag_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Applications per exact tag text and distinct movie-id texts."""
     return ops.tag_counts(_tags(spark, data_dir))
@@ -200,6 +205,14 @@ UNION ALL
 SELECT user_id, n_ratings, 'cool' AS cohort FROM ranked, sized WHERE u >= 10 AND cool_pos <= m
 """
 
+GENRE_RATING_SUMMARY_SQL = VALID_RATINGS_SQL + """
+, genres AS (SELECT movie_id, unnest(string_split(genres, '|')) AS genre FROM movies)
+SELECT g.genre, COUNT(DISTINCT v.movie_id) AS movies, COUNT(*) AS ratings, AVG(v.rating) AS mean_rating
+FROM valid v JOIN genres g ON g.movie_id = v.movie_id
+WHERE g.genre <> ''
+GROUP BY g.genre
+"""
+
 TAG_COUNTS_SQL = """
 SELECT tag, COUNT(*) AS applied, COUNT(DISTINCT movie_id) AS movies FROM tags WHERE tag IS NOT NULL GROUP BY tag
 """

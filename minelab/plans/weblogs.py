@@ -68,6 +68,11 @@ def hourly_request_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.hourly_request_counts(_parsed(spark, data_dir))
 
 
+def weekday_hourly_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean requests per weekday and local hour, over the dates of each weekday."""
+    return ops.weekday_hourly_profile(_parsed(spark, data_dir))
+
+
 def top_hosts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 12 hosts with most requests."""
     return ops.top_hosts(_parsed(spark, data_dir), 12)
@@ -169,6 +174,15 @@ SELECT date, CAST(hour(ts) AS INTEGER) AS hour, COUNT(*) AS requests
 FROM log WHERE ts IS NOT NULL GROUP BY date, hour(ts)
 """
 
+WEEKDAY_HOURLY_PROFILE_SQL = PARSED_LOG_SQL + """
+, hourly AS (SELECT date, hour(ts) AS hour, COUNT(*) AS requests FROM log WHERE ts IS NOT NULL GROUP BY 1, 2)
+, dates AS (SELECT CAST(dayofweek(date) + 1 AS INTEGER) AS day_of_week, COUNT(DISTINCT date) AS dates FROM hourly GROUP BY 1)
+, totals AS (SELECT CAST(dayofweek(date) + 1 AS INTEGER) AS day_of_week, CAST(hour AS INTEGER) AS hour,
+                    CAST(SUM(requests) AS BIGINT) AS requests FROM hourly GROUP BY 1, 2)
+SELECT t.day_of_week, t.hour, d.dates, t.requests, t.requests / d.dates AS mean_requests
+FROM totals t JOIN dates d USING (day_of_week)
+"""
+
 TOP_HOSTS_SQL = PARSED_LOG_SQL + """
 , counts AS (SELECT host, COUNT(*) AS requests FROM log WHERE host IS NOT NULL GROUP BY host)
 SELECT CAST(row_number() OVER (ORDER BY requests DESC, host) AS INTEGER) AS rank, host, requests

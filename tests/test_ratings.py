@@ -84,3 +84,9 @@ def test_tag_ids(spark):
     assert [r["movie_id"] for r in ops.valid_tags(df).collect()] == [12]
     reasons = sorted(r["reason"] for r in ops.rejected_tags(df).collect())
     assert reasons == ["bad_movie_id"] * 4 + ["no_tag"]
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_genre_rating_summary(spark, folder):
+    d = sf_dir(folder)
+    assert_same_rows(jobs.genre_rating_summary(spark, d), duck(d), jobs.GENRE_RATING_SUMMARY_SQL)

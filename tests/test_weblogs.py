@@ -96,3 +96,9 @@ def test_top_and_bottom_survive_repartition(spark):
     b = ops.asset_popularity(log.repartition(13)).collect()
     key = lambda r: (r["side"], r["rank"])
     assert sorted(a, key=key) == sorted(b, key=key)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_weekday_hourly_profile(spark, folder):
+    d = sf_dir(folder)
+    assert_same_rows(jobs.weekday_hourly_profile(spark, d), duck(d), jobs.WEEKDAY_HOURLY_PROFILE_SQL)
