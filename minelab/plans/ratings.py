@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from minelab.operators import ratings as ops
 from minelab.operators.ranking import with_position
 from minelab.session import fresh_path
-from minelab.sources.sinks import VersionedTable, write_table
+from minelab.sources.sinks import EpochTable, write_table
 from minelab.sources.tables import RATINGS, read_table
 
 
@@ -81,16 +81,27 @@ def merge_ratings_upsert(spark: SparkSession, data_dir: str, table_dir: str | No
                          n_batches: int = 4, batch_order: list[int] | None = None) -> DataFrame:
     """Merge the ratings, batch by batch in table order, into a keyed current-ratings table.
 
-    Each batch is an idempotent merge (newest ``rated_at`` wins, then highest
-    rating); a batch already applied is skipped, so rerunning after a stop
-    resumes where it left off.  Returns the current table.
+    The table is merged on read: each batch writes only its own newest row per
+    (user, movie) under its batch number, and the current value of a pair is
+    the row with the greatest ``rated_at``, then rating, over all batches, so an
+    older row never replaces a newer one and the order of batches does not
+    matter.  A batch already written is skipped (and rewriting it would change
+    nothing), so rerunning after a stop resumes where it left off.  Each batch
+    costs a pass over the batch, not over the table; a snapshot of the current
+    rows keeps reads from growing with the number of batches.
     """
-    table = VersionedTable(spark, table_dir or fresh_path(spark, "current_ratings"), RATINGS)
+    table = EpochTable(spark, table_dir or fresh_path(spark, "current_ratings"), RATINGS,
+                       keys=["user_id", "movie_id"], order=["rated_at", "rating"])
     batches = arrival_batches(_ratings(spark, data_dir), n_batches)
+    done = set(table.epochs())
     for b in batch_order if batch_order is not None else range(n_batches):
+        if b in done:
+            continue
         part = batches.where(F.col("batch") == b).drop("batch")
-        table.apply(b, lambda current, part=part: ops.merge_latest(current, part))
-    return table.current()
+        table.write(ops.latest_per_pair(ops.valid_ratings(part)), b)
+        done.add(b)
+    table.compact()
+    return table.latest()
 
 
 def rating_folds(spark: SparkSession, data_dir: str) -> DataFrame:

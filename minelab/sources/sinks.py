@@ -1,14 +1,13 @@
-"""Writers for job outputs: plain tables, and a keyed table updated batch by batch.
+"""Writers for job outputs: plain tables, committed runs, and epoch-keyed tables.
 
 Outputs go to folders below the session's shared folder (see
 :mod:`minelab.session`) or to a path the caller passes.  Spark's file commit
-makes each write all-or-nothing, and the batch log of :class:`VersionedTable`
-makes re-applying a batch after a stop a no-op.
+makes each write all-or-nothing; commit files (runs) and per-epoch folders make
+re-applying a batch after a stop a no-op.
 """
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -31,57 +30,6 @@ def _read_partitioned(df: DataFrame, path: str) -> DataFrame:
     return spark.read.schema(df.schema).option("basePath", path).parquet(path).select(*df.columns)
 
 
-class VersionedTable:
-    """A table replaced by a new version each time a batch is merged into it.
-
-    ``apply(batch_id, merge)`` writes ``merge(current)`` as a new version folder
-    and then records the batch in a small commit file.  A batch whose commit file
-    exists is skipped, so applying a batch twice, or resuming after a stop that
-    happened between the write and the commit, changes nothing.  Readers only see
-    committed versions.
-    """
-
-    def __init__(self, spark: SparkSession, path: str, schema):
-        self.spark = spark
-        self.path = path.rstrip("/")
-        self.schema = schema
-
-    def _commits(self) -> dict[str, tuple[int, str]]:
-        folder = f"{self.path}/_commits"
-        out: dict[str, tuple[int, str]] = {}
-        if not exists(self.spark, folder):
-            return out
-        for row in self.spark.read.text(folder, wholetext=True).collect():
-            seq, batch, version = row["value"].split("\t")
-            out[batch] = (int(seq), version)
-        return out
-
-    def committed_batches(self) -> set[str]:
-        return set(self._commits())
-
-    def current(self) -> DataFrame:
-        commits = self._commits()
-        if not commits:
-            return self.spark.createDataFrame([], self.schema)
-        _, version = max(commits.values())
-        return self.spark.read.schema(self.schema).parquet(f"{self.path}/{version}")
-
-    def apply(self, batch_id: str | int, merge: Callable[[DataFrame], DataFrame]) -> bool:
-        """Merge one batch; returns False when the batch was already committed."""
-        batch_id = str(batch_id)
-        commits = self._commits()
-        if batch_id in commits:
-            return False
-        seq = 1 + max((s for s, _ in commits.values()), default=0)
-        version = f"v{seq:08d}-{uuid.uuid4().hex}"
-        merge(self.current()).write.mode("errorifexists").parquet(f"{self.path}/{version}")
-        write_marker(self.spark, f"{self.path}/_commits/{seq:08d}-{batch_id}.txt", f"{seq}\t{batch_id}\t{version}")
-        return True
-
-    def versions(self) -> list[str]:
-        return sorted(d for d in list_dirs(self.spark, self.path) if d.startswith("v"))
-
-
 class RunTable:
     """An append-only table written in runs, each visible only after its commit file.
 
@@ -174,6 +122,10 @@ class EpochTable:
 
         return T.StructType(self.schema.fields + [T.StructField("epoch", T.LongType())])
 
+    def epochs(self) -> list[int]:
+        """Committed epoch numbers."""
+        return self._epochs()
+
     def _epochs(self) -> list[int]:
         return sorted(int(d.split("=", 1)[1]) for d in list_dirs(self.spark, self.path)
                       if d.startswith("epoch=") and exists(self.spark, f"{self.path}/{d}/_DONE"))
@@ -229,4 +181,4 @@ class EpochTable:
         return True
 
 
-__all__ = ["write_table", "VersionedTable", "RunTable", "EpochTable"]
+__all__ = ["write_table", "RunTable", "EpochTable"]
