@@ -86,6 +86,27 @@ def with_position(df: DataFrame, order: Sequence[str], ascending: bool | Sequenc
     )
 
 
+def scan_positions(df: DataFrame, position_col: str = "position") -> DataFrame:
+    """Add each row's 1-based position in scan order (file order), without a shuffle.
+
+    A row's position is the row count of the scan partitions before its own
+    (one count per partition, collected and applied as a literal map) plus its
+    index inside its partition (from ``monotonically_increasing_id``).  Use it on
+    a plain scan, whose partitions and row order are the same on every run.
+    """
+    tagged = df.withColumn("_mono", F.monotonically_increasing_id()).withColumn("_part", F.spark_partition_id())
+    sizes = sorted((r["_part"], r["_n"]) for r in tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n")).collect())
+    offsets, acc = {}, 0
+    for part, n in sizes:
+        offsets[part] = acc
+        acc += n
+    if not offsets:
+        return df.withColumn(position_col, F.lit(None).cast("long"))
+    offset = F.create_map(*[x for p, o in offsets.items() for x in (F.lit(p), F.lit(o))])[F.col("_part")]
+    local = F.col("_mono") - F.shiftleft(F.col("_part").cast("long"), 33)
+    return tagged.withColumn(position_col, (offset + local + 1).cast("long")).drop("_mono", "_part")
+
+
 def running_sums(df: DataFrame, order: str, values: Sequence[str], ascending: bool = True,
                  suffix: str = "_before", num_partitions: int | None = None) -> DataFrame:
     """For each row, the sums of ``values`` over all rows strictly earlier in ``order``.
@@ -219,5 +240,5 @@ def extreme_keys(df: DataFrame, group: Sequence[str], key: str, by: str,
     )
 
 
-__all__ = ["top_k", "bottom_k", "top_and_bottom", "with_position", "running_sums", "group_histograms",
+__all__ = ["top_k", "bottom_k", "top_and_bottom", "with_position", "scan_positions", "running_sums", "group_histograms",
            "take_fraction_by", "take_fraction", "extreme_keys"]

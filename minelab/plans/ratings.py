@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from minelab.operators import ratings as ops
-from minelab.operators.ranking import with_position
+from minelab.operators.ranking import scan_positions
 from minelab.session import fresh_path
 from minelab.sources.sinks import EpochTable, write_table
 from minelab.sources.tables import RATINGS, read_table
@@ -66,15 +66,14 @@ def latest_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
 def arrival_batches(ratings: DataFrame, n_batches: int) -> DataFrame:
     """Cut a table into ``n_batches`` consecutive runs of rows, in table order.
 
-    Table order is the scan order of the files; a row's position in it is found
-    with a distributed row numbering, and ``batch`` is the position's share of
-    the row count.
+    Table order is the scan order of the files; a row's position in it comes
+    from per-partition row counts (no shuffle), and ``batch`` is the position's
+    share of the row count.
     """
-    seq = ratings.withColumn("_seq", F.monotonically_increasing_id())
-    placed = with_position(seq, ["_seq"], True, "_pos")
-    n = placed.count()
-    batch = F.least(F.floor((F.col("_pos") - 1) * F.lit(n_batches) / F.lit(max(n, 1))), F.lit(n_batches - 1))
-    return placed.withColumn("batch", batch.cast("int")).drop("_seq", "_pos")
+    placed = scan_positions(ratings, "_pos")
+    n = max(ratings.count(), 1)
+    batch = F.least(F.floor((F.col("_pos") - 1) * F.lit(n_batches) / F.lit(n)), F.lit(n_batches - 1))
+    return placed.withColumn("batch", batch.cast("int")).drop("_pos")
 
 
 def merge_ratings_upsert(spark: SparkSession, data_dir: str, table_dir: str | None = None,

@@ -90,3 +90,15 @@ def test_tag_ids(spark):
 def test_genre_rating_summary(spark, folder):
     d = sf_dir(folder)
     assert_same_rows(jobs.genre_rating_summary(spark, d), duck(d), jobs.GENRE_RATING_SUMMARY_SQL)
+
+
+def test_scan_positions_follow_file_order(spark, tmp_path):
+    from minelab.operators.ranking import scan_positions
+
+    path = str(tmp_path / "seq")
+    spark.range(0, 5000, 1, 7).write.parquet(path)
+    df = spark.read.parquet(path)
+    got = sorted((r["position"], r["id"]) for r in scan_positions(df).collect())
+    assert [p for p, _ in got] == list(range(1, 5001))
+    again = sorted((r["position"], r["id"]) for r in scan_positions(spark.read.parquet(path)).collect())
+    assert got == again
