@@ -12,7 +12,7 @@ from minelab.plans.classify import valid_rows
 from minelab.session import exists, fresh_path
 from minelab.sources.sinks import EpochTable
 from minelab.sources.tables import read_table_stream
-from minelab.streaming.runner import run_until_caught_up
+from minelab.streaming.runner import StreamPlan
 
 SCORED = T.StructType([
     T.StructField("sample_id", T.LongType()),
@@ -31,13 +31,13 @@ def train_model(spark: SparkSession, data_dir: str, path: str) -> PipelineModel:
     return PipelineModel.load(path)
 
 
-def stream_classifier_scoring(spark: SparkSession, data_dir: str, root: str | None = None,
-                              max_files_per_trigger: int | None = None) -> DataFrame:
+def plan_classifier_scoring(spark: SparkSession, data_dir: str, root: str | None = None,
+                            max_files_per_trigger: int | None = None) -> StreamPlan:
     """Validate and score ``puf_test`` records as a stream; each record is scored once.
 
-    The model is loaded once per run from its saved folder.  Each epoch's scored
-    rows replace that epoch's folder, so a replayed epoch cannot double them,
-    and reading keeps one row per sample id.
+    The model is loaded once from its saved folder.  Each epoch's scored rows
+    replace that epoch's folder, so a replayed epoch cannot double them, and
+    reading keeps one row per sample id.
     """
     base = (root or fresh_path(spark, "streams", "classifier_scoring")).rstrip("/")
     model = train_model(spark, data_dir, f"{base}/model")
@@ -53,6 +53,10 @@ def stream_classifier_scoring(spark: SparkSession, data_dir: str, root: str | No
             rows.unpersist()
 
     stream = read_table_stream(spark, data_dir, "puf_test", max_files_per_trigger)
-    run_until_caught_up(stream, f"{base}/checkpoint", handle, "append")
-    scored.compact()
-    return scored.latest()
+    return StreamPlan(stream, f"{base}/checkpoint", handle, "append", scored.latest, after=scored.compact)
+
+
+def stream_classifier_scoring(spark: SparkSession, data_dir: str, root: str | None = None,
+                              max_files_per_trigger: int | None = None) -> DataFrame:
+    """Score the available challenge records with a model trained beforehand."""
+    return plan_classifier_scoring(spark, data_dir, root, max_files_per_trigger).run_available()

@@ -4,7 +4,9 @@ Per-key totals are stateful streaming aggregations (the state store keeps them
 across restarts) whose changed rows are written per epoch; the current value of
 a key is its row from the newest epoch.  Current ratings are merged per
 micro-batch instead, so an older rating arriving late never replaces a newer
-one, whatever the batching.
+one, whatever the batching.  ``plan_*`` functions return a
+:class:`~minelab.streaming.runner.StreamPlan` (run once, or start as a
+long-running query); ``stream_*`` jobs run it once and return the result.
 """
 
 from __future__ import annotations
@@ -17,7 +19,7 @@ from minelab.operators import ratings as ops
 from minelab.session import fresh_path
 from minelab.sources.sinks import EpochTable
 from minelab.sources.tables import RATINGS, read_table_stream
-from minelab.streaming.runner import run_until_caught_up
+from minelab.streaming.runner import StreamPlan
 
 REJECTED = T.StructType(RATINGS.fields + [T.StructField("reason", T.StringType())])
 
@@ -26,8 +28,8 @@ def _root(spark: SparkSession, root: str | None, name: str) -> str:
     return (root or fresh_path(spark, "streams", name)).rstrip("/")
 
 
-def stream_ratings_upsert(spark: SparkSession, data_dir: str, root: str | None = None,
-                          max_files_per_trigger: int | None = None) -> DataFrame:
+def plan_ratings_upsert(spark: SparkSession, data_dir: str, root: str | None = None,
+                        max_files_per_trigger: int | None = None) -> StreamPlan:
     """Current rating per (user, movie) from the ratings stream; invalid rows are quarantined.
 
     Each micro-batch reduces its valid rows to the newest per pair and writes
@@ -35,7 +37,8 @@ def stream_ratings_upsert(spark: SparkSession, data_dir: str, root: str | None =
     (rated_at, rating) over all epochs, so late and replayed rows are harmless.
     """
     base = _root(spark, root, "ratings_upsert")
-    current = EpochTable(spark, f"{base}/current", RATINGS, keys=["user_id", "movie_id"], order=["rated_at", "rating"])
+    current = EpochTable(spark, f"{base}/current", RATINGS, keys=["user_id", "movie_id"],
+                         order=["rated_at", "rating"])
     rejected = EpochTable(spark, f"{base}/rejected", REJECTED)
 
     def handle(batch: DataFrame, epoch: int) -> None:
@@ -47,39 +50,65 @@ def stream_ratings_upsert(spark: SparkSession, data_dir: str, root: str | None =
             batch.unpersist()
 
     stream = read_table_stream(spark, data_dir, "ratings", max_files_per_trigger)
-    run_until_caught_up(stream, f"{base}/checkpoint", handle, "append")
-    current.compact()
-    return current.latest()
+    return StreamPlan(stream, f"{base}/checkpoint", handle, "append", current.latest, after=current.compact)
 
 
-def _counts(spark: SparkSession, stream: DataFrame, keys: list[tuple[str, T.DataType]], base: str) -> EpochTable:
+def stream_ratings_upsert(spark: SparkSession, data_dir: str, root: str | None = None,
+                          max_files_per_trigger: int | None = None) -> DataFrame:
+    """Current rating per (user, movie), kept from the ratings stream."""
+    return plan_ratings_upsert(spark, data_dir, root, max_files_per_trigger).run_available()
+
+
+def _count_plan(spark: SparkSession, stream: DataFrame, keys: list[tuple[str, T.DataType]], base: str,
+                result) -> StreamPlan:
     schema = T.StructType([T.StructField(k, t) for k, t in keys] + [T.StructField("n", T.LongType())])
     sink = EpochTable(spark, f"{base}/counts", schema, keys=[k for k, _ in keys])
     counts = stream.groupBy(*[k for k, _ in keys]).agg(F.count(F.lit(1)).alias("n"))
-    run_until_caught_up(counts, f"{base}/checkpoint", sink.write, "update")
-    sink.compact()
-    return sink
+    return StreamPlan(counts, f"{base}/checkpoint", sink.write, "update", lambda: result(sink.latest()),
+                      after=sink.compact)
 
 
-def stream_user_activity(spark: SparkSession, data_dir: str, root: str | None = None,
-                         max_files_per_trigger: int | None = None) -> DataFrame:
+def _activity(latest: DataFrame) -> DataFrame:
+    return latest.select("user_id", F.col("n").alias("n_ratings"))
+
+
+def _cohorts(latest: DataFrame) -> DataFrame:
+    return ops.activity_cohorts(_activity(latest)).select("user_id", "n_ratings", "cohort")
+
+
+def plan_user_activity(spark: SparkSession, data_dir: str, root: str | None = None,
+                       max_files_per_trigger: int | None = None, result=_activity) -> StreamPlan:
     """Running count of valid ratings per user."""
     base = _root(spark, root, "user_activity")
     stream = ops.valid_ratings(read_table_stream(spark, data_dir, "ratings", max_files_per_trigger))
-    sink = _counts(spark, stream.select("user_id"), [("user_id", T.LongType())], base)
-    return sink.latest(["user_id"]).select("user_id", F.col("n").alias("n_ratings"))
+    return _count_plan(spark, stream.select("user_id"), [("user_id", T.LongType())], base, result)
+
+
+def stream_user_activity(spark: SparkSession, data_dir: str, root: str | None = None,
+                         max_files_per_trigger: int | None = None) -> DataFrame:
+    """Running count of valid ratings per user from the ratings stream."""
+    return plan_user_activity(spark, data_dir, root, max_files_per_trigger).run_available()
+
+
+def plan_activity_cohorts(spark: SparkSession, data_dir: str, root: str | None = None,
+                          max_files_per_trigger: int | None = None) -> StreamPlan:
+    """Hot and cool cohorts recomputed from the running per-user counts."""
+    return plan_user_activity(spark, data_dir, root or fresh_path(spark, "streams", "cohorts"),
+                              max_files_per_trigger, _cohorts)
 
 
 def stream_activity_cohorts(spark: SparkSession, data_dir: str, root: str | None = None,
                             max_files_per_trigger: int | None = None) -> DataFrame:
-    """Hot and cool cohorts recomputed from the running per-user counts."""
-    activity = stream_user_activity(spark, data_dir, root or fresh_path(spark, "streams", "cohorts"),
-                                    max_files_per_trigger)
-    return ops.activity_cohorts(activity).select("user_id", "n_ratings", "cohort")
+    """Hot and cool cohorts kept current as ratings stream in."""
+    return plan_activity_cohorts(spark, data_dir, root, max_files_per_trigger).run_available()
 
 
-def stream_tag_counts(spark: SparkSession, data_dir: str, root: str | None = None,
-                      max_files_per_trigger: int | None = None) -> DataFrame:
+def _tags(latest: DataFrame) -> DataFrame:
+    return latest.groupBy("tag").agg(F.sum("n").cast("long").alias("applied"), F.count(F.lit(1)).alias("movies"))
+
+
+def plan_tag_counts(spark: SparkSession, data_dir: str, root: str | None = None,
+                    max_files_per_trigger: int | None = None) -> StreamPlan:
     """Applications of each tag text and distinct movie-id texts, from the tags stream.
 
     Distinct counts are not incremental, so the stream keeps one count per
@@ -88,6 +117,11 @@ def stream_tag_counts(spark: SparkSession, data_dir: str, root: str | None = Non
     """
     base = _root(spark, root, "tag_counts")
     stream = read_table_stream(spark, data_dir, "tags", max_files_per_trigger).where(F.col("tag").isNotNull())
-    sink = _counts(spark, stream.select("tag", "movie_id"), [("tag", T.StringType()), ("movie_id", T.StringType())], base)
-    pairs = sink.latest(["tag", "movie_id"])
-    return pairs.groupBy("tag").agg(F.sum("n").cast("long").alias("applied"), F.count(F.lit(1)).alias("movies"))
+    return _count_plan(spark, stream.select("tag", "movie_id"),
+                       [("tag", T.StringType()), ("movie_id", T.StringType())], base, _tags)
+
+
+def stream_tag_counts(spark: SparkSession, data_dir: str, root: str | None = None,
+                      max_files_per_trigger: int | None = None) -> DataFrame:
+    """Running applications per tag text from the tags stream."""
+    return plan_tag_counts(spark, data_dir, root, max_files_per_trigger).run_available()

@@ -72,4 +72,43 @@ def run_and_close_windows(stream: DataFrame, checkpoint: str, foreach_batch: Cal
         raise RuntimeError(f"streaming query failed: {err}")
 
 
-__all__ = ["run_until_caught_up", "run_and_close_windows"]
+class StreamPlan:
+    """A streaming job ready to run: its input, checkpoint, micro-batch handler and result.
+
+    ``run_available()`` processes everything available now and returns the
+    current result; ``start(interval)`` starts the same query as a long-running
+    one on a processing-time trigger and returns its ``StreamingQuery``.  Both
+    share the checkpoint, so they can take turns on the same folders.
+    """
+
+    def __init__(self, stream: DataFrame, checkpoint: str, handle: Callable[[DataFrame, int], None],
+                 output_mode: str, result: Callable[[], DataFrame], close_windows: bool = False,
+                 after: Callable[[], None] | None = None):
+        self.stream = stream
+        self.checkpoint = checkpoint
+        self.handle = handle
+        self.output_mode = output_mode
+        self.result = result
+        self.close_windows = close_windows
+        self.after = after
+
+    def run_available(self) -> DataFrame:
+        if self.close_windows:
+            run_and_close_windows(self.stream, self.checkpoint, self.handle, self.output_mode)
+        else:
+            run_until_caught_up(self.stream, self.checkpoint, self.handle, self.output_mode)
+        if self.after is not None:
+            self.after()
+        return self.result()
+
+    def start(self, interval: str = "1 minute"):
+        return (
+            self.stream.writeStream.outputMode(self.output_mode)
+            .option("checkpointLocation", self.checkpoint)
+            .foreachBatch(self.handle)
+            .trigger(processingTime=interval)
+            .start()
+        )
+
+
+__all__ = ["run_until_caught_up", "run_and_close_windows", "StreamPlan"]

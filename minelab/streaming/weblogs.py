@@ -2,8 +2,11 @@
 
 Each job reads ``access_log`` from ``data_dir`` as a stream (new files in a
 table folder are new input), keeps state in ``<root>/checkpoint`` and writes
-through an idempotent sink below ``root``.  Calling the job again with the same
-``root`` resumes the stream; it returns the current result table.
+through an idempotent sink below ``root``.  ``plan_*`` functions return a
+:class:`~minelab.streaming.runner.StreamPlan` that can run once over what is
+available or start as a long-running query; the ``stream_*`` jobs run it once
+and return the current result, so calling them again with the same ``root``
+resumes the stream.
 """
 
 from __future__ import annotations
@@ -18,7 +21,7 @@ from minelab.plans.ingest import LogStore
 from minelab.session import fresh_path
 from minelab.sources.sinks import EpochTable
 from minelab.sources.tables import read_table_stream
-from minelab.streaming.runner import run_and_close_windows, run_until_caught_up
+from minelab.streaming.runner import StreamPlan
 
 
 def _root(spark: SparkSession, root: str | None, name: str) -> str:
@@ -29,8 +32,8 @@ def _lines(spark: SparkSession, data_dir: str, max_files: int | None) -> DataFra
     return read_table_stream(spark, data_dir, "access_log", max_files)
 
 
-def stream_log_ingest(spark: SparkSession, data_dir: str, root: str | None = None,
-                      max_files_per_trigger: int | None = None) -> DataFrame:
+def plan_log_ingest(spark: SparkSession, data_dir: str, root: str | None = None,
+                    max_files_per_trigger: int | None = None) -> StreamPlan:
     """Ingest log lines as they arrive into the typed table partitioned by date.
 
     Each micro-batch is one run of the log store, named after its epoch, so a
@@ -56,58 +59,88 @@ def stream_log_ingest(spark: SparkSession, data_dir: str, root: str | None = Non
         finally:
             batch.unpersist()
 
-    run_until_caught_up(_lines(spark, data_dir, max_files_per_trigger), f"{base}/checkpoint", handle, "append")
-    return store.table.read()
+    return StreamPlan(_lines(spark, data_dir, max_files_per_trigger), f"{base}/checkpoint", handle, "append",
+                      store.table.read)
 
 
-COUNT = T.LongType()
+def stream_log_ingest(spark: SparkSession, data_dir: str, root: str | None = None,
+                      max_files_per_trigger: int | None = None) -> DataFrame:
+    """Ingest the available log lines into the typed table; returns the table."""
+    return plan_log_ingest(spark, data_dir, root, max_files_per_trigger).run_available()
 
 
-def _counted(spark: SparkSession, stream: DataFrame, keys: list[str], base: str, key_types: dict) -> EpochTable:
-    """Run a keyed count in update mode; each epoch's changed totals go to an epoch table."""
-    schema = T.StructType([T.StructField(k, key_types[k]) for k in keys] + [T.StructField("n", COUNT)])
+def _count_plan(spark: SparkSession, stream: DataFrame, keys: list[str], base: str, key_types: dict,
+                result) -> StreamPlan:
+    """A keyed count in update mode; each epoch's changed totals go to an epoch table."""
+    schema = T.StructType([T.StructField(k, key_types[k]) for k in keys] + [T.StructField("n", T.LongType())])
     sink = EpochTable(spark, f"{base}/counts", schema, keys=keys)
     counts = stream.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"))
-    run_until_caught_up(counts, f"{base}/checkpoint", sink.write, "update")
-    sink.compact()
-    return sink
+    return StreamPlan(counts, f"{base}/checkpoint", sink.write, "update", lambda: result(sink.latest()),
+                      after=sink.compact)
 
 
-def daily_counts_sink(spark: SparkSession, data_dir: str, base: str, max_files: int | None) -> EpochTable:
-    log = ops.parse_access_log(_lines(spark, data_dir, max_files))
+def _daily(latest: DataFrame) -> DataFrame:
+    return latest.select("date", day_of_week("date").cast("int").alias("day_of_week"), F.col("n").alias("requests"))
+
+
+def plan_daily_request_counts(spark: SparkSession, data_dir: str, root: str | None = None,
+                              max_files_per_trigger: int | None = None, result=_daily) -> StreamPlan:
+    """Requests per date kept current from the log stream; late lines count toward their own date."""
+    base = _root(spark, root, "daily_counts")
+    log = ops.parse_access_log(_lines(spark, data_dir, max_files_per_trigger))
     dated = log.where(F.col("date").isNotNull()).select("date")
-    return _counted(spark, dated, ["date"], base, {"date": T.DateType()})
+    return _count_plan(spark, dated, ["date"], base, {"date": T.DateType()}, result)
 
 
 def stream_daily_request_counts(spark: SparkSession, data_dir: str, root: str | None = None,
                                 max_files_per_trigger: int | None = None) -> DataFrame:
-    """Requests per date kept current from the log stream; late lines count toward their own date."""
-    base = _root(spark, root, "daily_counts")
-    sink = daily_counts_sink(spark, data_dir, base, max_files_per_trigger)
-    daily = sink.latest(["date"])
-    return daily.select("date", day_of_week("date").cast("int").alias("day_of_week"), F.col("n").alias("requests"))
+    """Requests per date from the log read as a stream, with the weekday of each date."""
+    return plan_daily_request_counts(spark, data_dir, root, max_files_per_trigger).run_available()
+
+
+def _weekday(latest: DataFrame) -> DataFrame:
+    return ops.weekday_extremes(_daily(latest)).select(
+        F.col("day_of_week").cast("int"), "max_requests", "min_requests")
+
+
+def plan_weekday_extremes(spark: SparkSession, data_dir: str, root: str | None = None,
+                          max_files_per_trigger: int | None = None) -> StreamPlan:
+    """Busiest and quietest daily totals per weekday, from the current streamed daily totals."""
+    return plan_daily_request_counts(spark, data_dir, root or fresh_path(spark, "streams", "weekday"),
+                                     max_files_per_trigger, _weekday)
 
 
 def stream_weekday_extremes(spark: SparkSession, data_dir: str, root: str | None = None,
                             max_files_per_trigger: int | None = None) -> DataFrame:
-    """Busiest and quietest daily totals per weekday, from the current streamed daily totals."""
-    daily = stream_daily_request_counts(spark, data_dir, root or fresh_path(spark, "streams", "weekday"),
-                                        max_files_per_trigger)
-    return ops.weekday_extremes(daily).select(F.col("day_of_week").cast("int"), "max_requests", "min_requests")
+    """Busiest and quietest daily totals per weekday, kept current as log lines stream in."""
+    return plan_weekday_extremes(spark, data_dir, root, max_files_per_trigger).run_available()
 
 
-def stream_video_counts(spark: SparkSession, data_dir: str, root: str | None = None,
-                        max_files_per_trigger: int | None = None) -> DataFrame:
+def plan_video_counts(spark: SparkSession, data_dir: str, root: str | None = None,
+                      max_files_per_trigger: int | None = None) -> StreamPlan:
     """Running requests per video file name."""
     base = _root(spark, root, "video_counts")
     log = ops.parse_access_log(_lines(spark, data_dir, max_files_per_trigger))
     names = log.select(asset_name("request", ".mpg").alias("name")).where(F.col("name").isNotNull())
-    sink = _counted(spark, names, ["name"], base, {"name": T.StringType()})
-    return sink.latest(["name"]).select("name", F.col("n").alias("requests"))
+    return _count_plan(spark, names, ["name"], base, {"name": T.StringType()},
+                       lambda latest: latest.select("name", F.col("n").alias("requests")))
 
 
-def stream_hourly_traffic(spark: SparkSession, data_dir: str, root: str | None = None,
-                          max_files_per_trigger: int | None = None, lateness: str = "6 hours") -> DataFrame:
+def stream_video_counts(spark: SparkSession, data_dir: str, root: str | None = None,
+                        max_files_per_trigger: int | None = None) -> DataFrame:
+    """Running requests per video file name as log lines stream in."""
+    return plan_video_counts(spark, data_dir, root, max_files_per_trigger).run_available()
+
+
+WINDOWS = T.StructType([
+    T.StructField("window_start", T.TimestampNTZType()),
+    T.StructField("window_end", T.TimestampNTZType()),
+    T.StructField("requests", T.LongType()),
+])
+
+
+def plan_hourly_traffic(spark: SparkSession, data_dir: str, root: str | None = None,
+                        max_files_per_trigger: int | None = None, lateness: str = "6 hours") -> StreamPlan:
     """Requests per one-hour event-time window, emitted once each window closes.
 
     A window closes when the watermark (latest request time seen minus
@@ -130,11 +163,12 @@ def stream_hourly_traffic(spark: SparkSession, data_dir: str, root: str | None =
                 (F.col("hour_start").cast("timestamp_ntz") + F.expr("INTERVAL 1 HOUR")).alias("window_end"),
                 "requests")
     )
-    schema = T.StructType([
-        T.StructField("window_start", T.TimestampNTZType()),
-        T.StructField("window_end", T.TimestampNTZType()),
-        T.StructField("requests", T.LongType()),
-    ])
-    sink = EpochTable(spark, f"{base}/windows", schema)
-    run_and_close_windows(windowed, f"{base}/checkpoint", sink.write, "append")
-    return sink.read_all().drop("epoch")
+    sink = EpochTable(spark, f"{base}/windows", WINDOWS)
+    return StreamPlan(windowed, f"{base}/checkpoint", sink.write, "append",
+                      lambda: sink.read_all().drop("epoch"), close_windows=True)
+
+
+def stream_hourly_traffic(spark: SparkSession, data_dir: str, root: str | None = None,
+                          max_files_per_trigger: int | None = None, lateness: str = "6 hours") -> DataFrame:
+    """Hourly request counts in event-time windows with a watermark, as closed so far."""
+    return plan_hourly_traffic(spark, data_dir, root, max_files_per_trigger, lateness).run_available()

@@ -135,3 +135,16 @@ def test_stream_ingest_drops_lines_redelivered_later(spark, tmp_path):
     again = rows_of_spark(slogs.stream_log_ingest(spark, str(src), root))
     assert again == first
     assert_same_rows(slogs.stream_log_ingest(spark, str(src), root), duck(d), ingest.INGEST_ACCESS_LOG_SQL)
+
+
+def test_plan_runs_as_long_running_query(spark, tmp_path):
+    d = sf_dir("sf0.01")
+    plan = slogs.plan_daily_request_counts(spark, d, str(tmp_path / "daily"))
+    query = plan.start("1 second")
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert_same_rows(plan.result(), duck(d), wjobs.DAILY_REQUEST_COUNTS_SQL)
+    # The once-only run on the same folders finds nothing new and gives the same table.
+    assert_same_rows(plan.run_available(), duck(d), wjobs.DAILY_REQUEST_COUNTS_SQL)
