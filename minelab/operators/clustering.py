@@ -60,6 +60,7 @@ def lloyd_kmeans(points: DataFrame, key: str, cols: Sequence[str], centres: Sequ
     # Final cluster: assignment under the last centres used; distance to the updated mean.
     cluster, _d = _nearest(cols, final_assign)
     assigned = pts.select(key, *cols, cluster.alias("cluster"))
+    # k rows, one per cluster.
     final_means = {r["cluster"]: [r[c] for c in cols] for r in
                    assigned.groupBy("cluster").agg(*[F.avg(c).alias(c) for c in cols]).collect()}
     centre_of = F.create_map(*[x for cid, m in sorted(final_means.items())

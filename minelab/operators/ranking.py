@@ -95,6 +95,7 @@ def scan_positions(df: DataFrame, position_col: str = "position") -> DataFrame:
     a plain scan, whose partitions and row order are the same on every run.
     """
     tagged = df.withColumn("_mono", F.monotonically_increasing_id()).withColumn("_part", F.spark_partition_id())
+    # One row per scan partition.
     sizes = sorted((r["_part"], r["_n"]) for r in tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n")).collect())
     offsets, acc = {}, 0
     for part, n in sizes:

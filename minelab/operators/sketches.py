@@ -76,7 +76,7 @@ def cohort_thresholds(activity: DataFrame, fraction: float = 0.1, tolerance: flo
     """
     spark = activity.sparkSession
     hist = activity.groupBy("n_ratings").agg(F.count(F.lit(1)).alias("users"))
-    u = hist.agg(F.sum("users")).collect()[0][0] or 0
+    u = hist.agg(F.sum("users")).collect()[0][0] or 0  # one number: the user count
     if u < min_users:
         return spark.createDataFrame([(None, None)], "hot_min bigint, cool_max bigint")
     m = int(fraction * u + 1e-9)

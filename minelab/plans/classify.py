@@ -118,6 +118,7 @@ def tune_random_forest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def evaluate(scored: DataFrame) -> dict:
     """Accuracy, AUC from the class-1 probability, and AUC of the predicted class."""
+    # Both metrics are one-row aggregates.
     counts = metrics.count_metrics(scored).collect()[0]
     auc = metrics.roc_auc(scored, score="probability").collect()[0]["auc"]
     return {"accuracy": counts["accuracy"], "auc": auc, "hard_auc": counts["hard_auc"]}
@@ -181,6 +182,7 @@ WHERE split = 'train'
 
 def prediction_report(predictions: DataFrame, score_col: str = "score") -> DataFrame:
     """One row ``n, accuracy, weighted_f1, auc, hard_auc`` for scored rows with ``label``/``prediction``."""
+    # Both metrics are one-row aggregates.
     counts = metrics.count_metrics(predictions).collect()[0]
     auc = metrics.roc_auc(predictions, score=score_col).collect()[0]["auc"]
     row = (counts["n"], counts["accuracy"], counts["weighted_f1"], auc, counts["hard_auc"])

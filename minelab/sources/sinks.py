@@ -51,6 +51,7 @@ class RunTable:
         if not exists(self.spark, folder):
             return {}
         out = {}
+        # One small commit file per run.
         for row in self.spark.read.text(folder, wholetext=True).collect():
             run, _, note = row["value"].partition("\t")
             out[run] = note

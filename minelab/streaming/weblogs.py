@@ -50,6 +50,7 @@ def plan_log_ingest(spark: SparkSession, data_dir: str, root: str | None = None,
             return
         batch = batch.persist()
         try:
+            # The distinct dates of one micro-batch: a handful of days.
             dates = [r[0] for r in batch.select(log_date(log_timestamp("value")).alias("d"))
                      .where(F.col("d").isNotNull()).distinct().collect()]
             stored = store.table.read().where(F.col("date").isin(dates)).select("file_name", "line_no")
