@@ -102,3 +102,27 @@ def test_scan_positions_follow_file_order(spark, tmp_path):
     assert [p for p, _ in got] == list(range(1, 5001))
     again = sorted((r["position"], r["id"]) for r in scan_positions(spark.read.parquet(path)).collect())
     assert got == again
+
+
+def test_cohorts_by_group_match_brute_force(spark):
+    import random
+
+    from minelab.operators.ratings import activity_cohorts_by
+
+    rng = random.Random(7)
+    rows = []
+    for g in range(4):
+        n_users = [5, 40, 333, 120][g]  # group 2 holds about a third of all users
+        for u in range(n_users):
+            rows.append((g, 1000 * g + u, rng.choice([1, 1, 1, 2, 2, 3, 5, 8, 13])))
+    df = spark.createDataFrame(rows, "g int, user_id long, n_ratings long")
+    got = {(r["g"], r["cohort"], r["user_id"]) for r in activity_cohorts_by(df, "g").collect()}
+    want = set()
+    for g in range(4):
+        members = [(u, n) for gg, u, n in rows if gg == g]
+        m = int(0.1 * len(members)) if len(members) >= 10 else 0
+        hot = sorted(members, key=lambda x: (-x[1], x[0]))[:m]
+        hot_ids = {u for u, _ in hot}
+        cool = sorted([x for x in members if x[0] not in hot_ids], key=lambda x: (x[1], x[0]))[:m]
+        want |= {(g, "hot", u) for u, _ in hot} | {(g, "cool", u) for u, _ in cool}
+    assert got == want
