@@ -126,3 +126,18 @@ def test_cohorts_by_group_match_brute_force(spark):
         cool = sorted([x for x in members if x[0] not in hot_ids], key=lambda x: (x[1], x[0]))[:m]
         want |= {(g, "hot", u) for u, _ in hot} | {(g, "cool", u) for u, _ in cool}
     assert got == want
+
+
+def test_running_sums_match_brute_force(spark):
+    from minelab.operators.ranking import running_sums
+
+    rows = [(k, (k * 37) % 11, (k * 13) % 7) for k in range(500)]
+    df = spark.createDataFrame(rows, "k long, a long, b long").repartition(6)
+    for ascending in (True, False):
+        got = {r["k"]: (r["a_before"], r["b_before"]) for r in running_sums(df, "k", ["a", "b"], ascending).collect()}
+        order = sorted(rows, reverse=not ascending)
+        acc_a = acc_b = 0
+        for k, a, b in order:
+            assert got[k] == (acc_a, acc_b)
+            acc_a += a
+            acc_b += b
