@@ -50,3 +50,14 @@ def test_top_and_bottom_share_one_aggregation(spark):
     plan = _plan(df)
     final = plan.split("== Initial Plan ==")[0]
     assert "ReusedExchange" in final and final.count("TakeOrderedAndProject") == 2
+
+
+def test_load_dedupes_raw_lines_with_hash_aggregation(spark):
+    from minelab.operators import weblog as ops
+    from minelab.sources.tables import read_table
+
+    lines = read_table(spark, sf_dir("sf0.001"), "access_log")
+    parsed = ops.parse_access_log(ops.distinct_lines(lines), keep=("file_name", "line_no", "value"))
+    plan = _plan(parsed)
+    assert "SortAggregate" not in plan
+    assert plan.count("HashAggregate(keys=[file_name") == 2  # partial (per task) and final
