@@ -5,7 +5,6 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
-from pyspark.sql import functions as F
 
 from minelab.operators import weblog as ops
 from minelab.plans import weblogs as jobs
