@@ -148,3 +148,13 @@ def test_plan_runs_as_long_running_query(spark, tmp_path):
     assert_same_rows(plan.result(), duck(d), wjobs.DAILY_REQUEST_COUNTS_SQL)
     # The once-only run on the same folders finds nothing new and gives the same table.
     assert_same_rows(plan.run_available(), duck(d), wjobs.DAILY_REQUEST_COUNTS_SQL)
+
+
+def test_stream_upsert_quarantine(spark, tmp_path):
+    from minelab.sources.sinks import EpochTable
+
+    d = sf_dir("odd")
+    root = str(tmp_path / "upsert")
+    sratings.stream_ratings_upsert(spark, d, root)
+    rejected = EpochTable(spark, f"{root}/rejected", sratings.REJECTED).read_all().drop("epoch")
+    assert_same_rows(rejected, duck(d), rjobs.REJECTED_RATINGS_SQL)
