@@ -83,6 +83,28 @@ def list_dirs(spark: SparkSession, path: str) -> list[str]:
     return [st.getPath().getName() for st in fs.listStatus(hpath) if st.isDirectory()]
 
 
+def read_small_files(spark: SparkSession, path: str) -> list[str]:
+    """Contents of the files directly in ``path`` (empty when it does not exist).
+
+    For commit markers of a few bytes: read through the Hadoop file system on
+    the driver, without starting a Spark job.
+    """
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(hpath):
+        return []
+    out = []
+    for status in fs.listStatus(hpath):
+        if status.isFile() and not status.getPath().getName().startswith((".", "_")):
+            stream = fs.open(status.getPath())
+            try:
+                out.append(jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8"))
+            finally:
+                stream.close()
+    return out
+
+
 def write_marker(spark: SparkSession, path: str, text: str = "") -> None:
     """Create a small file atomically enough for commit markers (overwrites)."""
     jvm = spark.sparkContext._jvm
@@ -102,5 +124,6 @@ __all__ = [
     "materialize",
     "exists",
     "list_dirs",
+    "read_small_files",
     "write_marker",
 ]

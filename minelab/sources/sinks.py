@@ -12,7 +12,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from minelab.session import exists, list_dirs, write_marker
+from minelab.session import exists, list_dirs, read_small_files, write_marker
 
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None, mode: str = "overwrite") -> DataFrame:
@@ -47,13 +47,9 @@ class RunTable:
         self.partition_by = list(partition_by or [])
 
     def commits(self) -> dict[str, str]:
-        folder = f"{self.path}/_commits"
-        if not exists(self.spark, folder):
-            return {}
         out = {}
-        # One small commit file per run.
-        for row in self.spark.read.text(folder, wholetext=True).collect():
-            run, _, note = row["value"].partition("\t")
+        for text in read_small_files(self.spark, f"{self.path}/_commits"):
+            run, _, note = text.partition("\t")
             out[run] = note
         return out
 
