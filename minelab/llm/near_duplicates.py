@@ -32,6 +32,9 @@ from minelab.llm.stored import stored
 N_HASHES = 32
 MIN_MATCHES = 18
 
+#: Four bytes each.
+BROADCAST_SHINGLES = 8_000_000
+
 
 def _texts_as_sets(docs: DataFrame, k: int, out: list, schema: str) -> DataFrame:
     """``docs`` has ``doc_id`` and ``text``; ``out`` are the columns to make of each shingle set."""
@@ -69,7 +72,7 @@ def _sizes(hashes: np.ndarray, ends: np.ndarray) -> pa.Array:
 
 
 def _sets(hashes: np.ndarray, ends: np.ndarray) -> pa.Array:
-    return pa.ListArray.from_arrays(ends.astype(np.int32), hashes.view(np.int64))
+    return pa.ListArray.from_arrays(ends.astype(np.int32), (hashes >> np.uint64(32)).astype(np.uint32).view(np.int32))
 
 
 def _confirmed(pairs: DataFrame, signatures: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -79,11 +82,19 @@ def _confirmed(pairs: DataFrame, signatures: DataFrame, sets: DataFrame, percent
 
     met = (pairs.join(side(signatures, "a", "signature"), "a").join(side(signatures, "b", "signature"), "b")
            .where(F.size(F.array_intersect("signature_a", "signature_b")) >= MIN_MATCHES).select("a", "b"))
+    met = stored(met, "candidates")
+    wanted = stored(sets.join(met.select(F.col("b").alias("node")).distinct(), "node", "left_semi"), "candidate_sets")
     both = F.size(F.array_intersect("shingles_a", "shingles_b"))
-    return (met.join(side(sets, "a", "shingles"), "a").join(side(sets, "b", "shingles"), "b")
+    return (met.join(side(sets, "a", "shingles"), "a").join(_broadcast_if_small(side(wanted, "b", "shingles")), "b")
             .where(100 * both >= percent * (F.size("shingles_a") + F.size("shingles_b") - both)).select("a", "b"))
 
 
+def _broadcast_if_small(sets: DataFrame) -> DataFrame:
+    """Sets of up to ``BROADCAST_SHINGLES`` in all go to every task, which spares shuffling one for each pair."""
+    total = sets.agg(F.sum(F.size("shingles_b"))).first()[0] or 0
+    return F.broadcast(sets) if total <= BROADCAST_SHINGLES else sets
+
+
 def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80, id_col: str = "doc_id",
                     text_col: str = "text") -> DataFrame:
     """Each row's ``doc_id``, ``n_shingles``, ``component_id`` and whether it is ``kept``.
@@ -115,7 +126,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80,
     signatures = stored(classes.join(nodes, "node", "left_semi").select("node", "signature"), "signatures")
     sets = stored(_texts_as_sets(
         docs.join(nodes, docs["doc_id"] == nodes["node"], "left_semi"), shingle_words, [_sets],
-        "node long, shingles array<long>").dropDuplicates(["node"]), "sets")
+        "node long, shingles array<int>").dropDuplicates(["node"]), "sets")
 
     parts = posted_components(posted, lambda pairs: _confirmed(pairs, signatures, sets, percent))
     by_set = classes.join(parts, "node", "left").select("set_key", F.coalesce("component", "node").alias("component_id"))
