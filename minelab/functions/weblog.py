@@ -26,7 +26,8 @@ _CLOCK = r"^\d{2}/[A-Za-z]{3}/\d{4}:\d{2}:\d{2}:\d{2}$"
 # Text before the first [ ] pair, the pair, anything up to the first double quote
 # after it, then the request up to the last double quote of the line.
 _REQUEST = r'(?s)^[^\[]*\[[^\]]*\][^"]*"(.*)"[^"]*$'
-_PLAIN_INT = r"^[0-9]+$"
+# \z, not $, which in Java also matches before a final line ending.
+_PLAIN_INT = r"^[0-9]+\z"
 
 
 def _col(c: Column | str) -> Column:
@@ -43,19 +44,6 @@ def log_host(line: Column | str) -> Column:
     return F.nullif(first, F.lit(""))
 
 
-def log_timestamp_text(line: Column | str) -> Column:
-    """Text inside the first [ ] pair, zone offset included; NULL without a pair.
-
-    Found with ``instr`` on the line and on the text after the ``[``, which is
-    cheaper than a regular expression.
-    """
-    line = _col(line)
-    opening = F.instr(line, "[")
-    after = line.substr(opening + 1, F.length(line))
-    closing = F.instr(after, "]")
-    return F.when((opening > 0) & (closing > 0), after.substr(F.lit(1), closing - 1))
-
-
 def log_timestamp(line: Column | str) -> Column:
     """Local wall-clock time of the request as ``timestamp_ntz``; the zone offset is ignored.
 
@@ -147,7 +135,6 @@ def asset_name(request: Column | str, extension: str = ".mpg") -> Column:
 __all__ = [
     "MONTH_ABBREVIATIONS",
     "log_host",
-    "log_timestamp_text",
     "log_timestamp",
     "log_date",
     "log_request",

@@ -73,12 +73,6 @@ def latest_per_pair(ratings: DataFrame) -> DataFrame:
     return agg.select("user_id", "movie_id", F.col("_w.rating").alias("rating"), F.col("_w.rated_at").alias("rated_at"))
 
 
-def merge_latest(current: DataFrame, batch: DataFrame) -> DataFrame:
-    """Merge a batch of ratings into a current-ratings table; applying it twice changes nothing."""
-    incoming = valid_ratings(batch).select(*RATING_COLUMNS)
-    return latest_per_pair(current.select(*RATING_COLUMNS).unionByName(incoming))
-
-
 def assign_folds(ratings: DataFrame, k: int = 5, salt: str = FOLD_SALT, fold_col: str = "fold") -> DataFrame:
     """Add a fold in 0 … k-1 from a hash of the whole row.
 
@@ -138,15 +132,11 @@ def activity_cohorts(activity: DataFrame, fraction: float = 0.1, min_users: int
     return activity_cohorts_by(grouped, "_g", fraction, min_users).drop("_g")
 
 
-#: Catalogue rows up to which the movies table is broadcast to the ratings join.
-BROADCAST_MOVIES_MAX_ROWS = 2_000_000
-#: Genre text of movies without genres.
-NO_GENRES = "(no genres listed)"
 
 
 def movie_genres(movies: DataFrame) -> DataFrame:
-    """``movie_id, genre``: one row per genre of each movie (pipe-separated list)."""
-    return movies.select("movie_id", F.explode(F.split("genres", r"\|")).alias("genre")).where(
+    """``movie_id, genre``: one row per distinct genre of each movie (pipe-separated list)."""
+    return movies.select("movie_id", F.explode(F.array_distinct(F.split("genres", r"\|"))).alias("genre")).where(
         F.col("genre") != "")
 
 
@@ -154,17 +144,12 @@ def genre_rating_summary(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     """Valid ratings per genre: ``genre, movies, ratings, mean_rating``.
 
     A rating counts once for each genre of its movie; movies without genres form
-    the ``(no genres listed)`` group.  The catalogue is broadcast to the join
-    when its row count is within ``BROADCAST_MOVIES_MAX_ROWS`` (it is a fixed
-    catalogue that does not grow with the ratings); otherwise the join shuffles.
+    the ``(no genres listed)`` group.
     The ratings are first reduced to one row per movie, so the join and the
     explode act on movies, not on rating rows.
     """
     per_movie = ratings.groupBy("movie_id").agg(F.count(F.lit(1)).alias("n"), F.sum("rating").alias("s"))
-    genres = movie_genres(movies)
-    if movies.count() <= BROADCAST_MOVIES_MAX_ROWS:
-        genres = F.broadcast(genres)
-    joined = per_movie.join(genres, "movie_id")
+    joined = per_movie.join(movie_genres(movies), "movie_id")
     return joined.groupBy("genre").agg(
         F.count(F.lit(1)).alias("movies"),
         F.sum("n").cast("long").alias("ratings"),
@@ -193,7 +178,6 @@ __all__ = [
     "valid_tags",
     "rejected_tags",
     "latest_per_pair",
-    "merge_latest",
     "assign_folds",
     "user_activity",
     "activity_histogram",

@@ -51,10 +51,11 @@ class LogStore:
 
     def __init__(self, spark: SparkSession, root: str):
         self.root = root.rstrip("/")
-        self.table = RunTable(spark, f"{self.root}/access_log", LOG_TABLE, partition_by=["date"])
-        self.quarantine = RunTable(spark, f"{self.root}/quarantine", QUARANTINE)
+        commits = f"{self.root}/_commits"
+        self.table = RunTable(spark, f"{self.root}/access_log", LOG_TABLE, ["date"], commits)
+        self.quarantine = RunTable(spark, f"{self.root}/quarantine", QUARANTINE, None, commits)
         self.loads = RunTable(spark, f"{self.root}/_loaded_files",
-                              T.StructType([T.StructField("file_name", T.StringType())]))
+                              T.StructType([T.StructField("file_name", T.StringType())]), None, commits)
 
     def loaded_files(self) -> DataFrame:
         return self.loads.read()
@@ -63,8 +64,8 @@ class LogStore:
              before_commit: Callable[[], None] | None = None) -> str:
         """Parse, deduplicate and write ``lines`` as one run; returns the run id.
 
-        The three tables are written first and committed last, loaded-files log
-        at the very end, so a stop anywhere leaves the previous state visible.
+        All three tables become visible together, by one commit file that is written
+        last, so a stop anywhere leaves the previous state.
         """
         run_id = run_id or uuid.uuid4().hex
         # Copies removed from the raw lines (one shuffle of raw text), parsed once
@@ -73,8 +74,8 @@ class LogStore:
         parsed = parsed.withColumn("reason", ops.failure_reason()).persist(StorageLevel.MEMORY_AND_DISK)
         try:
             valid = parsed.where(F.col("reason").isNull()).select(*[f.name for f in LOG_TABLE.fields])
-            # One file per date per task instead of one open writer per date.
-            valid = valid.sortWithinPartitions("date")
+            # A date's rows go to one task, or to several if they are many, not to all.
+            valid = valid.hint("rebalance", "date")
             bad = parsed.where(F.col("reason").isNotNull()).select("file_name", "line_no", "value", "reason")
             files = lines.select("file_name").distinct()
             self.table.write_uncommitted(valid, run_id)
@@ -85,8 +86,6 @@ class LogStore:
         if before_commit is not None:
             before_commit()
         self.table.commit(run_id)
-        self.quarantine.commit(run_id)
-        self.loads.commit(run_id)
         return run_id
 
     def load_new_files(self, lines: DataFrame, before_commit: Callable[[], None] | None = None) -> str | None:
@@ -98,9 +97,12 @@ class LogStore:
 
 
 def ingest_access_log(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    """Load every raw line into the typed log table (once per line) and quarantine bad lines."""
+    """Load every raw line into the typed log table (once per line) and quarantine bad lines.
+
+    Files that ``root`` has already are skipped, so a rerun leaves the same table.
+    """
     store = LogStore(spark, root or fresh_path(spark, "log_store"))
-    store.load(read_table(spark, data_dir, "access_log"))
+    store.load_new_files(read_table(spark, data_dir, "access_log"))
     return store.table.read()
 
 

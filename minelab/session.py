@@ -106,15 +106,25 @@ def read_small_files(spark: SparkSession, path: str) -> list[str]:
 
 
 def write_marker(spark: SparkSession, path: str, text: str = "") -> None:
-    """Create a small file atomically enough for commit markers (overwrites)."""
+    """Create a small file that is never seen half written: it gets its name once it is complete.
+
+    An existing marker stays as it is.
+    """
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    out = fs.create(hpath, True)
+    if fs.exists(hpath):
+        return
+    parent = hpath.getParent()
+    fs.mkdirs(parent)
+    unnamed = jvm.org.apache.hadoop.fs.Path(parent, f".{uuid.uuid4().hex}.tmp")
+    out = fs.create(unnamed, True)
     try:
         out.write(bytearray(text.encode("utf-8")))
     finally:
         out.close()
+    if not fs.rename(unnamed, hpath) and not fs.exists(hpath):
+        raise OSError(f"could not write {path}")
 
 
 __all__ = [

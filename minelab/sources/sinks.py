@@ -8,8 +8,6 @@ re-applying a batch after a stop a no-op.
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 
 from minelab.session import exists, list_dirs, read_small_files, write_marker
@@ -36,30 +34,26 @@ class RunTable:
     Rows of a run go to ``<path>/run=<id>/…`` (optionally partitioned further,
     e.g. by date).  Readers select the committed runs by partition pruning on
     ``run``, so a run stopped before its commit leaves nothing visible and a
-    rerun of the same work under a new id cannot duplicate rows.  The commit
+    rerun of the same work under a new id cannot duplicate rows.  Tables that share
+    a ``commits_path`` become visible together, by one commit.  The commit
     file of a run can carry a note, such as the source files it loaded.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema, partition_by: list[str] | None = None):
+    def __init__(self, spark: SparkSession, path: str, schema, partition_by: list[str] | None = None,
+                 commits_path: str | None = None):
         self.spark = spark
         self.path = path.rstrip("/")
+        self.commits_path = commits_path or f"{self.path}/_commits"
         self.schema = schema
         self.partition_by = list(partition_by or [])
 
     def commits(self) -> dict[str, str]:
         out = {}
-        for text in read_small_files(self.spark, f"{self.path}/_commits"):
+        for text in read_small_files(self.spark, self.commits_path):
             run, _, note = text.partition("\t")
             out[run] = note
         return out
 
-    def write(self, df: DataFrame, run_id: str, before_commit: Callable[[], None] | None = None) -> None:
-        """Write ``df`` as run ``run_id`` and commit it; an already committed run is skipped."""
-        self.write_uncommitted(df, run_id)
-        if before_commit is not None:
-            before_commit()
-        self.commit(run_id)
-
     def write_uncommitted(self, df: DataFrame, run_id: str, note: str = "") -> None:
         if run_id in self.commits():
             return
@@ -69,7 +63,7 @@ class RunTable:
         writer.parquet(f"{self.path}/run={run_id}")
 
     def commit(self, run_id: str, note: str = "") -> None:
-        write_marker(self.spark, f"{self.path}/_commits/{run_id}.txt", f"{run_id}\t{note}")
+        write_marker(self.spark, f"{self.commits_path}/{run_id}.txt", f"{run_id}\t{note}")
 
     def read(self) -> DataFrame:
         from pyspark.sql import functions as F
@@ -127,21 +121,23 @@ class EpochTable:
         return sorted(int(d.split("=", 1)[1]) for d in list_dirs(self.spark, self.path)
                       if d.startswith("epoch=") and exists(self.spark, f"{self.path}/{d}/_DONE"))
 
-    def _snapshot(self) -> int | None:
-        done = [int(d.split("=", 1)[1]) for d in list_dirs(self.spark, f"{self.path}/_snapshots")
-                if exists(self.spark, f"{self.path}/_snapshots/{d}/_DONE")]
-        return max(done) if done else None
+    def _snapshot(self) -> tuple[str | None, set[int]]:
+        """The folder of the latest snapshot, and the epochs whose rows it holds."""
+        notes = [text.split("\t") for text in read_small_files(self.spark, f"{self.path}/_snapshots/_held")]
+        if not notes:
+            return None, set()
+        name, held = max(notes)
+        return f"{self.path}/_snapshots/{name}", {int(e) for e in held.split(",")}
 
     def read_all(self) -> DataFrame:
-        """Rows of the latest snapshot and of every committed epoch after it, with ``epoch``."""
+        """Rows of the latest snapshot and of every committed epoch that it lacks, with ``epoch``."""
         from pyspark.sql import functions as F
 
-        snap = self._snapshot()
-        epochs = [e for e in self._epochs() if snap is None or e > snap]
+        snapshot, held = self._snapshot()
+        epochs = [e for e in self._epochs() if e not in held]
         parts = []
-        if snap is not None:
-            parts.append(self.spark.read.schema(self._full_schema()).parquet(
-                f"{self.path}/_snapshots/upto={snap:012d}"))
+        if snapshot is not None:
+            parts.append(self.spark.read.schema(self._full_schema()).parquet(snapshot))
         if epochs:
             parts.append(self.spark.read.schema(self._full_schema()).option("basePath", self.path).parquet(
                 *[f"{self.path}/epoch={e:012d}" for e in epochs]))
@@ -167,14 +163,14 @@ class EpochTable:
 
     def compact(self, min_new_epochs: int = 32) -> bool:
         """Snapshot the newest rows when at least ``min_new_epochs`` epochs came since the last one."""
-        snap = self._snapshot()
-        epochs = [e for e in self._epochs() if snap is None or e > snap]
+        _, held = self._snapshot()
+        epochs = [e for e in self._epochs() if e not in held]
         if len(epochs) < min_new_epochs or not self.keys:
             return False
-        upto = epochs[-1]
-        target = f"{self.path}/_snapshots/upto={upto:012d}"
-        self._latest_with_epoch(self.keys, self.order).write.mode("overwrite").parquet(target)
-        write_marker(self.spark, f"{target}/_DONE", "")
+        held = sorted({*held, *epochs})
+        name = f"epochs={len(held):012d}"
+        self._latest_with_epoch(self.keys, self.order).write.mode("overwrite").parquet(f"{self.path}/_snapshots/{name}")
+        write_marker(self.spark, f"{self.path}/_snapshots/_held/{name}", f"{name}\t{','.join(map(str, held))}")
         return True
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import types as T
 
 from minelab.operators import classify as ops
 from minelab.plans.classify import valid_rows
-from minelab.session import exists, fresh_path
+from minelab.session import exists, fresh_path, write_marker
 from minelab.sources.sinks import EpochTable
 from minelab.sources.tables import read_table_stream
 from minelab.streaming.runner import StreamPlan
@@ -25,9 +25,10 @@ REJECTED = T.StructType([T.StructField("sample_id", T.LongType()), T.StructField
 
 def train_model(spark: SparkSession, data_dir: str, path: str) -> PipelineModel:
     """Fit logistic regression (reg 0.001, 10 iterations) on the valid training rows and save it once."""
-    if not exists(spark, f"{path}/metadata"):
+    if not exists(spark, f"{path}/_SAVED"):
         model = ops.fit(valid_rows(spark, data_dir, "train"), ops.logistic_regression(0.001, 10, 0.0))
         model.write().overwrite().save(path)
+        write_marker(spark, f"{path}/_SAVED")
     return PipelineModel.load(path)
 
 

@@ -104,7 +104,7 @@ def stream_activity_cohorts(spark: SparkSession, data_dir: str, root: str | None
 
 
 def _tags(latest: DataFrame) -> DataFrame:
-    return latest.groupBy("tag").agg(F.sum("n").cast("long").alias("applied"), F.count(F.lit(1)).alias("movies"))
+    return latest.groupBy("tag").agg(F.sum("n").cast("long").alias("applied"), F.count("movie_id").alias("movies"))
 
 
 def plan_tag_counts(spark: SparkSession, data_dir: str, root: str | None = None,

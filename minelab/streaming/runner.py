@@ -64,6 +64,8 @@ def run_and_close_windows(stream: DataFrame, checkpoint: str, foreach_batch: Cal
             if query.exception() is not None:
                 break
             time.sleep(0.5)
+        else:
+            raise TimeoutError(f"windows were still open after {timeout_s} s")
         query.processAllAvailable()
     finally:
         query.stop()
