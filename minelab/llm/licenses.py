@@ -118,7 +118,7 @@ def scan_licenses(docs: DataFrame, phrases: dict[str, str] = PHRASES, templates:
     blocks = blocks.select("row", "block", let(words(F.col("text")), lambda w: F.filter(
         _strings(order), lambda v: F.array_contains(w, v))).alias("own"))
     candidates = blocks.select("row", "block", "own", F.posexplode("own").alias("at", "word")).join(F.broadcast(heads), "word")
-    candidates = candidates.where(1 + F.least(F.col("n") - F.col("place"), F.size("own") - F.col("at")) - 1 >= F.col("needed"))
+    candidates = candidates.where(F.least(F.col("n") - F.col("place"), F.size("own") - F.col("at")) >= F.col("needed"))
     part = F.size(F.array_intersect("own", "notice")) / F.col("n")
     noticed = candidates.select("row", "label", part.alias("part")).where(F.col("part") >= containment - 1e-9)
     noticed = noticed.groupBy("row").agg(F.collect_set("label").alias("noticed"), F.max("part").alias("part"))
