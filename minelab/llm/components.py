@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from minelab.llm.shingles import PARITY_WORDS
 from minelab.llm.stored import stored
 
 
@@ -38,24 +39,46 @@ def connected_components(links: DataFrame) -> DataFrame:
             .union(least.select("u", "m")).distinct(), "links")
 
 
-def posted_components(posted: DataFrame, confirm: Callable[[DataFrame], DataFrame]) -> DataFrame:
+def posted_components(posted: DataFrame, confirm: Callable[[DataFrame], DataFrame], sets: DataFrame, percent: int) -> DataFrame:
     """Components of nodes that are linked if they share a token and ``confirm`` agrees.
 
     ``posted`` has ``node``, ``token`` and ``weight``; ``confirm`` takes pairs ``(a, b)`` with
     ``a < b`` and returns those that are links.  Comparing all pairs of a token would
     grow with the square of its nodes.  Instead each first meets the token's hub, its
-    node of the greatest weight.  What hubs connect is one component; only nodes of
-    different components meet again, so no link between components is missed.
+    node of the greatest weight.  What hubs connect is one component; only nodes
+    outside the hub's component meet the others again, so no link between
+    components is missed.  Of these pairs, :func:`may_reach` lets only those through
+    whose sets can have ``percent`` % of their union in common; ``sets`` has the ``size`` and
+    ``parities`` of each ``node``.
     """
     hubs = posted.groupBy("token").agg(F.max(F.struct("weight", "node"))["node"].alias("hub"))
     pairs = posted.join(hubs, "token").where("node <> hub").select(
         F.least("node", "hub").alias("a"), F.greatest("node", "hub").alias("b")).distinct()
-    parts = connected_components(confirm(pairs))
-    placed = posted.join(parts, "node", "left").select(
-        "token", "node", F.coalesce("component", "node").alias("component"))
-    split = placed.groupBy("token").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x < y")
-    placed = stored(placed.join(split, "token", "left_semi"), "placed")
-    other = placed.select("token", F.col("node").alias("b"), F.col("component").alias("component_b"))
-    pairs = placed.withColumnRenamed("node", "a").join(other, "token").where(
-        "a < b and component <> component_b").select("a", "b").distinct()
+    parts = stored(connected_components(confirm(pairs)), "hub_components")
+    main = hubs.join(parts.withColumnRenamed("node", "hub"), "hub", "left").select(
+        "token", F.coalesce("component", "hub").alias("main"))
+    placed = posted.join(parts, "node", "left").join(main, "token").select(
+        "token", "node", F.coalesce("component", "node").alias("component"), "main")
+    apart = stored(placed.where("component <> main"), "apart")
+    members = placed.join(apart.select("token").distinct(), "token", "left_semi")
+
+    def side(rows: DataFrame, name: str) -> DataFrame:
+        rows = rows.join(sets.select("node", "size", "parities"), "node")
+        return rows.select("token", F.struct("node", "component", "size", "parities", (F.col("component") == F.col("main")).alias("main")).alias(name))
+
+    met = side(apart, "x").join(side(members, "y"), "token").where(
+        (F.col("x.component") != F.col("y.component")) & (F.col("y.main") | (F.col("x.node") < F.col("y.node")))
+        & may_reach(F.col("x"), F.col("y"), percent))
+    pairs = met.select(F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b")).distinct()
     return connected_components(parts.select(F.col("node").alias("a"), F.col("component").alias("b")).union(confirm(pairs)))
+
+
+def may_reach(x: Column, y: Column, percent: int) -> Column:
+    """Whether two sets can have ``percent`` % of their union in common, by ``size`` and ``parities``.
+
+    Each element that only one set has flips one parity bit, so the sets differ in
+    at least as many elements as bits.  It never rules out a pair that reaches ``percent``.
+    """
+    differ = sum((F.bit_count(x["parities"][i].bitwiseXOR(y["parities"][i])) for i in range(PARITY_WORDS)), F.lit(0))
+    apart = F.greatest(differ, F.abs(x["size"] - y["size"]))
+    return (100 + percent) * apart <= (100 - percent) * (x["size"] + y["size"])

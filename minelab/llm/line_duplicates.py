@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from minelab.llm.components import posted_components
-from minelab.llm.shingles import LOWER, distinct_by_text, mix, text_slices
+from minelab.llm.shingles import LOWER, distinct_by_text, mix, parity_lists, text_slices
 from minelab.llm.stored import stored
 
 #: Bytes of a shingle: long enough that lines of one language have few in common.
@@ -58,24 +58,26 @@ def _lists(values: np.ndarray, ends: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(ends.astype(np.int32), values.view(np.int64))
 
 
-def _bands(codes: np.ndarray, ends: np.ndarray) -> pa.Array:
-    return _lists(band_tokens(codes, ends).ravel(), np.arange(len(ends)) * BANDS)
+def _bands(codes: np.ndarray, ends: np.ndarray) -> list[pa.Array]:
+    return [_lists(band_tokens(codes, ends).ravel(), np.arange(len(ends)) * BANDS)]
 
 
-def _runs(codes: np.ndarray, ends: np.ndarray) -> pa.Array:
-    return _lists(*distinct_by_text(codes, ends))
+def _sets(codes: np.ndarray, ends: np.ndarray) -> list[pa.Array]:
+    codes, ends = distinct_by_text(codes, ends)
+    return [_lists(codes, ends), pa.array(np.diff(ends)), parity_lists(mix(codes), ends)]
 
 
-def _of_lines(lines: DataFrame, make: Callable[[np.ndarray, np.ndarray], pa.Array], name: str) -> DataFrame:
-    """``node`` and an array that ``make`` builds from the shingles of ``line``."""
+def _of_lines(lines: DataFrame, make: Callable[[np.ndarray, np.ndarray], list[pa.Array]], schema: str) -> DataFrame:
+    """``node`` and the columns that ``make`` builds from the shingles of ``line``."""
+    names = ["node", *(column.split()[0] for column in schema.split(", "))]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row, end, data, offsets in text_slices(batch.column("line")):
                 made = make(*shingle_codes(data, offsets))
-                yield pa.RecordBatch.from_arrays([batch.column("node").slice(row, end - row), made], names=["node", name])
+                yield pa.RecordBatch.from_arrays([batch.column("node").slice(row, end - row), *made], names=names)
 
-    return lines.mapInArrow(run, f"node long, {name} array<long>")
+    return lines.mapInArrow(run, f"node long, {schema}")
 
 
 def fuzzy_line_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -95,12 +97,13 @@ def fuzzy_line_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
     places = stored(lines.select("doc_id", "line_no", node.alias("node")), "lines")
     repeated = lines.select(node.alias("node"), "line").where("node is not null").groupBy("node").agg(F.first("line").alias("line"))
     different = stored(repeated, "different_lines")
-    tokens = stored(_of_lines(different, _bands, "tokens"), "bands").select("node", F.explode("tokens").alias("token"))
+    tokens = stored(_of_lines(different, _bands, "tokens array<long>"), "bands").select("node", F.explode("tokens").alias("token"))
     shared = tokens.groupBy("token").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
     posted = tokens.join(shared, "token")
     weight = posted.groupBy("node").agg(F.sum(F.log("n")).alias("weight"))
     posted = stored(posted.join(weight, "node").select("node", "token", "weight"), "posted_lines")
-    sets = stored(_of_lines(different.join(posted.select("node").distinct(), "node", "left_semi"), _runs, "runs"), "line_runs")
+    sets = stored(_of_lines(different.join(posted.select("node").distinct(), "node", "left_semi"), _sets,
+                            "runs array<long>, size long, parities array<long>"), "line_runs")
 
     def confirm(pairs: DataFrame) -> DataFrame:
         a, b = (sets.select(F.col("node").alias(x), F.col("runs").alias(f"runs_{x}")) for x in "ab")
@@ -108,7 +111,7 @@ def fuzzy_line_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
         return pairs.join(a, "a").join(b, "b").where(
             100 * both >= PERCENT * (F.size("runs_a") + F.size("runs_b") - both)).select("a", "b")
 
-    parts = posted_components(posted, confirm)
+    parts = posted_components(posted, confirm, sets, PERCENT)
     placed = places.join(parts, "node", "left").withColumn("component_id", F.coalesce("component", "node"))
     order = F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "line_no")
     first = placed.where("component_id is not null").groupBy("component_id").agg(F.min(order).alias("first"))

@@ -83,7 +83,7 @@ def _confirmed(pairs: DataFrame, signatures: DataFrame, sets: DataFrame, percent
     met = (pairs.join(side(signatures, "a", "signature"), "a").join(side(signatures, "b", "signature"), "b")
            .where(F.size(F.array_intersect("signature_a", "signature_b")) >= MIN_MATCHES).select("a", "b"))
     met = stored(met, "candidates")
-    wanted = stored(sets.join(met.select(F.col("b").alias("node")).distinct(), "node", "left_semi"), "candidate_sets")
+    wanted = stored(sets.select("node", "shingles").join(met.select(F.col("b").alias("node")).distinct(), "node", "left_semi"), "candidate_sets")
     both = F.size(F.array_intersect("shingles_a", "shingles_b"))
     return (met.join(side(sets, "a", "shingles"), "a").join(_broadcast_if_small(side(wanted, "b", "shingles")), "b")
             .where(100 * both >= percent * (F.size("shingles_a") + F.size("shingles_b") - both)).select("a", "b"))
@@ -125,10 +125,10 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80,
     nodes = posted.select("node").distinct()
     signatures = stored(classes.join(nodes, "node", "left_semi").select("node", "signature"), "signatures")
     sets = stored(_texts_as_sets(
-        docs.join(nodes, docs["doc_id"] == nodes["node"], "left_semi"), shingle_words, [_sets],
-        "node long, shingles array<int>").dropDuplicates(["node"]), "sets")
+        docs.join(nodes, docs["doc_id"] == nodes["node"], "left_semi"), shingle_words, [_sets, _sizes, shingles.parity_lists],
+        "node long, shingles array<int>, size long, parities array<long>").dropDuplicates(["node"]), "sets")
 
-    parts = posted_components(posted, lambda pairs: _confirmed(pairs, signatures, sets, percent))
+    parts = posted_components(posted, lambda pairs: _confirmed(pairs, signatures, sets, percent), sets, percent)
     by_set = classes.join(parts, "node", "left").select("set_key", F.coalesce("component", "node").alias("component_id"))
     out = signed.select("doc_id", "n_shingles", F.expr("if(n_shingles > 0 and doc_id is not null, set_key, null)").alias("set_key"))
     alone = out.where("set_key is null").select("doc_id", "n_shingles", F.col("doc_id").alias("component_id"))

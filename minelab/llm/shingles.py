@@ -20,6 +20,9 @@ SPACE[[0x20, *range(0x09, 0x0E)]] = True
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[ord("A") : ord("Z") + 1] += 32
 
+#: 64-bit words of a set's parity bits; enough to tell apart sets of up to about 1000 elements.
+PARITY_WORDS = 8
+
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 1 << 64)
 _powers = {"n": 0}
@@ -127,3 +130,21 @@ def min_hashes(hashes: np.ndarray, offsets: np.ndarray, n: int) -> np.ndarray:
             mixed = (mixed ^ (mixed >> np.uint64(32))) * factors[-i - 1]
             out[full, i] = np.minimum.reduceat(mixed, at) >> np.uint64(32)
     return out
+
+
+def parity_bits(hashes: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """One row of ``PARITY_WORDS`` numbers per set of distinct hashes: each hash flips one of their bits."""
+    out = np.zeros((len(offsets) - 1, PARITY_WORDS), np.uint64)
+    full = np.flatnonzero(np.diff(offsets))
+    if len(full):
+        bit = np.uint64(1) << (hashes & np.uint64(63))
+        word = (hashes >> np.uint64(6)) % np.uint64(PARITY_WORDS)
+        for i in range(PARITY_WORDS):
+            out[full, i] = np.bitwise_xor.reduceat(np.where(word == i, bit, np.uint64(0)), offsets[full])
+    return out
+
+
+def parity_lists(hashes: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    """:func:`parity_bits` as an Arrow column of lists."""
+    bits = parity_bits(hashes, offsets)
+    return pa.ListArray.from_arrays(np.arange(len(bits) + 1, dtype=np.int32) * PARITY_WORDS, bits.view(np.int64).ravel())

@@ -10,10 +10,11 @@ import zlib
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from minelab.llm import fingerprints, jobs, licenses, mixing, quality, token_files
-from minelab.llm.components import connected_components
+from minelab.llm import fingerprints, jobs, licenses, mixing, quality, shingles, token_files
+from minelab.llm.components import connected_components, may_reach
 from minelab.llm.decontamination import find_contamination
 from minelab.llm.language import fit_language_model, identify_languages
 from minelab.llm.line_duplicates import fuzzy_line_duplicates
@@ -258,3 +259,18 @@ def test_quality_held_out(spark, docs, empty):
     none = quality.fit_quality_model(docs, labels.limit(0))
     assert {r.score for r in quality.score_quality(docs, none).collect()} == {0.5}
     assert quality.score_quality(empty, none).isEmpty()
+
+
+def test_parity_bits_never_rule_out_similar_sets(spark):
+    rng = np.random.default_rng(3)
+    sets = [np.unique(rng.integers(0, 1 << 63, n, np.uint64)) for n in (0, 1, 40, 300, 3000)]
+    sets += [np.unique(np.concatenate([s[cut:], rng.integers(0, 1 << 63, cut, np.uint64)])) for s in sets[2:] for cut in (2, 5, 20)]
+    ends = np.cumsum([0, *map(len, sets)])
+    bits = shingles.parity_bits(np.concatenate(sets), ends).view(np.int64).tolist()
+    rows = spark.createDataFrame([(i, len(s), b) for i, (s, b) in enumerate(zip(sets, bits))], "i int, size long, parities array<long>")
+    x, y = (rows.select(F.struct("*").alias(name)) for name in "xy")
+    passed = {(r[0], r[1]) for r in x.join(y, F.col("x.i") < F.col("y.i")).where(may_reach(F.col("x"), F.col("y"), 80)).select("x.i", "y.i").collect()}
+    likeness = {(i, j): len(np.intersect1d(a, b)) / max(1, len(np.union1d(a, b)))
+                for j, b in enumerate(sets) for i, a in enumerate(sets[:j])}
+    assert {pair for pair, j in likeness.items() if j >= 0.8} <= passed
+    assert not {pair for pair, j in likeness.items() if j < 0.6 and len(sets[pair[1]]) <= 300} & passed
