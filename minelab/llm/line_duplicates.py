@@ -17,13 +17,16 @@ from pyspark.sql import functions as F
 
 from minelab.llm.components import posted_components
 from minelab.llm.shingles import LOWER, distinct_by_text, mix, parity_lists, text_slices
-from minelab.llm.stored import stored
+from minelab.llm.stored import broadcast_up_to, stored
 
 #: Bytes of a shingle: long enough that lines of one language have few in common.
 SHINGLE = 7
 BANDS, ROWS = 12, 5
 PERCENT = 80
 
+#: Ids of lines that a join may send to every task.
+BROADCAST_IDS = 2_000_000
+
 
 def shingle_codes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Each line's runs of ``SHINGLE`` bytes (A-Z lower-cased) as numbers, and their offsets; a shorter line is one run."""
@@ -102,7 +105,8 @@ def fuzzy_line_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
     posted = tokens.join(shared, "token")
     weight = posted.groupBy("node").agg(F.sum(F.log("n")).alias("weight"))
     posted = stored(posted.join(weight, "node").select("node", "token", "weight"), "posted_lines")
-    sets = stored(_of_lines(different.join(posted.select("node").distinct(), "node", "left_semi"), _sets,
+    nodes = broadcast_up_to(BROADCAST_IDS, stored(posted.select("node").distinct(), "line_nodes"))
+    sets = stored(_of_lines(different.join(nodes, "node", "left_semi"), _sets,
                             "runs array<long>, size long, parities array<long>"), "line_runs")
 
     def confirm(pairs: DataFrame) -> DataFrame:

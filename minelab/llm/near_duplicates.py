@@ -26,14 +26,15 @@ from pyspark.sql import functions as F
 
 from minelab.llm import shingles
 from minelab.llm.components import posted_components
-from minelab.llm.stored import stored
+from minelab.llm.stored import broadcast_up_to, stored
 
 #: At a similarity of 0.8, fewer than 1 in 1000 pairs agree in under 18 of 32 coordinates.
 N_HASHES = 32
 MIN_MATCHES = 18
 
-#: Four bytes each.
+#: What a join may send to every task: shingles of four bytes, and ids of documents.
 BROADCAST_SHINGLES = 8_000_000
+BROADCAST_IDS = 2_000_000
 
 
 def _texts_as_sets(docs: DataFrame, k: int, out: list, schema: str) -> DataFrame:
@@ -85,16 +86,11 @@ def _confirmed(pairs: DataFrame, signatures: DataFrame, sets: DataFrame, percent
     met = stored(met, "candidates")
     wanted = stored(sets.select("node", "shingles").join(met.select(F.col("b").alias("node")).distinct(), "node", "left_semi"), "candidate_sets")
     both = F.size(F.array_intersect("shingles_a", "shingles_b"))
-    return (met.join(side(sets, "a", "shingles"), "a").join(_broadcast_if_small(side(wanted, "b", "shingles")), "b")
+    wanted = broadcast_up_to(BROADCAST_SHINGLES, side(wanted, "b", "shingles"), F.size("shingles_b"))
+    return (met.join(side(sets, "a", "shingles"), "a").join(wanted, "b")
             .where(100 * both >= percent * (F.size("shingles_a") + F.size("shingles_b") - both)).select("a", "b"))
 
 
-def _broadcast_if_small(sets: DataFrame) -> DataFrame:
-    """Sets of up to ``BROADCAST_SHINGLES`` in all go to every task, which spares shuffling one for each pair."""
-    total = sets.agg(F.sum(F.size("shingles_b"))).first()[0] or 0
-    return F.broadcast(sets) if total <= BROADCAST_SHINGLES else sets
-
-
 def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80, id_col: str = "doc_id",
                     text_col: str = "text") -> DataFrame:
     """Each row's ``doc_id``, ``n_shingles``, ``component_id`` and whether it is ``kept``.
@@ -122,7 +118,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80,
     posted = stored(posted.where(F.size("tokens") >= MIN_MATCHES).select(
         "node", "weight", F.explode(F.expr(f"slice(tokens, 1, size(tokens) - {MIN_MATCHES - 1}).token")).alias("token")),
         "posted")
-    nodes = posted.select("node").distinct()
+    nodes = broadcast_up_to(BROADCAST_IDS, stored(posted.select("node").distinct(), "nodes"))
     signatures = stored(classes.join(nodes, "node", "left_semi").select("node", "signature"), "signatures")
     sets = stored(_texts_as_sets(
         docs.join(nodes, docs["doc_id"] == nodes["node"], "left_semi"), shingle_words, [_sets, _sizes, shingles.parity_lists],

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from minelab.session import fresh_path
 
@@ -17,3 +18,12 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     path = fresh_path(spark, "llm", name)
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+def broadcast_up_to(limit: int, rows: DataFrame, size: Column | None = None) -> DataFrame:
+    """``rows``, to be sent to every task of a join if they are at most ``limit`` (or their ``size`` adds up to that).
+
+    It spares the join's other side a shuffle.  Beyond the limit Spark plans the join as usual.
+    """
+    total = rows.agg(F.sum(F.lit(1) if size is None else size)).first()[0] or 0
+    return F.broadcast(rows) if total <= limit else rows
