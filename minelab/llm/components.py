@@ -48,8 +48,9 @@ def posted_components(posted: DataFrame, confirm: Callable[[DataFrame], DataFram
     node of the greatest weight.  What hubs connect is one component; only nodes
     outside the hub's component meet the others again, so no link between
     components is missed.  Of these pairs, :func:`may_reach` lets only those through
-    whose sets can have ``percent`` % of their union in common; ``sets`` has the ``size`` and
-    ``parities`` of each ``node``.
+    whose sets can have ``percent`` % of their union in common, and each only under the
+    first token that both have.  ``sets`` has the ``size`` and ``parities`` of each ``node``;
+    a node has few tokens, each once.
     """
     hubs = posted.groupBy("token").agg(F.max(F.struct("weight", "node"))["node"].alias("hub"))
     pairs = posted.join(hubs, "token").where("node <> hub").select(
@@ -62,14 +63,18 @@ def posted_components(posted: DataFrame, confirm: Callable[[DataFrame], DataFram
     apart = stored(placed.where("component <> main"), "apart")
     members = placed.join(apart.select("token").distinct(), "token", "left_semi")
 
+    tokens = posted.groupBy("node").agg(F.sort_array(F.collect_list("token")).alias("tokens"))
+
     def side(rows: DataFrame, name: str) -> DataFrame:
-        rows = rows.join(sets.select("node", "size", "parities"), "node")
-        return rows.select("token", F.struct("node", "component", "size", "parities", (F.col("component") == F.col("main")).alias("main")).alias(name))
+        rows = rows.withColumn("main", F.col("component") == F.col("main"))
+        rows = rows.join(sets.select("node", "size", "parities"), "node").join(tokens, "node")
+        return rows.select("token", F.struct("node", "component", "main", "size", "parities", "tokens").alias(name))
 
     met = side(apart, "x").join(side(members, "y"), "token").where(
         (F.col("x.component") != F.col("y.component")) & (F.col("y.main") | (F.col("x.node") < F.col("y.node")))
-        & may_reach(F.col("x"), F.col("y"), percent))
-    pairs = met.select(F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b")).distinct()
+        & may_reach(F.col("x"), F.col("y"), percent)
+        & (F.array_intersect("x.tokens", "y.tokens")[0] == F.col("token")))
+    pairs = met.select(F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b"))
     return connected_components(parts.select(F.col("node").alias("a"), F.col("component").alias("b")).union(confirm(pairs)))
 
 
