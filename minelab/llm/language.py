@@ -3,8 +3,9 @@
 A text is the vector of its letter trigrams (hashed bytes, A-Z lower-cased),
 weighted by TF-IDF and scaled to length one.  Each language has a few centroids,
 found by clustering, since news, tables and lists of one language differ.  A text
-gets the language of the centroid with the greatest cosine.  It is *rejected* if it
-is much farther from that centroid than the documents it was learned from.
+gets the language of the centroid with the greatest cosine.  It is *rejected* if that
+is a small part of the greatest cosine that so many different trigrams can have with
+the centroid.  This part hardly depends on the length of a text, as the cosine does.
 """
 
 from __future__ import annotations
@@ -21,12 +22,15 @@ from pyspark.sql import types as T
 
 from minelab.llm.shingles import LOWER, text_slices
 
-BUCKETS = 4096
+#: So many that trigrams of a language never learned rarely share a bucket with learned ones.
+BUCKETS = 1 << 16
 CENTROIDS = 3
 #: The model is fitted on about so many documents of each language, chosen by a hash of their ids.
 SAMPLE_PER_LANGUAGE = 1000
-#: A text is rejected below this part of the similarity that all but 1 in 200 learned documents reach.
-REJECT_BELOW = 0.2
+#: A text is rejected below this part of the similarity that its number of trigrams allows.  Texts of a language
+#: left out of the fit mostly reach 0.03 to 0.07, and up to 0.12 with a learned language's lines among their own;
+#: those of a learned one 0.3 to 0.9.
+REJECT_BELOW = 0.12
 UNKNOWN = "und"
 
 #: Everything but letters is a space; bytes of other scripts count as letters.
@@ -38,45 +42,58 @@ class LanguageModel:
     idf: np.ndarray
     languages: list[str]
     centroids: np.ndarray
-    least_similar: np.ndarray
+    #: For each centroid, its greatest cosine with any text of 1, 2, 3... different trigrams.
+    reach: np.ndarray
 
 
 def _bucket(a, b, c):
     mixed = (a * np.uint32(0x9E3779B1) + b * np.uint32(0x85EBCA77) + c * np.uint32(0xC2B2AE3D)).astype(np.uint32)
-    return (mixed ^ (mixed >> np.uint32(15))) * np.uint32(0x27D4EB2F) >> np.uint32(20)
+    return (mixed ^ (mixed >> np.uint32(15))) * np.uint32(0x27D4EB2F) >> np.uint32(16)
 
 
 _BLANK = int(_bucket(*np.full((3, 1), 32, np.uint32))[0])
 
 
-def trigram_counts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """One row of bucket counts for each text of a slice."""
-    out = np.zeros((len(offsets) - 1, BUCKETS), np.float32)
+def trigram_counts(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Buckets that occur in the texts of a slice: the text's number, the bucket and its count, in this order.
+
+    Each byte makes a trigram with its neighbours; a text has blanks around it.
+    """
     letters = _LETTERS[data]
-    buckets = _bucket(letters[:-2], letters[1:-1], letters[2:]).astype(np.int64)
-    for i, (begin, end) in enumerate(zip(offsets[:-1], offsets[1:])):
-        if end - begin > 2:
-            out[i] = np.bincount(buckets[begin : end - 2], minlength=BUCKETS)
-    out[:, _BLANK] = 0
-    return out
+    before, after = np.roll(letters, 1), np.roll(letters, -1)
+    size = np.diff(offsets)
+    before[offsets[:-1][size > 0]] = after[offsets[1:][size > 0] - 1] = 32
+    buckets = _bucket(before, letters, after).astype(np.int64)
+    keys = np.repeat(np.arange(len(size)) * BUCKETS, size) + buckets
+    keys, counts = np.unique(keys[buckets != _BLANK], return_counts=True)
+    return keys // BUCKETS, keys % BUCKETS, counts
+
+
+def _unit(text: np.ndarray, buckets: np.ndarray, counts: np.ndarray, idf: np.ndarray, n: int) -> np.ndarray:
+    """The weight of each count in its text's vector, for ``n`` texts."""
+    weighted = np.log1p(counts) * idf[buckets]
+    return weighted / np.sqrt(np.bincount(text, weighted**2, n))[text]
 
 
-def _unit(counts: np.ndarray, idf: np.ndarray) -> np.ndarray:
-    weighted = np.log1p(counts) * idf
-    return weighted / np.maximum(np.linalg.norm(weighted, axis=1, keepdims=True), 1e-9)
+def _cosines(text: np.ndarray, buckets: np.ndarray, weights: np.ndarray, centers: np.ndarray, n: int) -> np.ndarray:
+    """One row for each of ``n`` texts and one column for each center."""
+    return np.stack([np.bincount(text, weights * center[buckets], n) for center in centers], axis=1)
 
 
-def _clusters(vectors: np.ndarray) -> tuple[np.ndarray, float]:
-    """Spherical k-means from spread-out starts; the similarity that almost all vectors reach."""
-    centers = vectors.mean(axis=0, keepdims=True)
-    while len(centers) < min(CENTROIDS, len(vectors)):
-        centers = np.vstack([centers, vectors[(vectors @ centers.T).max(axis=1).argmin()]])
+def _clusters(text: np.ndarray, buckets: np.ndarray, weights: np.ndarray, n: int) -> np.ndarray:
+    """Centers of ``n`` texts by spherical k-means from spread-out starts."""
+    def center(chosen: np.ndarray) -> np.ndarray:
+        total = np.bincount(buckets, weights * chosen[text], BUCKETS)
+        return total / max(np.linalg.norm(total), 1e-9)
+
+    centers = [center(np.ones(n))]
+    while len(centers) < min(CENTROIDS, n):
+        farthest = _cosines(text, buckets, weights, centers, n).max(axis=1).argmin()
+        centers.append(center(np.arange(n) == farthest))
     for _ in range(10):
-        nearest = (vectors @ centers.T).argmax(axis=1)
-        centers = np.vstack([vectors[nearest == i].mean(axis=0) if (nearest == i).any() else c
-                             for i, c in enumerate(centers)])
-        centers /= np.maximum(np.linalg.norm(centers, axis=1, keepdims=True), 1e-9)
-    return centers.astype(np.float32), float(np.quantile((vectors @ centers.T).max(axis=1), 0.005))
+        nearest = _cosines(text, buckets, weights, centers, n).argmax(axis=1)
+        centers = [center(nearest == i) if (nearest == i).any() else c for i, c in enumerate(centers)]
+    return np.array(centers, np.float32)
 
 
 def fit_language_model(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -96,36 +113,30 @@ def fit_language_model(labelled: DataFrame, id_col: str = "doc_id", text_col: st
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row, end, data, offsets in text_slices(batch.column("text")):
-                counts = trigram_counts(data, offsets).astype(np.float32)
+                text, buckets, counts = trigram_counts(data, offsets)
+                ends = np.searchsorted(text, np.arange(end - row + 1)).astype(np.int32)
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column("lang").slice(row, end - row), pa.array([c.tobytes() for c in counts], pa.binary())],
-                    names=["lang", "counts"])
-
-    counted = chosen.select("lang", "text").mapInArrow(count, "lang string, counts binary").persist()
-
-    def present(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        total, n = np.zeros(BUCKETS, np.int64), 0
-        for batch in batches:
-            for raw in batch["counts"]:
-                total += np.frombuffer(raw, np.float32) > 0
-                n += 1
-        yield pd.DataFrame({"n": [n], "total": [total.tobytes()]})
+                    [batch.column("lang").slice(row, end - row), pa.ListArray.from_arrays(ends, buckets.astype(np.int32)),
+                     pa.ListArray.from_arrays(ends, counts.astype(np.int32))], names=["lang", "buckets", "counts"])
 
-    found = counted.mapInPandas(present, "n long, total binary").collect()
-    n = sum(r["n"] for r in found)
-    total = sum((np.frombuffer(r["total"], np.int64) for r in found), np.zeros(BUCKETS, np.int64))
-    idf = np.log((1 + n) / (1 + total)).astype(np.float32) + np.float32(0.1)
+    counted = chosen.select("lang", "text").mapInArrow(count, "lang string, buckets array<int>, counts array<int>")
+    counted = counted.where(F.size("buckets") > 0).persist()
+    idf = np.full(BUCKETS, np.log(1 + counted.count()), np.float32)
+    for bucket, n in counted.select(F.explode("buckets").alias("bucket")).groupBy("bucket").count().collect():
+        idf[bucket] -= np.log(1 + n)
+    idf += np.float32(0.1)
 
     def cluster(group: pd.DataFrame) -> pd.DataFrame:
-        centers, least = _clusters(_unit(np.stack([np.frombuffer(raw, np.float32) for raw in group["counts"]]), idf))
-        return pd.DataFrame({"lang": group["lang"].iloc[0], "center": [c.tobytes() for c in centers], "least": least})
+        text = np.repeat(np.arange(len(group)), group["buckets"].map(len))
+        buckets, counts = np.concatenate(group["buckets"].tolist()), np.concatenate(group["counts"].tolist())
+        centers = _clusters(text, buckets, _unit(text, buckets, counts, idf, len(group)), len(group))
+        return pd.DataFrame({"lang": group["lang"].iloc[0], "center": [c.tobytes() for c in centers]})
 
-    centers = sorted(counted.groupBy("lang").applyInPandas(cluster, "lang string, center binary, least double").collect())
+    centers = sorted(counted.groupBy("lang").applyInPandas(cluster, "lang string, center binary").collect())
     counted.unpersist()
-    return LanguageModel(
-        idf, [r["lang"] for r in centers],
-        np.array([np.frombuffer(r["center"], np.float32) for r in centers], np.float32).reshape(-1, BUCKETS),
-        np.array([r["least"] for r in centers], np.float64))
+    centroids = np.array([np.frombuffer(r["center"], np.float32) for r in centers], np.float32).reshape(-1, BUCKETS)
+    reach = np.sqrt(np.cumsum(np.sort(centroids**2, axis=1)[:, ::-1], axis=1))
+    return LanguageModel(idf, [r["lang"] for r in centers], centroids, reach)
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel, text_col: str = "text") -> DataFrame:
@@ -147,13 +158,16 @@ def identify_languages(docs: DataFrame, model: LanguageModel, text_col: str = "t
         for batch in batches:
             texts = batch.column("_letters")
             known = ~np.asarray(texts.is_null().to_numpy(zero_copy_only=False), bool) & bool(model.languages)
-            best, score = np.full(len(texts), len(names) - 1), np.zeros(len(texts))
+            best, score, far = np.full(len(texts), len(names) - 1), np.zeros(len(texts)), np.ones(len(texts), bool)
             for row, end, data, offsets in text_slices(texts):
                 if model.languages:
-                    cosine = _unit(trigram_counts(data, offsets), model.idf) @ model.centroids.T
+                    text, buckets, counts = trigram_counts(data, offsets)
+                    weights = _unit(text, buckets, counts, model.idf, end - row)
+                    cosine = _cosines(text, buckets, weights, model.centroids, end - row)
                     best[row:end], score[row:end] = cosine.argmax(axis=1), cosine.max(axis=1).clip(0, 1)
-            best, score = np.where(known, best, len(names) - 1), np.where(known, score, 0.0)
-            far = score < REJECT_BELOW * np.append(model.least_similar, np.inf)[best]
+                    different = np.maximum(np.bincount(text, minlength=end - row), 1)
+                    far[row:end] = score[row:end] < REJECT_BELOW * model.reach[best[row:end], different - 1]
+            best, score, far = np.where(known, best, len(names) - 1), np.where(known, score, 0.0), far | ~known
             yield pa.RecordBatch.from_arrays(
                 [*(batch.column(c) for c in kept), pa.array(names[best], pa.string()), pa.array(score), pa.array(far)],
                 names=[*kept, "lang_pred", "score", "lang_rejected"])

@@ -251,6 +251,22 @@ def test_languages_held_out(spark, docs, empty):
     assert {r.lang_pred for r in identify_languages(docs, fit_language_model(empty)).collect()} == {"und"}
 
 
+def test_languages_left_out_of_the_fit_are_rejected(spark):
+    table = spark.read.parquet(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01", "documents.parquet"))
+    model = fit_language_model(table.where("lang <> 'fr'"))
+    out = identify_languages(table.withColumn("french", F.col("lang") == "fr"), model).collect()
+    assert np.mean([r.lang_rejected for r in out if r.french]) > 0.95
+    assert not [r.text for r in out if r.lang_rejected and not r.french]
+    assert min(len(r.text) for r in out if not r.french) < 20
+    rng = random.Random(2)
+    foreign = ["Kaikki ihmiset syntyvät vapaina ja tasavertaisina arvoltaan ja oikeuksiltaan.",
+               "Bütün insanlar hür, haysiyet ve haklar bakımından eşit doğarlar.",
+               "Watu wote wamezaliwa huru, hadhi na haki zao ni sawa.",
+               *(" ".join("".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=rng.randint(2, 9))) for _ in range(n)) for n in (8, 300, 3000))]
+    out = identify_languages(frame(spark, [(i, t, None, "s") for i, t in enumerate(foreign)]), model).collect()
+    assert all(r.lang_rejected for r in out)
+
+
 def test_quality_held_out(spark, docs, empty):
     sf = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
     labels = spark.read.parquet(f"{sf}/labels.parquet")
