@@ -39,8 +39,8 @@ TEMPLATES = [
 #: Part of a template's distinct words that a block must contain.
 CONTAINMENT = 0.9
 
-#: Blocks end with a line or a sentence.
-_BLOCK_END = r"\n|(?<=[.!?;]) "
+#: Blocks end with a sentence or at a blank line; a notice may be wrapped over several lines.
+_BLOCK_END = r"\n\s*\n|(?<=[.!?;])\s"
 
 
 def _plain_words(text: str) -> list[str]:

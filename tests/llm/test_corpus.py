@@ -149,6 +149,14 @@ def test_licenses(docs, rows, empty):
     assert licenses.scan_licenses(empty).isEmpty()
 
 
+def test_license_notices_wrapped_over_lines(spark):
+    mit = "Permission is hereby granted, free of charge, to any person obtaining a copy\nof this software and associated files"
+    bsd = "# Redistribution and use in source and binary forms, with or without\n# modification, are permitted provided that"
+    texts = [mit, bsd, f"Some title\n{mit}.\n{bsd}", mit.replace("\n", "\n \n"), bsd.replace("\n", ".\n")]
+    found = by_id(licenses.scan_licenses(frame(spark, [(i, t, "en", "s") for i, t in enumerate(texts)])))
+    assert [found[i].labels for i in range(5)] == ["mit", "bsd", "bsd,mit", "", ""]
+
+
 def test_fingerprints_of_edited_texts(docs, rows, empty):
     found = by_id(jobs.edited_fingerprints(docs))
     texts = sorted(((i, t or "") for i, t, *_ in rows), reverse=True)
