@@ -16,11 +16,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from minelab.llm.components import posted_components
-from minelab.llm.shingles import LOWER, distinct_by_text, mix, parity_lists, text_slices
+from minelab.llm.shingles import LOWER, distinct_by_text, mix, parity_lists, shingle_hashes, text_slices
 from minelab.llm.stored import broadcast_up_to, stored
 
-#: Bytes of a shingle: long enough that lines of one language have few in common.
-SHINGLE = 7
+#: Characters of a shingle.
+SHINGLE = 4
 BANDS, ROWS = 12, 5
 PERCENT = 80
 
@@ -28,20 +28,21 @@ PERCENT = 80
 BROADCAST_IDS = 2_000_000
 
 
+def characters(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each line's characters (A-Z lower-cased) as numbers made of their UTF-8 bytes, and their offsets."""
+    starts = np.flatnonzero((data & 0xC0) != 0x80)
+    width = np.diff(starts, append=len(data))
+    padded = np.concatenate([LOWER[data], np.zeros(3, np.uint8)]).astype(np.uint64)
+    out = padded[starts]
+    for i in range(1, 4):
+        out |= np.where(width > i, padded[starts + i], np.uint64(0)) << np.uint64(8 * i)
+    return out, np.searchsorted(starts, offsets)
+
+
 def shingle_codes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Each line's runs of ``SHINGLE`` bytes (A-Z lower-cased) as numbers, and their offsets; a shorter line is one run."""
-    padded = np.concatenate([LOWER[data], np.zeros(SHINGLE, np.uint8)]).astype(np.uint64)
-    codes = np.zeros(len(data), np.uint64)
-    for i in range(SHINGLE):
-        codes |= padded[i : i + len(data)] << np.uint64(8 * i)
-    size = np.diff(offsets)
-    made = np.where(size >= SHINGLE, size - SHINGLE + 1, np.minimum(size, 1))
-    ends = np.concatenate([[0], np.cumsum(made)])
-    at = np.arange(ends[-1]) + np.repeat(offsets[:-1] - ends[:-1], made)
-    out = codes[at]
-    short = np.flatnonzero((size > 0) & (size < SHINGLE))
-    out[ends[short]] &= (np.uint64(1) << (8 * size[short]).astype(np.uint64)) - np.uint64(1)
-    return out, ends
+    """Hashes of each line's runs of ``SHINGLE`` characters, and their offsets; a shorter line is one run."""
+    found, ends = characters(data, offsets)
+    return shingle_hashes(mix(found), ends, SHINGLE)
 
 
 def band_tokens(codes: np.ndarray, ends: np.ndarray) -> np.ndarray:
@@ -86,8 +87,8 @@ def _of_lines(lines: DataFrame, make: Callable[[np.ndarray, np.ndarray], list[pa
 def fuzzy_line_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Each line with ``doc_id``, ``line_no`` (from 0), ``component_id`` and whether it is ``kept``.
 
-    Lines are near-equal if their sets of ``SHINGLE``-byte shingles, in lower
-    case (A-Z), have at least ``PERCENT`` % of their union in common.  A component is all
+    Lines are near-equal if their sets of ``SHINGLE``-character shingles, in
+    lower case (A-Z), have at least ``PERCENT`` % of their union in common.  A component is all
     lines that such links connect; its first line (by document, then number) is
     kept.  Blank lines separate paragraphs: they have no component and are kept.
     A NULL text has no lines; an empty one has a blank line.  Rows that repeat an

@@ -247,6 +247,19 @@ def test_fuzzy_lines(spark, rows, empty):
     assert fuzzy_line_duplicates(empty).isEmpty()
 
 
+def test_short_lines_with_one_changed_character(spark):
+    rng = random.Random(8)
+    lines = []
+    for size in range(26, 74, 2):
+        line = "".join(rng.choice("abcdefghij klmnoprstuv äéß") for _ in range(size)).strip().ljust(size, "x")
+        lines += [line, line[: size // 2] + "7" + line[size // 2 + 1 :]]
+    sets = [{line[j : j + 4] for j in range(len(line) - 3)} for line in lines]
+    found = {r.doc_id: r.component_id for r in fuzzy_line_duplicates(frame(spark, [(i, t, "de", "s") for i, t in enumerate(lines)])).collect()}
+    linked = {(i, j) for j in found for i in range(j) if found[i] == found[j]}
+    assert linked == {(i, j) for j, b in enumerate(sets) for i, a in enumerate(sets[:j]) if len(a & b) >= 0.8 * len(a | b)}
+    assert {(i, i + 1) for i, line in enumerate(lines) if i % 2 == 0 and len(line) >= 40} <= linked
+
+
 def test_languages_held_out(spark, docs, empty):
     sf = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
     table = spark.read.parquet(f"{sf}/documents.parquet").select("doc_id", "lang")
