@@ -33,7 +33,8 @@ from pyspark.sql import functions as F
 from minelab.llm.chunks import CHUNKS, ChunkMemory, read_tokenizer, tokenizer_of
 
 BLOCK_BYTES = 4 << 20
-#: The dictionary is trained on the first characters of so many documents; it only affects sizes.
+#: The dictionary is trained on the first characters of about so many documents, chosen by a hash of their ids
+#: from the whole table; it only affects sizes.
 TRAINING_DOCS, TRAINING_CHARS, DICTIONARY_BYTES = 2_000, 4_000, 64 << 10
 
 BLOCKS = ("part int, block int, first_id long, last_id long, n_ids long, dictionary_hash string, "
@@ -72,8 +73,10 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_path: str, end_id: i
     docs = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("string").alias("text"))
     definition = read_tokenizer(tokenizer_path)
     end = array("I", [end_id]).tobytes()
-    some = docs.select(F.substring("text", 1, TRAINING_CHARS)).limit(TRAINING_DOCS).collect()
-    trained = train_dictionary([encode_text(definition, row[0]) + end for row in some])
+    share = TRAINING_DOCS / max(docs.count(), 1)
+    some = docs.where(F.xxhash64("doc_id") / F.lit(2.0**64) + 0.5 < share).select(F.substring("text", 1, TRAINING_CHARS))
+    some = some.limit(2 * TRAINING_DOCS).collect()  # more only if one id is repeated very often
+    trained = train_dictionary(sorted(encode_text(definition, row[0]) + end for row in some))
     name = hashlib.sha256(trained).hexdigest()
     spark.createDataFrame([(name, trained)], "dictionary_hash string, data binary").write.parquet(f"{path}/dictionary")
     shared = spark.sparkContext.broadcast((definition, trained))

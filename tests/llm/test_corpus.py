@@ -199,6 +199,14 @@ def test_token_counts_and_files(spark, docs, rows, empty, tmp_path):
     assert token_files.read_digests(spark, str(tmp_path / "none")).isEmpty()
 
 
+def test_compression_dictionary_is_trained_on_all_parts_of_a_table(spark, tmp_path):
+    texts = [(i, f"{'first' if i < 3000 else 'other'} source, document {i * i}", "en", "s") for i in range(6000)]
+    for name, made in ("up", texts), ("down", texts[::-1]):
+        token_files.write_token_files(frame(spark, made), str(tmp_path / name), f"{os.environ['TOKENIZER_DIR']}/byte_bpe_50k.json", 2)
+    up, down = (spark.read.parquet(str(tmp_path / name / "dictionary")).first() for name in ("up", "down"))
+    assert up.dictionary_hash == down.dictionary_hash
+
+
 def test_mixing(docs, rows, empty):
     out = mixing.mix_sources(docs)
     found = by_id(out)
