@@ -12,9 +12,13 @@ from minelab.llm.decontamination import find_contamination
 from minelab.llm.language import fit_language_model, identify_languages
 from minelab.llm.licenses import scan_licenses
 from minelab.llm.line_duplicates import fuzzy_line_duplicates
+from minelab.llm.manifest import leaf_digest, write_manifest
+from minelab.llm.middle import move_middles, restored
 from minelab.llm.mixing import mix_sources
 from minelab.llm.near_duplicates import near_duplicates
 from minelab.llm.quality import fit_quality_model, score_quality
+from minelab.llm.simhash import simhash_duplicates
+from minelab.llm.stored import stored
 from minelab.llm.token_counts import token_counts
 from minelab.llm.token_files import read_digests, write_token_files
 from minelab.session import fresh_path
@@ -112,3 +116,30 @@ def document_token_files(spark: SparkSession, data_dir: str) -> DataFrame:
     path = fresh_path(spark, "token_files")
     write_token_files(table(spark, data_dir, "documents"), path, tokenizer_file("byte_bpe_50k.json"), END_ID)
     return read_digests(spark, path)
+
+
+def document_simhashes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """SimHash fingerprints of all documents, and components of those that differ in at most two bits."""
+    return simhash_duplicates(table(spark, data_dir, "documents"))
+
+
+def document_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write a Merkle manifest of all documents and find those that lost their line breaks.
+
+    The loss is simulated for every document whose id has an even CRC-32, as a
+    measure of what the manifest notices: only documents with line breaks change.
+    """
+    docs = table(spark, data_dir, "documents")
+    columns = [F.col(c) for c in ("doc_id", "source", "lang", "n_chars")]
+    leaf = leaf_digest(*columns, F.col("text"))
+    damaged = (F.crc32(F.col("doc_id").cast("string")) % 2 == 0) & F.contains("text", F.lit("\n"))
+    current = F.when(damaged, leaf_digest(*columns, F.translate("text", "\n", ""))).otherwise(F.col("leaf"))
+    rows = docs.withColumn("leaf", leaf).select("source", "doc_id", "leaf", current.alias("current"))
+    return write_manifest(stored(rows, "digests"), fresh_path(spark, "manifest"))
+
+
+def document_middles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Move the middles of all documents, with digests of each output and of the text restored from it."""
+    moved = move_middles(table(spark, data_dir, "documents"))
+    return moved.select("doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2("output", 256).alias("output_sha256"),
+                        F.sha2(restored(F.col("output"), F.col("form")), 256).alias("restored_sha256"))
