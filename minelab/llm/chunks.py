@@ -15,14 +15,15 @@ from typing import Any
 
 from tokenizers import Tokenizer
 
-CHUNKS = re.compile(r"\s*\S+|\s+")
+#: Python takes the control characters 1C to 1F for white space, the tokenizers do not.
+CHUNKS = re.compile(r"[^\S\x1c-\x1f]*[\S\x1c-\x1f]+|[^\S\x1c-\x1f]+")
 
 #: About 70 MB of chunks for each Python worker.
 MEMORY_ENTRIES = 400_000
 
 _MARKS = ".,;:!?"
 #: Letters up to here have kept their Unicode class in all versions.
-_LAST_LATIN = "ɏ"
+LAST_LATIN = "ɏ"
 
 
 def read_tokenizer(path: str) -> str:
@@ -40,7 +41,8 @@ def tokenizer_of(definition: str) -> Tokenizer:
 class ChunkMemory(dict):
     """What ``make`` returns for a chunk; results are added up over the parts of a chunk.
 
-    Punctuation after a letter is a token of its own and is looked up apart.
+    Punctuation after a letter is a token of its own and is looked up apart, unless the
+    letter's lower case ends in a combining mark, which belongs with the punctuation.
     Once full, the memory keeps what it has and makes the rest anew each time.
     """
 
@@ -51,7 +53,7 @@ class ChunkMemory(dict):
 
     def __missing__(self, chunk: str) -> Any:
         word = chunk.rstrip(_MARKS)
-        if len(word) < len(chunk) and word and word[-1].isalpha() and word[-1] <= _LAST_LATIN:
+        if len(word) < len(chunk) and word and word[-1].isalpha() and word[-1] <= LAST_LATIN and len(word[-1].lower()) == 1:
             value = self[word] + self[chunk[len(word):]]
         else:
             value = self.make(chunk)

@@ -18,7 +18,6 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from minelab.llm.shingles import LOWER, text_slices
 
@@ -147,31 +146,28 @@ def identify_languages(docs: DataFrame, model: LanguageModel, text_col: str = "t
     pass unchanged.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
-    docs = docs.drop("lang_pred", "score", "lang_rejected")
-    kept = docs.columns
-    lettered = F.coalesce(F.col(text_col).cast("string").rlike(r"\p{L}"), F.lit(False))
-    rows = docs.select(*kept, F.when(lettered, F.col(text_col).cast("string")).alias("_letters"))
 
-    def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def predict(texts: pa.Array) -> pa.Array:
         model = shared.value
         names = np.array([*model.languages, UNKNOWN], object)
-        for batch in batches:
-            texts = batch.column("_letters")
-            known = ~np.asarray(texts.is_null().to_numpy(zero_copy_only=False), bool) & bool(model.languages)
-            best, score, far = np.full(len(texts), len(names) - 1), np.zeros(len(texts)), np.ones(len(texts), bool)
-            for row, end, data, offsets in text_slices(texts):
-                if model.languages:
-                    text, buckets, counts = trigram_counts(data, offsets)
-                    weights = _unit(text, buckets, counts, model.idf, end - row)
-                    cosine = _cosines(text, buckets, weights, model.centroids, end - row)
-                    best[row:end], score[row:end] = cosine.argmax(axis=1), cosine.max(axis=1).clip(0, 1)
-                    different = np.maximum(np.bincount(text, minlength=end - row), 1)
-                    far[row:end] = score[row:end] < REJECT_BELOW * model.reach[best[row:end], different - 1]
-            best, score, far = np.where(known, best, len(names) - 1), np.where(known, score, 0.0), far | ~known
-            yield pa.RecordBatch.from_arrays(
-                [*(batch.column(c) for c in kept), pa.array(names[best], pa.string()), pa.array(score), pa.array(far)],
-                names=[*kept, "lang_pred", "score", "lang_rejected"])
-
-    schema = T.StructType([*docs.schema, T.StructField("lang_pred", T.StringType()), T.StructField("score", T.DoubleType()),
-                           T.StructField("lang_rejected", T.BooleanType())])
-    return rows.mapInArrow(predict, schema)
+        known = texts.is_valid().to_numpy(zero_copy_only=False) & bool(model.languages)
+        best, score, far = np.full(len(texts), len(names) - 1), np.zeros(len(texts)), np.ones(len(texts), bool)
+        for row, end, data, offsets in text_slices(texts):
+            if model.languages:
+                text, buckets, counts = trigram_counts(data, offsets)
+                weights = _unit(text, buckets, counts, model.idf, end - row)
+                cosine = _cosines(text, buckets, weights, model.centroids, end - row)
+                best[row:end], score[row:end] = cosine.argmax(axis=1), cosine.max(axis=1).clip(0, 1)
+                different = np.maximum(np.bincount(text, minlength=end - row), 1)
+                far[row:end] = score[row:end] < REJECT_BELOW * model.reach[best[row:end], different - 1]
+        best, score, far = np.where(known, best, len(names) - 1), np.where(known, score, 0.0), far | ~known
+        return pa.StructArray.from_arrays([pa.array(names[best], pa.string()), pa.array(score), pa.array(far)],
+                                          names=["lang_pred", "score", "lang_rejected"])
+
+    predict.__annotations__ = {"texts": pa.Array, "return": pa.Array}
+    # Only texts go to Python.  Called nondeterministic, the function is not run again for a filter on its results.
+    find = F.arrow_udf(predict, "lang_pred string, score double, lang_rejected boolean").asNondeterministic()
+    text = F.col(text_col).cast("string")
+    docs = docs.select(*[c for c in docs.columns if c not in ("lang_pred", "score", "lang_rejected")],
+                       find(F.when(text.rlike(r"\p{L}"), text)).alias("found in the text"))
+    return docs.select(*docs.columns[:-1], "found in the text.*")

@@ -20,7 +20,7 @@ from __future__ import annotations
 import hashlib
 import zlib
 from array import array
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -30,7 +30,10 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from minelab.llm.chunks import CHUNKS, ChunkMemory, read_tokenizer, tokenizer_of
+from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
+
+from minelab.llm.chunks import CHUNKS, LAST_LATIN, ChunkMemory, read_tokenizer, tokenizer_of
 
 BLOCK_BYTES = 4 << 20
 #: The dictionary is trained on the first characters of about so many documents, chosen by a hash of their ids
@@ -41,10 +44,44 @@ BLOCKS = ("part int, block int, first_id long, last_id long, n_ids long, diction
           "doc_ids array<long>, ends array<long>, counts array<long>, data binary")
 
 
+def chunk_encoder(tokenizer: Tokenizer) -> Callable[[str], bytes]:
+    """A function that gives the serialized ids of a chunk.
+
+    If texts are only mapped byte by byte before they are merged, a word of Latin letters is
+    one unit, with the space before it but not with a line end.  The merges are called
+    for it without the steps before.
+    """
+    def encode(chunk: str) -> bytes:
+        return array("I", tokenizer.encode(chunk, add_special_tokens=False).ids).tobytes()
+
+    before = tokenizer.pre_tokenizer
+    if tokenizer.normalizer is not None or not isinstance(before, ByteLevel) or before.add_prefix_space:
+        return encode
+    latin = filter(str.isalpha, map(chr, range(ord(LAST_LATIN) + 1)))
+    mapped = str.maketrans({c: before.pre_tokenize_str(c)[0][0] for c in latin})
+    space = before.pre_tokenize_str(" ")[0][0]
+    line_end = encode("\n")
+    merge = tokenizer.model.tokenize
+
+    def word_ids(word: str, before: str = "") -> bytes:
+        return array("I", [token.id for token in merge(before + word.translate(mapped))]).tobytes()
+
+    def encode_fast(chunk: str) -> bytes:
+        word = chunk[1:]
+        if max(chunk) > LAST_LATIN:
+            return encode(chunk)
+        if chunk[0] == " " and word.isalpha():
+            return word_ids(word, space)
+        if chunk[0] == "\n" and word.isalpha():
+            return line_end + word_ids(word)
+        return word_ids(chunk) if chunk.isalpha() else encode(chunk)
+
+    return encode_fast
+
+
 @lru_cache(maxsize=4)
 def _memory(definition: str) -> ChunkMemory:
-    tokenizer = tokenizer_of(definition)
-    return ChunkMemory(lambda chunk: array("I", tokenizer.encode(chunk, add_special_tokens=False).ids).tobytes())
+    return ChunkMemory(chunk_encoder(tokenizer_of(definition)))
 
 
 def encode_text(definition: str, text: str | None) -> bytes:
