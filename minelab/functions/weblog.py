@@ -127,7 +127,7 @@ def asset_name(request: Column | str, extension: str = ".mpg") -> Column:
     case-sensitive, so ``x.MPG`` and ``x.mpeg`` give NULL, as do requests for other
     files.
     """
-    pattern = r"^(?:[^?]*/)?([^/?]*" + re.escape(extension) + r")(?:\?.*)?$"
+    pattern = r"^(?:[^?]*/)?([^/?]*" + re.escape(extension) + r")(?:\?.*)?\z"
     target = request_target(request)
     return F.when(target.rlike(pattern), F.regexp_extract(target, pattern, 1))
 

@@ -9,7 +9,7 @@ anything is shuffled; what crosses the network is one row per key and task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from minelab.functions import weblog as W
@@ -65,6 +65,28 @@ def asset_popularity(log: DataFrame, extension: str = ".mpg", k: int = 12) -> Da
     return top_and_bottom(counts, "requests", k, ["name"]).select("side", "rank", "name", "requests")
 
 
+def host_visits(log: DataFrame, gap_minutes: int = 30) -> DataFrame:
+    """Each host's requests as visits: a new one begins after more than ``gap_minutes`` without a request.
+
+    Requests of the same second are added up first, so no day of a host has more than
+    86,400 rows, however busy it is.  Visits are found within each day, and those that
+    go on past midnight are joined afterwards, when a day has few rows left.
+    """
+    seconds = log.where(F.col("host").isNotNull() & F.col("ts").isNotNull()).groupBy("host", "ts").agg(
+        F.count(F.lit(1)).alias("requests"), F.coalesce(F.sum("bytes"), F.lit(0)).alias("bytes_total"))
+    pieces = seconds.select("host", F.to_date("ts").alias("day"), F.col("ts").alias("visit_start"), F.col("ts").alias("visit_end"),
+                            "requests", "bytes_total")
+    gap = F.make_dt_interval(mins=F.lit(gap_minutes))
+    for keys in (["host", "day"], ["host"]):
+        in_order = Window.partitionBy(*keys).orderBy("visit_start")
+        begins = F.coalesce(F.col("visit_start") - F.lag("visit_end").over(in_order) > gap, F.lit(True))
+        pieces = pieces.withColumn("begins", begins.cast("int")).withColumn("visit", F.sum("begins").over(in_order))
+        pieces = pieces.groupBy(*keys, "visit").agg(
+            F.min("visit_start").alias("visit_start"), F.max("visit_end").alias("visit_end"), F.sum("requests").alias("requests"),
+            F.sum("bytes_total").alias("bytes_total"))
+    return pieces.select("host", "visit_start", "visit_end", "requests", "bytes_total")
+
+
 def status_code_counts(log: DataFrame) -> DataFrame:
     """Requests per status code; NULL status is one group."""
     return log.groupBy("status").agg(F.count(F.lit(1)).alias("requests"))

@@ -18,8 +18,9 @@ from pyspark.sql import types as T
 from minelab.operators import classify as ops
 from minelab.operators import metrics
 from minelab.session import fresh_path
+from minelab.sources.files import number_records
 from minelab.sources.sinks import write_table
-from minelab.sources.tables import read_table
+from minelab.sources.tables import CHALLENGES, read_table
 
 
 def challenge_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,6 +45,25 @@ def load_challenges(spark: SparkSession, data_dir: str, out_dir: str | None = No
     return write_table(rows.where("valid").select("split", "sample_id", "label", "features"), f"{out_dir}/challenges")
 
 
+def import_challenges(spark: SparkSession, train_path: str, test_path: str, out_dir: str | None = None) -> DataFrame:
+    """Load challenge records from CSV files without header: 128 bits, then the label.
+
+    ``record_id`` counts the records of a table's files in the order of their paths; it is
+    even for training and odd for test records, so no two records share one.  Records
+    with a missing or unreadable value go to a quarantine by their id.
+    """
+    out_dir = out_dir or fresh_path(spark, "import_challenges")
+    columns = T.StructType([f for f in CHALLENGES.fields if f.name != "sample_id"])
+    rows = None
+    for odd, (split, path) in enumerate([("train", train_path), ("test", test_path)]):
+        records = number_records(spark.read.schema(columns).csv(path), "record")
+        records = records.select((2 * F.col("record") + odd).alias("sample_id"), *columns.names)
+        part = ops.challenge_rows(records, split).withColumnRenamed("sample_id", "record_id")
+        rows = part if rows is None else rows.unionByName(part)
+    write_table(rows.where(~F.col("valid")).select("record_id", "split"), f"{out_dir}/rejected_challenges")
+    return write_table(rows.where("valid").select("split", "record_id", "label", "features"), f"{out_dir}/challenges")
+
+
 def label_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows per split and recoded label, over all rows (NULL label included)."""
     return challenge_rows(spark, data_dir).groupBy("split", "label").agg(F.count(F.lit(1)).alias("n"))

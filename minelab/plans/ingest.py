@@ -24,6 +24,7 @@ from pyspark.sql import types as T
 from minelab.operators import weblog as ops
 from minelab.plans.weblogs import PARSED_LOG_SQL
 from minelab.session import fresh_path
+from minelab.sources.files import read_log_files
 from minelab.sources.sinks import RunTable
 from minelab.sources.tables import read_table
 
@@ -106,6 +107,16 @@ def ingest_access_log(spark: SparkSession, data_dir: str, root: str | None = Non
     return store.table.read()
 
 
+def ingest_log_files(spark: SparkSession, path: str, root: str | None = None) -> DataFrame:
+    """Load the text files below ``path`` into the typed log table, numbering their lines.
+
+    Plain and gzip files may be mixed.  Files that ``root`` has already are skipped.
+    """
+    store = LogStore(spark, root or fresh_path(spark, "log_store"))
+    store.load_new_files(read_log_files(spark, path, store.loaded_files()))
+    return store.table.read()
+
+
 def incremental_log_ingest(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Load the log files that are not yet in the table, then return the table."""
     store = LogStore(spark, root or fresh_path(spark, "log_store"))

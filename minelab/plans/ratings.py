@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 from minelab.operators import ratings as ops
 from minelab.operators.ranking import scan_positions
 from minelab.session import fresh_path
+from minelab.sources.files import read_named_csv
 from minelab.sources.sinks import EpochTable, write_table
-from minelab.sources.tables import RATINGS, read_table
+from minelab.sources.tables import RATINGS, TAGS, read_table
 
 
 def _ratings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,6 +54,29 @@ def load_tags(spark: SparkSession, data_dir: str, out_dir: str | None = None) ->
     return write_table(ops.valid_tags(raw), f"{out_dir}/tags")
 
 
+def import_ratings_and_tags(spark: SparkSession, ratings_path: str, tags_path: str, out_dir: str | None = None) -> DataFrame:
+    """Load ratings and tags from CSV files with headers; return the valid records of both.
+
+    Writes the same tables and quarantines as :func:`load_ratings` and :func:`load_tags`.
+    Numbers that cannot be read are NULL.
+    """
+    out_dir = out_dir or fresh_path(spark, "import_ratings_and_tags")
+    keys = {"userId": "user_id", "movieId": "movie_id"}
+    ratings = read_named_csv(spark, ratings_path, {**keys, "rating": "rating", "timestamp": "rated_at"})
+    ratings = ratings.select(*[F.col(f.name).try_cast(f.dataType).alias(f.name) for f in RATINGS.fields])
+    tags = read_named_csv(spark, tags_path, {**keys, "tag": "tag", "timestamp": "tagged_at"})
+    tags = tags.select(*[F.col(f.name).try_cast(f.dataType).alias(f.name) for f in TAGS.fields])
+    write_table(ops.rejected_ratings(ratings), f"{out_dir}/rejected_ratings")
+    write_table(ops.rejected_tags(tags), f"{out_dir}/rejected_tags")
+    ratings = write_table(ops.valid_ratings(ratings).select(*ops.RATING_COLUMNS), f"{out_dir}/ratings")
+    tags = write_table(ops.valid_tags(tags), f"{out_dir}/tags")
+    return ratings.select(
+        F.lit("ratings").alias("source"), "user_id", "movie_id", "rating", F.lit(None).cast("string").alias("tag"),
+        F.col("rated_at").alias("recorded_at")).unionByName(tags.select(
+            F.lit("tags").alias("source"), "user_id", "movie_id", F.lit(None).cast("double").alias("rating"), "tag",
+            F.col("tagged_at").alias("recorded_at")))
+
+
 def rejected_tags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tag rows with an unusable movie id or no tag, with the reason."""
     return ops.rejected_tags(_tags(spark, data_dir))

@@ -53,6 +53,11 @@ def html_page_popularity(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.asset_popularity(_parsed(spark, data_dir), ".html", 12)
 
 
+def host_visits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Visits of each host, separated by more than 30 minutes without a request."""
+    return ops.host_visits(_parsed(spark, data_dir))
+
+
 def status_code_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Requests per HTTP status code (NULL when the status token is not an integer)."""
     return ops.status_code_counts(_parsed(spark, data_dir))
@@ -119,6 +124,19 @@ PARSE_ACCESS_LOG_SQL = PARSED_LOG_SQL + """
 SELECT file_name, line_no, host, ts, date, request, status, bytes FROM log
 """
 
+HOST_VISITS_SQL = PARSED_LOG_SQL + """
+, marked AS (
+  SELECT host, ts, bytes,
+         CASE WHEN ts - lag(ts) OVER (PARTITION BY host ORDER BY ts) <= INTERVAL 30 MINUTE THEN 0 ELSE 1 END AS begins
+  FROM log WHERE host IS NOT NULL AND ts IS NOT NULL
+), numbered AS (
+  SELECT *, SUM(begins) OVER (PARTITION BY host ORDER BY ts RANGE UNBOUNDED PRECEDING) AS visit FROM marked
+)
+SELECT host, MIN(ts) AS visit_start, MAX(ts) AS visit_end, COUNT(*) AS requests,
+       CAST(COALESCE(SUM(bytes), 0) AS BIGINT) AS bytes_total
+FROM numbered GROUP BY host, visit
+"""
+
 DAILY_REQUEST_COUNTS_SQL = PARSED_LOG_SQL + """
 SELECT date, CAST(dayofweek(date) + 1 AS INTEGER) AS day_of_week, COUNT(*) AS requests
 FROM log WHERE date IS NOT NULL GROUP BY date

@@ -98,30 +98,8 @@ def _is_dir(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory())
 
 
-def read_log_lines(spark: SparkSession, path: str, min_partitions: int | None = None) -> DataFrame:
-    """Read plain or gzip text logs: one ``value`` row per line plus its ``file_name``.
-
-    A gzip file cannot be split, so it arrives as one partition; pass
-    ``min_partitions`` to spread the parsing that follows over more cores.
-    """
-    from pyspark.sql import functions as F
-
-    lines = spark.read.text(path).select(F.input_file_name().alias("file_name"), "value")
-    if min_partitions:
-        lines = lines.repartition(min_partitions)
-    return lines
-
-
 def read_feature_csv(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
     """Headerless CSV of numeric columns; positional names ``_c0 …`` unless a schema is given."""
     reader = spark.read.option("header", False)
     reader = reader.schema(schema) if schema is not None else reader.option("inferSchema", True)
     return reader.csv(path)
-
-
-def read_header_csv(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
-    """CSV with a header; quote-aware so free text with commas and doubled quotes stays whole."""
-    reader = spark.read.option("header", True).option("escape", '"').option("multiLine", False)
-    if schema is not None:
-        reader = reader.schema(schema)
-    return reader.csv(path)

@@ -1,4 +1,4 @@
-"""Readers: gzip text logs, headerless feature CSVs and quoted free-text CSVs round-trip."""
+"""Readers: gzip text logs, headerless feature CSVs and typed tables."""
 
 from __future__ import annotations
 
@@ -6,10 +6,10 @@ import gzip
 import os
 
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from minelab.operators import classify, weblog
 from minelab.sources import tables
+from minelab.sources.files import read_log_files
 
 
 def test_gzip_log_lines(spark, tmp_path):
@@ -19,7 +19,7 @@ def test_gzip_log_lines(spark, tmp_path):
     path = os.path.join(tmp_path, "access.log.gz")
     with gzip.open(path, "wt") as f:
         f.write("\n".join(lines) + "\n")
-    df = tables.read_log_lines(spark, path, min_partitions=3)
+    df = read_log_files(spark, path)
     assert sorted(r["value"] for r in df.collect()) == sorted(lines)
     parsed = weblog.parse_access_log(df, keep=("file_name",))
     counts = {r["name"]: r["requests"] for r in weblog.asset_counts(parsed).collect()}
@@ -42,21 +42,6 @@ def test_feature_csv_label_last(spark, tmp_path):
     assert model.transform(recoded).count() == 3
 
 
-def test_header_csv_keeps_quoted_text(spark, tmp_path):
-    path = os.path.join(tmp_path, "tags.csv")
-    with open(path, "w") as f:
-        # Made-up tag rows: doubled quotes and commas inside one field.
-        f.write('userId,movieId,tag,timestamp\n1,10,"says ""hi"", then leaves",5\n2,tt11,plain,6\n')
-    schema = T.StructType([T.StructField("user_id", T.LongType()), T.StructField("movie_id", T.StringType()),
-                           T.StructField("tag", T.StringType()), T.StructField("tagged_at", T.LongType())])
-    df = tables.read_header_csv(spark, path, schema)
-    rows = df.orderBy("user_id").collect()
-    assert rows[0]["tag"] == 'says "hi", then leaves' and rows[1]["movie_id"] == "tt11"
-    from minelab.operators.ratings import valid_tags
-
-    assert [r["movie_id"] for r in valid_tags(df).collect()] == [10]
-
-
 def test_explicit_schema_reads(spark):
     import os as _os
 
