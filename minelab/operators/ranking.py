@@ -4,8 +4,8 @@ Small k (a report of 12 names) is planned by Spark as ``TakeOrderedAndProject``:
 every partition keeps its own k best rows and only those reach the final merge,
 so no full sort happens.  A fraction of a data-sized table (the top 10% of users)
 is different: its size grows with the data, so it is never funnelled through a
-``limit``.  :func:`take_fraction` finds the boundary value from a histogram of
-the sort value and ranks only the rows tied on that boundary, with a
+``limit``.  :func:`take_fraction` finds the boundary value from running sums over the
+rows of each sort value and ranks only the rows tied on that boundary, with a
 distributed row numbering (:func:`with_position`).
 """
 
@@ -89,23 +89,17 @@ def with_position(df: DataFrame, order: Sequence[str], ascending: bool | Sequenc
 def scan_positions(df: DataFrame, position_col: str = "position") -> DataFrame:
     """Add each row's 1-based position in scan order (file order), without a shuffle.
 
-    A row's position is the row count of the scan partitions before its own
-    (one count per partition, collected and applied as a literal map) plus its
-    index inside its partition (from ``monotonically_increasing_id``).  Use it on
-    a plain scan, whose partitions and row order are the same on every run.
+    A row's position is the row count of the scan partitions before its own (a
+    table with one row per partition, broadcast back) plus its index inside its
+    partition (from ``monotonically_increasing_id``).  Use it on a plain scan,
+    whose partitions and row order are the same on every run.
     """
     tagged = df.withColumn("_mono", F.monotonically_increasing_id()).withColumn("_part", F.spark_partition_id())
-    # One row per scan partition.
-    sizes = sorted((r["_part"], r["_n"]) for r in tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n")).collect())
-    offsets, acc = {}, 0
-    for part, n in sizes:
-        offsets[part] = acc
-        acc += n
-    if not offsets:
-        return df.withColumn(position_col, F.lit(None).cast("long"))
-    offset = F.create_map(*[x for p, o in offsets.items() for x in (F.lit(p), F.lit(o))])[F.col("_part")]
+    sizes = tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
+    offsets = sizes.select("_part", (F.sum("_n").over(Window.orderBy("_part")) - F.col("_n")).alias("_offset"))
     local = F.col("_mono") - F.shiftleft(F.col("_part").cast("long"), 33)
-    return tagged.withColumn(position_col, (offset + local + 1).cast("long")).drop("_mono", "_part")
+    return tagged.join(F.broadcast(offsets), "_part").withColumn(
+        position_col, (F.col("_offset") + local + 1).cast("long")).drop("_mono", "_part", "_offset")
 
 
 def running_sums(df: DataFrame, order: str, values: Sequence[str], ascending: bool = True,
@@ -134,92 +128,42 @@ def running_sums(df: DataFrame, order: str, values: Sequence[str], ascending: bo
     )
 
 
-def group_histograms(df: DataFrame, group: str, by: str) -> dict:
-    """``{group value: [(value of by, rows), …]}``: one small aggregation, collected.
+def take_by_group(df: DataFrame, group: str, by: str, key: str, takes: DataFrame, largest: bool = True) -> DataFrame:
+    """Per group, as many rows as ``takes`` (``group, take``) says from one end of the order (``by``, then ``key`` ascending).
 
-    One row per (group, distinct value): bounded by the number of groups times
-    the distinct values of ``by`` (for activity counts, about sqrt(2 × rows)).
+    ``df`` has one row per (group, key).  Running sums over the rows of each value
+    of ``by`` tell which values are taken whole and which one is cut.  A group has few
+    different values (activity counts: about sqrt(2 x rows)), so no task holds many.
+    Only rows tied on a value that is cut are numbered, all groups at once.
     """
-    out: dict = {}
-    for r in df.groupBy(group, by).agg(F.count(F.lit(1)).alias("_n")).collect():
-        if r[by] is not None:
-            out.setdefault(r[group], []).append((r[by], r["_n"]))
-    return out
-
-
-def take_fraction_by(df: DataFrame, group: str, by: str, key: str, counts: dict, largest: bool = True,
-                     hist: dict | None = None) -> DataFrame:
-    """Per group g, exactly ``counts[g]`` rows from one end of the order (``by``, then ``key`` ascending).
-
-    ``df`` has one row per (group, key).  From each group's histogram the
-    boundary value is found; rows strictly beyond it are kept in one pass, and
-    only groups whose boundary ties must be cut have those ties ranked, all
-    groups at once, with one distributed row numbering over (group, key).
-    """
-    hist = hist if hist is not None else group_histograms(df, group, by)
-    boundary, remaining, tied, cut = {}, {}, {}, []
-    for g, m in counts.items():
-        if m <= 0 or g not in hist:
-            continue
-        values = sorted(hist[g], reverse=largest)
-        taken = 0
-        for value, n in values:
-            if taken + n >= m:
-                boundary[g], remaining[g], tied[g] = value, m - taken, n
-                break
-            taken += n
-        else:
-            boundary[g], remaining[g], tied[g] = values[-1][0], values[-1][1], values[-1][1]
-        if remaining[g] < tied[g]:
-            cut.append(g)
-    if not boundary:
-        return df.limit(0)
-
-    def lookup(table: dict) -> Column:
-        return F.create_map(*[x for g, v in table.items() for x in (F.lit(g), F.lit(v))])[F.col(group)]
-
-    edge = lookup(boundary)
-    beyond = (F.col(by) > edge) if largest else (F.col(by) < edge)
-    chosen = df.where(edge.isNotNull())
-    strict = chosen.where(beyond)
-    ties = chosen.where(F.col(by) == edge)
-    whole = ties.where(~F.col(group).isin(cut)) if cut else ties
-    if not cut:
-        return strict.unionByName(whole)
-    # Ties of the groups to cut, numbered over (group, key); a group's rows start
-    # after the ties of the groups before it.
-    offsets, acc = {}, 0
-    for g in sorted(cut):
-        offsets[g] = acc
-        acc += tied[g]
-    ranked = with_position(ties.where(F.col(group).isin(cut)), [group, key], True, "_tie_pos")
-    keep = (F.col("_tie_pos") - lookup(offsets)) <= lookup({g: remaining[g] for g in cut})
-    filled = ranked.where(keep).drop("_tie_pos")
-    return strict.unionByName(whole).unionByName(filled)
-
-
-def take_fraction(
-    df: DataFrame,
-    by: str,
-    key: str,
-    fraction: float = 0.1,
-    largest: bool = True,
-    min_rows: int = 0,
-    exact_count: int | None = None,
-) -> DataFrame:
+    order = F.col(by).desc() if largest else F.col(by).asc()
+    earlier = F.sum("_n").over(Window.partitionBy(group).orderBy(order)) - F.col("_n")
+    values = df.where(F.col(by).isNotNull()).groupBy(group, by).agg(F.count(F.lit(1)).alias("_n"))
+    values = values.withColumn("_left", -earlier).join(takes, group).withColumn("_left", F.col("_left") + F.col("take"))
+    values = materialize(values.where("_left > 0").select(group, by, "_n", "_left"))
+    whole = df.join(values.where("_left >= _n").select(group, by), [group, by], "left_semi")
+    tied = df.join(values.where("_left < _n").select(group, by, "_left"), [group, by])
+    ranked = with_position(tied, [group, key], True, "_place")
+    first = ranked.groupBy(group).agg(F.min("_place").alias("_first"))
+    cut = ranked.join(first, group).where(F.col("_place") - F.col("_first") < F.col("_left"))
+    return whole.select(*df.columns).unionByName(cut.select(*df.columns))
+
+
+def take_fraction(df: DataFrame, by: str, key: str, fraction: float = 0.1, largest: bool = True, min_rows: int = 0) -> DataFrame:
     """Exactly ``floor(fraction * n)`` rows from one end of the order (``by``, then ``key`` ascending).
 
-    ``df`` has one row per ``key``; see :func:`take_fraction_by`, here with a
-    single group.  When ``n`` is below ``min_rows`` the result is empty.
-    ``exact_count`` overrides the number of rows to take.
+    ``df`` has one row per ``key``; rows without ``by`` do not count.  When ``n`` is below
+    ``min_rows`` the result is empty.
     """
     grouped = df.withColumn("_g", F.lit(0))
-    hist = group_histograms(grouped, "_g", by)
-    n = sum(c for _, c in hist.get(0, []))
-    m = int(fraction * n + 1e-9) if n >= min_rows else 0
-    if exact_count is not None:
-        m = min(exact_count, n)
-    return take_fraction_by(grouped, "_g", by, key, {0: m}, largest, hist).drop("_g")
+    return take_by_group(grouped, "_g", by, key, group_takes(grouped.where(F.col(by).isNotNull()), "_g", fraction, min_rows), largest).drop("_g")
+
+
+def group_takes(df: DataFrame, group: str, fraction: float, min_rows: int = 0) -> DataFrame:
+    """``group, take``: ``floor(fraction * n)`` for groups of at least ``min_rows`` rows."""
+    sizes = df.groupBy(group).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") >= min_rows)
+    # The small addition keeps 0.1 * 30 from being 2.
+    return sizes.select(group, F.floor(F.lit(fraction) * F.col("_n") + 1e-9).alias("take"))
 
 
 def extreme_keys(df: DataFrame, group: Sequence[str], key: str, by: str,
@@ -241,5 +185,5 @@ def extreme_keys(df: DataFrame, group: Sequence[str], key: str, by: str,
     )
 
 
-__all__ = ["top_k", "bottom_k", "top_and_bottom", "with_position", "scan_positions", "running_sums", "group_histograms",
-           "take_fraction_by", "take_fraction", "extreme_keys"]
+__all__ = ["top_k", "bottom_k", "top_and_bottom", "with_position", "scan_positions", "running_sums", "take_by_group",
+           "take_fraction", "group_takes", "extreme_keys"]

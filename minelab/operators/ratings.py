@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from minelab.functions.hashing import hash_bucket
-from minelab.operators.ranking import group_histograms, running_sums, take_fraction_by
+from minelab.operators.ranking import group_takes, running_sums, take_by_group
 from minelab.session import materialize
 
 RATING_COLUMNS = ["user_id", "movie_id", "rating", "rated_at"]
@@ -108,15 +108,10 @@ def activity_cohorts_by(activity: DataFrame, group: str, fraction: float = 0.1,
     get no rows.
     """
     activity = materialize(activity.select(group, "user_id", "n_ratings"))
-    hist = group_histograms(activity, group, "n_ratings")
-    counts = {}
-    for g, values in hist.items():
-        users = sum(n for _, n in values)
-        counts[g] = int(fraction * users + 1e-9) if users >= min_users else 0
-    hot = take_fraction_by(activity, group, "n_ratings", "user_id", counts, largest=True, hist=hist)
-    hot = materialize(hot)
+    takes = materialize(group_takes(activity, group, fraction, min_users))
+    hot = materialize(take_by_group(activity, group, "n_ratings", "user_id", takes, largest=True))
     rest = activity.join(hot.select(group, "user_id"), [group, "user_id"], "left_anti")
-    cool = take_fraction_by(rest, group, "n_ratings", "user_id", counts, largest=False)
+    cool = take_by_group(rest, group, "n_ratings", "user_id", takes, largest=False)
     return hot.withColumn("cohort", F.lit("hot")).unionByName(cool.withColumn("cohort", F.lit("cool")))
 
 

@@ -141,3 +141,16 @@ def test_running_sums_match_brute_force(spark):
             assert got[k] == (acc_a, acc_b)
             acc_a += a
             acc_b += b
+
+
+def test_take_fraction_cuts_ties_by_key(spark):
+    from minelab.operators.ranking import take_fraction
+
+    rows = [(i, v) for i, v in enumerate([5, 5, 5, 5, 1, 1, 9, None, 2, 2, 2])]
+    df = spark.createDataFrame(rows, "id long, v long")
+    known = [r for r in rows if r[1] is not None]
+    for largest in (True, False):
+        for fraction in (0.0, 0.1, 0.3, 0.5, 1.0):
+            want = sorted(known, key=lambda r: (-r[1] if largest else r[1], r[0]))[: int(fraction * len(known) + 1e-9)]
+            assert sorted(map(tuple, take_fraction(df, "v", "id", fraction, largest).collect())) == sorted(want)
+    assert take_fraction(df, "v", "id", 1.0, min_rows=11).count() == 0
