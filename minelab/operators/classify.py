@@ -3,15 +3,15 @@
 Records carry 128 challenge bits.  They are packed once into an ``array<int>``
 column (a narrow row keeps whole-stage code generation on) and turned into an
 ML vector with ``array_to_vector`` right before fitting.  Learners are Spark ML
-estimators; tuning uses ``CrossValidator`` with a hash-based fold column, so
-fold membership does not depend on partitioning, and evaluates grid points in
-parallel.
+estimators; tuning uses a hash-based fold column, so fold membership does not
+depend on partitioning, and fits grid points in parallel.
 """
 
 from __future__ import annotations
 
 import itertools
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import (
@@ -22,7 +22,6 @@ from pyspark.ml.classification import (
 from pyspark.ml.evaluation import MulticlassClassificationEvaluator
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.tuning import CrossValidator
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -167,50 +166,47 @@ def _inert(family: str, point: dict) -> dict:
     return point
 
 
-def _param_map(family: str, base, point: dict) -> dict:
-    if family == "lr":
-        return {base.regParam: float(point["reg_param"]), base.maxIter: int(point["max_iter"]),
-                base.elasticNetParam: float(point["elastic_net"])}
-    if family == "mlp":
-        hidden = [int(h) for h in str(point["hidden"]).split(",")]
-        return {base.layers: [base.getLayers()[0], *hidden, 2], base.maxIter: int(point["max_iter"]),
-                base.stepSize: float(point["step_size"])}
-    if family == "rf":
-        return {base.numTrees: int(point["num_trees"]), base.maxBins: int(point["max_bins"]),
-                base.maxDepth: int(point["max_depth"])}
-    raise ValueError(family)
-
-
-def cross_validate(train: DataFrame, family: str, grid: list[dict], folds: int = 3,
-                   metric: str = "f1", parallelism: int | None = None) -> list[float]:
-    """Mean ``metric`` over ``folds`` hash folds for each grid point, in grid order.
+def cross_validate_families(train: DataFrame, grids: dict[str, list[dict]], folds: int = 3, metric: str = "f1",
+                            parallelism: int | None = None) -> dict[str, list[float]]:
+    """Per family, the mean ``metric`` over ``folds`` hash folds for each of its grid points, in grid order.
 
-    Points that differ only in an axis the learner ignores are fitted once.
-    Grid points are fitted ``parallelism`` at a time (default: the cluster's
-    default parallelism, at most 8), since a fit on a small sample leaves most
-    cores idle.
+    A fold is cached once for all families.  Their grid points are fitted
+    ``parallelism`` at a time (default: the cluster's default parallelism, at most 24),
+    since a fit on a small sample leaves most cores idle.  Points that differ only in an
+    axis the learner ignores are fitted once.
     """
     if parallelism is None:
-        parallelism = max(1, min(8, train.sparkSession.sparkContext.defaultParallelism))
+        parallelism = max(1, min(24, 3 * train.sparkSession.sparkContext.defaultParallelism))
     _require_rows(train)
     data = with_vector(train.select("sample_id", "label", "features"))
-    data = data.withColumn("fold", hash_bucket(CV_FOLD_SALT, folds, "sample_id")).select("label", "vec", "fold")
-    data = data.persist()
-    try:
-        distinct: list[dict] = []
-        for p in grid:
-            if _inert(family, p) not in distinct:
-                distinct.append(_inert(family, p))
-        base = estimator_for(family, {**grid[0], **distinct[0]})
-        maps = [_param_map(family, base, {**grid[0], **p}) for p in distinct]
-        evaluator = MulticlassClassificationEvaluator(labelCol="label", predictionCol="prediction", metricName=metric)
-        cv = CrossValidator(estimator=base, estimatorParamMaps=maps, evaluator=evaluator, foldCol="fold",
-                            numFolds=folds, parallelism=parallelism, seed=SEED)
-        model = cv.fit(data)
-        by_point = {tuple(sorted(p.items())): m for p, m in zip(distinct, model.avgMetrics)}
-        return [by_point[tuple(sorted(_inert(family, p).items()))] for p in grid]
-    finally:
-        data.unpersist()
+    data = data.select("label", "vec", hash_bucket(CV_FOLD_SALT, folds, "sample_id").alias("fold")).persist()
+    evaluator = MulticlassClassificationEvaluator(labelCol="label", predictionCol="prediction", metricName=metric)
+    points: list[tuple[str, dict]] = []
+    for family, grid in grids.items():
+        for point in grid:
+            if (family, _inert(family, point)) not in points:
+                points.append((family, _inert(family, point)))
+    totals = [0.0] * len(points)
+    with ThreadPoolExecutor(max_workers=parallelism) as pool:
+        for fold in range(folds):
+            learn, check = data.where(F.col("fold") != fold).persist(), data.where(F.col("fold") == fold).persist()
+
+            def measure(task: tuple[str, dict]) -> float:
+                family, point = task
+                full = next(p for p in grids[family] if _inert(family, p) == point)
+                return evaluator.evaluate(estimator_for(family, full).fit(learn).transform(check))
+
+            totals = [total + found for total, found in zip(totals, pool.map(measure, points))]
+            learn.unpersist()
+            check.unpersist()
+    data.unpersist()
+    return {family: [totals[points.index((family, _inert(family, p)))] / folds for p in grid] for family, grid in grids.items()}
+
+
+def cross_validate(train: DataFrame, family: str, grid: list[dict], folds: int = 3, metric: str = "f1",
+                   parallelism: int | None = None) -> list[float]:
+    """:func:`cross_validate_families` for one family."""
+    return cross_validate_families(train, {family: grid}, folds, metric, parallelism)[family]
 
 
 def best_index(metrics: Sequence[float]) -> int:
@@ -246,6 +242,7 @@ __all__ = [
     "LR_GRID",
     "MLP_GRID",
     "RF_GRID",
+    "cross_validate_families",
     "cross_validate",
     "best_index",
     "params_text",

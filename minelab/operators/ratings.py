@@ -152,6 +152,27 @@ def genre_rating_summary(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     )
 
 
+def movie_directory(movies: DataFrame, ratings: DataFrame, tags: DataFrame) -> DataFrame:
+    """One row for every movie that the catalogue, a rating or a tag names.
+
+    ``listed`` tells whether the catalogue has it; only then are ``title``, ``year`` (from the
+    title's end) and ``genres`` known.  ``top_tag`` is the tag put on it most often, ties in
+    binary order.  Ratings and tags are reduced to one row for each movie before they
+    meet the catalogue.
+    """
+    rated = ratings.groupBy("movie_id").agg(F.count(F.lit(1)).alias("n_ratings"), F.avg("rating").alias("mean_rating"))
+    counts = tags.groupBy("movie_id", "tag").agg(F.count(F.lit(1)).alias("n"))
+    tagged = counts.groupBy("movie_id").agg(F.sum("n").alias("n_tags"), F.min_by("tag", F.struct(-F.col("n"), F.col("tag"))).alias("top_tag"))
+    names = F.filter(F.split("genres", r"\|"), lambda name: name != "")
+    listed = movies.select(
+        "movie_id", F.lit(True).alias("listed"), "title", F.regexp_extract("title", r"\(([0-9]{4})\)\z", 1).try_cast("int").alias("year"),
+        F.when(F.col("genres") == "(no genres listed)", F.array().cast("array<string>")).otherwise(names).alias("genres"))
+    none = F.lit(0).cast("long")
+    return listed.join(rated, "movie_id", "full").join(tagged, "movie_id", "full").select(
+        "movie_id", F.coalesce("listed", F.lit(False)).alias("listed"), "title", "year", "genres", F.coalesce("n_ratings", none).alias("n_ratings"),
+        "mean_rating", F.coalesce("n_tags", none).alias("n_tags"), "top_tag")
+
+
 def tag_counts(tags: DataFrame) -> DataFrame:
     """Applications per exact tag text, and distinct movie-id texts it was put on."""
     return (
@@ -180,5 +201,6 @@ __all__ = [
     "activity_cohorts",
     "movie_genres",
     "genre_rating_summary",
+    "movie_directory",
     "tag_counts",
 ]

@@ -9,7 +9,6 @@ sample of the training rows and fit or refit on all of them.
 from __future__ import annotations
 
 import time
-from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -147,19 +146,17 @@ def evaluate(scored: DataFrame) -> dict:
 def classifier_benchmark(spark: SparkSession, data_dir: str, grids: dict | None = None) -> DataFrame:
     """Tune each family on the sample, refit the winner on all training rows, time and score it.
 
-    The three tunings are independent, so they run at the same time; the refits
-    and test scoring run one after another so that their wall times are not
-    inflated by each other.
+    The families are tuned together on the same cached folds; the refits and test
+    scoring run one after another so that their wall times are not inflated by
+    each other.
     """
     train = valid_rows(spark, data_dir, "train")
     test = valid_rows(spark, data_dir, "test")
-    families = ("lr", "mlp", "rf")
-    with ThreadPoolExecutor(max_workers=len(families)) as pool:
-        tuned = dict(zip(families, pool.map(lambda f: tune(spark, data_dir, f, (grids or {}).get(f)), families)))
+    points = {family: ops.grid_points((grids or GRIDS)[family]) for family in GRIDS}
+    scores = ops.cross_validate_families(sample_challenges(spark, data_dir), points)
     results = []
-    for family in families:
-        points, scores = tuned[family]
-        winner = points[ops.best_index(scores)]
+    for family in points:
+        winner = points[family][ops.best_index(scores[family])]
         start = time.perf_counter()
         model = ops.fit(train, ops.estimator_for(family, winner))
         train_s = time.perf_counter() - start
@@ -171,6 +168,21 @@ def classifier_benchmark(spark: SparkSession, data_dir: str, grids: dict | None
     return spark.createDataFrame(results, schema)
 
 
+def tuned_classifier_accuracy(spark: SparkSession, data_dir: str, grids: dict | None = None) -> DataFrame:
+    """Tune each family on the training sample, refit the winner on it, and score a 10% sample of the test rows."""
+    train = sample_challenges(spark, data_dir)
+    test = ops.sample_rows(valid_rows(spark, data_dir, "test"), 0.1)
+    points = {family: ops.grid_points((grids or GRIDS)[family]) for family in GRIDS}
+    scores = ops.cross_validate_families(train, points)
+    results = []
+    for family in points:
+        best = ops.best_index(scores[family])
+        scored = ops.score(ops.fit(train, ops.estimator_for(family, points[family][best])), test)
+        n, accuracy = scored.agg(F.count(F.lit(1)), F.avg((F.col("label") == F.col("prediction")).cast("double"))).first()
+        results.append((family, ops.params_text(points[family][best]), float(scores[family][best]), n, accuracy))
+    return spark.createDataFrame(results, "family string, params string, cv_f1 double, n bigint, accuracy double")
+
+
 LABEL_COUNTS_SQL = """
 SELECT split, CAST(CASE WHEN response = -1 THEN 0 ELSE response END AS INTEGER) AS label, COUNT(*) AS n
 FROM (SELECT 'train' AS split, response FROM puf_train UNION ALL SELECT 'test', response FROM puf_test)

@@ -162,6 +162,18 @@ def genre_rating_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.genre_rating_summary(valid_ratings(spark, data_dir), read_table(spark, data_dir, "movies"))
 
 
+def all_tags(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``movie_id, tag`` of the valid rows of both tag tables."""
+    more = read_table(spark, data_dir, "intl_tags").where(F.col("tag").isNotNull())
+    return ops.valid_tags(_tags(spark, data_dir)).select("movie_id", "tag").unionByName(more.select("movie_id", "tag"))
+
+
+def movie_directory(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Title, year, genres, rating figures and most applied tag of every movie, listed in the catalogue or not."""
+    ratings = valid_ratings(spark, data_dir).unionByName(ops.valid_ratings(read_table(spark, data_dir, "newcomer_ratings")))
+    return ops.movie_directory(read_table(spark, data_dir, "movies"), ratings, all_tags(spark, data_dir))
+
+
 def tag_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Applications per exact tag text and distinct movie-id texts."""
     return ops.tag_counts(_tags(spark, data_dir))
@@ -250,3 +262,25 @@ GROUP BY g.genre
 TAG_COUNTS_SQL = """
 SELECT tag, COUNT(*) AS applied, COUNT(DISTINCT movie_id) AS movies FROM tags WHERE tag IS NOT NULL GROUP BY tag
 """
+
+MOVIE_DIRECTORY_SQL = """
+WITH rated AS (
+  SELECT movie_id, COUNT(*) AS n_ratings, AVG(rating) AS mean_rating
+  FROM (SELECT movie_id, rating FROM ratings UNION ALL SELECT movie_id, rating FROM newcomer_ratings)
+  WHERE rating BETWEEN 0.5 AND 5.0 GROUP BY movie_id
+), tag_rows AS (
+  SELECT TRY_CAST(regexp_extract(movie_id, '[0-9]+') AS BIGINT) AS movie_id, tag
+  FROM tags WHERE regexp_full_match(movie_id, '\\s*[0-9]+\\s*') AND tag IS NOT NULL
+  UNION ALL SELECT movie_id, tag FROM intl_tags WHERE tag IS NOT NULL
+), counted AS (
+  SELECT movie_id, tag, COUNT(*) AS n FROM tag_rows WHERE movie_id IS NOT NULL GROUP BY movie_id, tag
+), tagged AS (
+  SELECT movie_id, CAST(SUM(n) OVER (PARTITION BY movie_id) AS BIGINT) AS n_tags, tag AS top_tag FROM counted
+  QUALIFY row_number() OVER (PARTITION BY movie_id ORDER BY n DESC, tag) = 1
+)
+SELECT movie_id, title IS NOT NULL AS listed, title,
+       TRY_CAST(NULLIF(regexp_extract(title, '\\(([0-9]{4})\\)$', 1), '') AS INTEGER) AS year,
+       CASE WHEN genres = '(no genres listed)' THEN [] ELSE list_filter(string_split(genres, '|'), lambda g: g <> '') END AS genres,
+       COALESCE(n_ratings, 0) AS n_ratings, mean_rating, COALESCE(n_tags, 0) AS n_tags, top_tag
+FROM movies FULL JOIN rated USING (movie_id) FULL JOIN tagged USING (movie_id)
+"""

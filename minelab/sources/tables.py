@@ -55,11 +55,15 @@ CHALLENGES = T.StructType(
     + [T.StructField("response", T.IntegerType())]
 )
 
+INTL_TAGS = T.StructType([T.StructField(f.name, T.LongType() if f.name == "movie_id" else f.dataType) for f in TAGS.fields])
+
 SCHEMAS = {
     "access_log": ACCESS_LOG,
     "movies": MOVIES,
     "ratings": RATINGS,
     "tags": TAGS,
+    "newcomer_ratings": RATINGS,
+    "intl_tags": INTL_TAGS,
     "puf_train": CHALLENGES,
     "puf_test": CHALLENGES,
 }

@@ -13,7 +13,7 @@ from datetime import date, datetime
 
 from pyspark.sql import SparkSession
 
-TABLES = ["access_log", "movies", "ratings", "tags", "puf_train", "puf_test"]
+TABLES = ["access_log", "movies", "ratings", "tags", "puf_train", "puf_test", "newcomer_ratings", "intl_tags"]
 
 
 def data_root() -> str:

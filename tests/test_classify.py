@@ -89,6 +89,47 @@ def test_tuning_small_grid(spark):
     assert scores[0] == scores[1]
 
 
+SMALL_GRIDS = {
+    "lr": {"reg_param": [0.1, 0.001], "max_iter": [10], "elastic_net": [0.0]},
+    "mlp": {"step_size": [0.03, 0.3], "max_iter": [5], "hidden": ["5,3"]},
+    "rf": {"num_trees": [3], "max_bins": [16], "max_depth": [2, 3]},
+}
+
+
+def test_cross_validation_equals_sparks(spark):
+    from pyspark.ml.tuning import CrossValidator
+
+    from minelab.functions.hashing import hash_bucket
+
+    sample = jobs.sample_challenges(spark, sf_dir("sf0.1")).limit(600).persist()
+    grids = {family: ops.grid_points(grid) for family, grid in SMALL_GRIDS.items()}
+    found = ops.cross_validate_families(sample, grids)
+    folded = ops.with_vector(sample).withColumn("fold", hash_bucket(ops.CV_FOLD_SALT, 3, "sample_id"))
+    for family, points in grids.items():
+        for point, score in zip(points, found[family]):
+            cv = CrossValidator(estimator=ops.estimator_for(family, point), estimatorParamMaps=[{}], foldCol="fold", numFolds=3,
+                                evaluator=MulticlassClassificationEvaluator(labelCol="label", metricName="f1"))
+            assert cv.fit(folded).avgMetrics[0] == pytest.approx(score, abs=0.02)
+    sample.unpersist()
+
+
+def test_benchmark_and_tuned_accuracy(spark):
+    d = sf_dir("sf0.01")
+    test_rows = jobs.valid_rows(spark, d, "test").count()
+    tuned = {r.family: r for r in jobs.tuned_classifier_accuracy(spark, d, SMALL_GRIDS).collect()}
+    benchmark = {r.family: r for r in jobs.classifier_benchmark(spark, d, SMALL_GRIDS).collect()}
+    assert set(tuned) == set(benchmark) == set(SMALL_GRIDS)
+    for family, grid in SMALL_GRIDS.items():
+        points, scores = jobs.tune(spark, d, family, grid)
+        winner = ops.params_text(points[ops.best_index(scores)])
+        assert tuned[family].params == benchmark[family].params == winner
+        assert tuned[family].cv_f1 == pytest.approx(max(scores), abs=1e-9)
+        assert abs(tuned[family].n - 0.1 * test_rows) <= 4 * (0.09 * test_rows) ** 0.5
+        assert 0 <= tuned[family].accuracy <= 1 and 0 <= benchmark[family].auc <= 1
+    table = jobs._tuning_table(spark, *jobs.tune(spark, d, "lr", SMALL_GRIDS["lr"])).collect()
+    assert [r.is_best for r in table].count(True) == 1 and max(table, key=lambda r: r.cv_f1).is_best
+
+
 def test_no_complete_rows_is_a_clear_error(spark):
     # Every odd challenge row misses a feature, so there is nothing to train on.
     with pytest.raises(ops.NoTrainingRows):

@@ -22,6 +22,7 @@ CASES = [
     ("count_distinct_raters", jobs.count_distinct_raters, jobs.COUNT_DISTINCT_RATERS_SQL),
     ("activity_cohorts", jobs.activity_cohorts, jobs.ACTIVITY_COHORTS_SQL),
     ("tag_counts", jobs.tag_counts, jobs.TAG_COUNTS_SQL),
+    ("movie_directory", jobs.movie_directory, jobs.MOVIE_DIRECTORY_SQL),
     ("merge_ratings_upsert", jobs.merge_ratings_upsert, jobs.LATEST_RATINGS_SQL),
 ]
 
