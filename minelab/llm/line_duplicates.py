@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from minelab.llm.components import posted_components
+from minelab.llm.components import may_reach, posted_components
 from minelab.llm.shingles import LOWER, distinct_by_text, mix, parity_lists, shingle_hashes, text_slices
 from minelab.llm.stored import broadcast_up_to, stored
 
@@ -58,17 +58,15 @@ def band_tokens(codes: np.ndarray, ends: np.ndarray) -> np.ndarray:
     return out
 
 
-def _lists(values: np.ndarray, ends: np.ndarray) -> pa.Array:
-    return pa.ListArray.from_arrays(ends.astype(np.int32), values.view(np.int64))
-
-
 def _bands(codes: np.ndarray, ends: np.ndarray) -> list[pa.Array]:
-    return [_lists(band_tokens(codes, ends).ravel(), np.arange(len(ends)) * BANDS)]
+    tokens = pa.ListArray.from_arrays(np.arange(len(ends), dtype=np.int32) * BANDS, band_tokens(codes, ends).view(np.int64).ravel())
+    codes, ends = distinct_by_text(codes, ends)
+    return [tokens, pa.array(np.diff(ends)), parity_lists(mix(codes), ends)]
 
 
-def _sets(codes: np.ndarray, ends: np.ndarray) -> list[pa.Array]:
-    codes, ends = distinct_by_text(codes, ends)
-    return [_lists(codes, ends), pa.array(np.diff(ends)), parity_lists(mix(codes), ends)]
+def _runs(codes: np.ndarray, ends: np.ndarray) -> list[pa.Array]:
+    codes, ends = distinct_by_text(codes >> np.uint64(32), ends)
+    return [pa.ListArray.from_arrays(ends.astype(np.int32), codes.astype(np.uint32).view(np.int32))]
 
 
 def _of_lines(lines: DataFrame, make: Callable[[np.ndarray, np.ndarray], list[pa.Array]], schema: str) -> DataFrame:
@@ -101,19 +99,23 @@ def fuzzy_line_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
     places = stored(lines.select("doc_id", "line_no", node.alias("node")), "lines")
     repeated = lines.select(node.alias("node"), "line").where("node is not null").groupBy("node").agg(F.first("line").alias("line"))
     different = stored(repeated, "different_lines")
-    tokens = stored(_of_lines(different, _bands, "tokens array<long>"), "bands").select("node", F.explode("tokens").alias("token"))
+    signed = stored(_of_lines(different, _bands, "tokens array<long>, size long, parities array<long>"), "signed_lines")
+    tokens = signed.select("node", F.explode("tokens").alias("token"))
     shared = tokens.groupBy("token").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
     posted = tokens.join(shared, "token")
     weight = posted.groupBy("node").agg(F.sum(F.log("n")).alias("weight"))
     posted = stored(posted.join(weight, "node").select("node", "token", "weight"), "posted_lines")
-    nodes = broadcast_up_to(BROADCAST_IDS, stored(posted.select("node").distinct(), "line_nodes"))
-    sets = stored(_of_lines(different.join(nodes, "node", "left_semi"), _sets,
-                            "runs array<long>, size long, parities array<long>"), "line_runs")
+    sets = signed.select("node", "size", "parities")
 
     def confirm(pairs: DataFrame) -> DataFrame:
-        a, b = (sets.select(F.col("node").alias(x), F.col("runs").alias(f"runs_{x}")) for x in "ab")
+        """The links among ``pairs``: full sets are made only of lines whose sizes and parities allow a link."""
+        x, y = (sets.select(F.col("node").alias(node), F.struct("size", "parities").alias(f"{node}_set")) for node in "ab")
+        pairs = stored(pairs.join(x, "a").join(y, "b").where(may_reach(F.col("a_set"), F.col("b_set"), PERCENT)).select("a", "b"), "line_pairs")
+        nodes = stored(pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct(), "line_nodes")
+        runs = stored(_of_lines(different.join(broadcast_up_to(BROADCAST_IDS, nodes), "node", "left_semi"), _runs, "runs array<int>"), "line_runs")
+        x, y = (runs.select(F.col("node").alias(node), F.col("runs").alias(f"runs_{node}")) for node in "ab")
         both = F.size(F.array_intersect("runs_a", "runs_b"))
-        return pairs.join(a, "a").join(b, "b").where(
+        return pairs.join(x, "a").join(y, "b").where(
             100 * both >= PERCENT * (F.size("runs_a") + F.size("runs_b") - both)).select("a", "b")
 
     parts = posted_components(posted, confirm, sets, PERCENT)
