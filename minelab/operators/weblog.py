@@ -87,6 +87,55 @@ def host_visits(log: DataFrame, gap_minutes: int = 30) -> DataFrame:
     return pieces.select("host", "visit_start", "visit_end", "requests", "bytes_total")
 
 
+#: Where a visit comes from before its first file, and goes to after its last.  Paths begin with a slash.
+VISIT_START, VISIT_END = "(start)", "(end)"
+
+
+def visit_flow(log: DataFrame, gap_minutes: int = 30) -> DataFrame:
+    """How often each path directly follows another within a visit: ``from_path, to_path, steps``.
+
+    Visits are those of :func:`host_visits`, over requests for a path only; requests of
+    the same second are in the order of file and line.  A visit also takes a step from
+    ``(start)`` to its first path and one from its last path to ``(end)``.  Copies of a
+    line count once.
+
+    Requests are put in order within each minute of a host, so a busy host is spread
+    over many tasks; then the last request of each minute meets the first of the next one.
+    """
+    path = F.substring_index(W.request_target("request"), "?", 1)
+    lines = log.select("host", "ts", "file_name", "line_no", path.alias("path")).where(
+        F.col("host").isNotNull() & F.col("ts").isNotNull() & F.col("path").startswith("/"))
+    lines = lines.withColumn("minute", F.col("ts") - F.make_dt_interval(secs=F.second("ts")))
+    in_order = Window.partitionBy("host", "minute").orderBy("ts", "file_name", "line_no")
+    line = F.struct("ts", "file_name", "line_no", "path")
+    lines = lines.withColumn("before", F.lag(line).over(in_order)).withColumn("is_last", F.lead("path").over(in_order).isNull())
+    # Copies of a line follow each other.
+    copied = (F.col("before.file_name") == F.col("file_name")) & (F.col("before.line_no") == F.col("line_no"))
+    inside = lines.where(F.col("before").isNotNull() & ~copied).select(
+        F.col("before.ts").alias("from_ts"), F.col("before.path").alias("from_path"), F.col("ts").alias("to_ts"), F.col("path").alias("to_path"))
+
+    ends = lines.where(F.col("before").isNull() | F.col("is_last")).groupBy("host", "minute").agg(
+        F.max(F.when(F.col("before").isNull(), F.struct("ts", "path"))).alias("first"),
+        F.max(F.when(F.col("is_last"), F.struct("ts", "path"))).alias("last"))
+    by_minute = Window.partitionBy("host").orderBy("minute")
+    ends = ends.withColumn("before", F.lag("last").over(by_minute)).withColumn("is_last", F.lead("minute").over(by_minute).isNull())
+    nothing = F.lit(None).cast("struct<ts:timestamp_ntz,path:string>")
+    across = ends.select(F.explode(F.when(F.col("is_last"), F.array(F.struct("before", F.col("first").alias("after")), F.struct(
+        F.col("last").alias("before"), nothing.alias("after")))).otherwise(F.array(F.struct("before", F.col("first").alias("after"))))).alias("s"))
+    across = across.select("s.before.ts", "s.before.path", "s.after.ts", "s.after.path").toDF(*inside.columns)
+
+    goes_on = F.coalesce(F.col("to_ts") - F.col("from_ts") <= F.make_dt_interval(mins=F.lit(gap_minutes)), F.lit(False))
+    steps = inside.unionByName(across).groupBy("from_path", "to_path", goes_on.alias("goes_on")).agg(F.count(F.lit(1)).alias("steps"))
+
+    def step(a: F.Column, b: F.Column) -> F.Column:
+        return F.struct(a.alias("a"), b.alias("b"))
+
+    a, b = F.col("from_path"), F.col("to_path")
+    taken = F.when(F.col("goes_on"), F.array(step(a, b))).otherwise(F.array(step(a, F.lit(VISIT_END)), step(F.lit(VISIT_START), b)))
+    steps = steps.select("steps", F.explode(taken).alias("s")).select("s.*", "steps").toDF("from_path", "to_path", "steps")
+    return steps.where("from_path is not null and to_path is not null").groupBy("from_path", "to_path").agg(F.sum("steps").alias("steps"))
+
+
 def status_code_counts(log: DataFrame) -> DataFrame:
     """Requests per status code; NULL status is one group."""
     return log.groupBy("status").agg(F.count(F.lit(1)).alias("requests"))
@@ -221,6 +270,8 @@ __all__ = [
     "weekday_extremes",
     "asset_counts",
     "asset_popularity",
+    "host_visits",
+    "visit_flow",
     "status_code_counts",
     "daily_bytes",
     "hourly_request_counts",

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from minelab.operators import ratings as ops
 from minelab.operators.ranking import scan_positions
+from minelab.operators.together import liked_together
 from minelab.session import fresh_path
 from minelab.sources.files import read_named_csv
 from minelab.sources.sinks import EpochTable, write_table
@@ -87,6 +88,11 @@ def latest_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.latest_per_pair(valid_ratings(spark, data_dir))
 
 
+def movies_liked_together(spark: SparkSession, data_dir: str, liked_from: float = 4.0, percent: int = 1) -> DataFrame:
+    """All pairs of movies that at least 1% of the users like both (a current rating of 4 or more), and how far above chance."""
+    return liked_together(latest_ratings(spark, data_dir).where(F.col("rating") >= liked_from), percent)
+
+
 def arrival_batches(ratings: DataFrame, n_batches: int) -> DataFrame:
     """Cut a table into ``n_batches`` consecutive runs of rows, in table order.
 
@@ -217,6 +223,23 @@ SELECT user_id, movie_id, rating, rated_at FROM valid
 QUALIFY row_number() OVER (PARTITION BY user_id, movie_id ORDER BY rated_at DESC, rating DESC) = 1
 """
 
+MOVIES_LIKED_TOGETHER_SQL = VALID_RATINGS_SQL + """
+, likes AS (
+  SELECT user_id, movie_id FROM (
+    SELECT * FROM valid QUALIFY row_number() OVER (PARTITION BY user_id, movie_id ORDER BY rated_at DESC, rating DESC) = 1
+  ) WHERE rating >= 4
+), liked AS (
+  SELECT movie_id, COUNT(*) AS n FROM likes GROUP BY movie_id
+), pairs AS (
+  SELECT a.movie_id AS movie_a, b.movie_id AS movie_b, COUNT(*) AS liked_both
+  FROM likes a JOIN likes b ON a.user_id = b.user_id AND a.movie_id < b.movie_id GROUP BY ALL
+), users AS (SELECT COUNT(DISTINCT user_id) AS n FROM likes)
+SELECT movie_a, movie_b, a.n AS liked_a, b.n AS liked_b, liked_both,
+       CAST(liked_both AS DOUBLE) * users.n / (CAST(a.n AS DOUBLE) * b.n) AS lift
+FROM pairs JOIN liked a ON a.movie_id = movie_a JOIN liked b ON b.movie_id = movie_b CROSS JOIN users
+WHERE 100 * liked_both >= users.n
+"""
+
 RATING_FOLDS_SQL = VALID_RATINGS_SQL + """
 SELECT user_id, movie_id, rating, rated_at,
        CAST(CAST(('0x' || substr(md5('123|' || user_id || '|' || movie_id || '|' || rated_at || '|' || CAST(rating AS VARCHAR)), 1, 8)) AS BIGINT) % 5 AS INTEGER) AS fold

@@ -58,6 +58,11 @@ def host_visits(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.host_visits(_parsed(spark, data_dir))
 
 
+def visit_flow(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often visitors request each file directly after another, and where their visits begin and end."""
+    return ops.visit_flow(_parsed(spark, data_dir))
+
+
 def status_code_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Requests per HTTP status code (NULL when the status token is not an integer)."""
     return ops.status_code_counts(_parsed(spark, data_dir))
@@ -137,6 +142,24 @@ SELECT host, MIN(ts) AS visit_start, MAX(ts) AS visit_end, COUNT(*) AS requests,
 FROM numbered GROUP BY host, visit
 """
 
+VISIT_FLOW_SQL = PARSED_LOG_SQL + r"""
+, paths AS (
+  SELECT DISTINCT host, ts, file_name, line_no, split_part(split_part(request, ' ', 2), '?', 1) AS path
+  FROM log WHERE host IS NOT NULL AND ts IS NOT NULL
+), placed AS (
+  SELECT path, lag(path) OVER w AS before, lead(path) OVER w AS after,
+         COALESCE(ts - lag(ts) OVER w <= INTERVAL 30 MINUTE, FALSE) AS follows,
+         COALESCE(lead(ts) OVER w - ts <= INTERVAL 30 MINUTE, FALSE) AS goes_on
+  FROM paths WHERE path LIKE '/%'
+  WINDOW w AS (PARTITION BY host ORDER BY ts, file_name, line_no)
+), steps AS (
+  SELECT CASE WHEN follows THEN before ELSE '(start)' END AS from_path, path AS to_path FROM placed
+  UNION ALL
+  SELECT path, '(end)' FROM placed WHERE NOT goes_on
+)
+SELECT from_path, to_path, COUNT(*) AS steps FROM steps GROUP BY ALL
+"""
+
 DAILY_REQUEST_COUNTS_SQL = PARSED_LOG_SQL + """
 SELECT date, CAST(dayofweek(date) + 1 AS INTEGER) AS day_of_week, COUNT(*) AS requests
 FROM log WHERE date IS NOT NULL GROUP BY date
