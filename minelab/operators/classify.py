@@ -13,6 +13,8 @@ import itertools
 from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 
+import numpy as np
+import pandas as pd
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import (
     LogisticRegression,
@@ -81,6 +83,18 @@ def class_one_probability(col: str = "probability") -> Column:
     return vector_to_array(F.col(col)).getItem(1)
 
 
+def parity_products(features: Column | str = "features") -> Column:
+    """For each place of an array of -1 and +1, the product of its values from there to the end.
+
+    The delay of an arbiter device is linear in these products, but not in the bits themselves.
+    """
+    @F.pandas_udf("array<int>")
+    def products(rows: pd.Series) -> pd.Series:
+        return rows.map(lambda bits: np.cumprod(bits[::-1])[::-1], na_action="ignore")
+
+    return products(features)
+
+
 # --- learners -------------------------------------------------------------------
 
 def logistic_regression(reg_param: float = 0.001, max_iter: int = 10, elastic_net: float = 0.0,

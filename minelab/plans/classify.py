@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 
 from minelab.operators import classify as ops
 from minelab.operators import metrics
-from minelab.session import fresh_path
+from minelab.session import fresh_path, materialize
 from minelab.sources.files import number_records
 from minelab.sources.sinks import write_table
 from minelab.sources.tables import CHALLENGES, read_table
@@ -83,6 +83,28 @@ def fit_logistic_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     return _fit_and_score(spark, data_dir, ops.logistic_regression(0.001, 10, 0.0))
 
 
+def parity_feature_accuracy(train: DataFrame, test: DataFrame) -> DataFrame:
+    """How well logistic regression predicts a device from its challenge bits ('raw') and from their parity products ('parity').
+
+    Both tables have ``sample_id, label, features``.  Returns ``features, n, positives, accuracy``: the test
+    rows, those with label 1 and the part predicted right, which is NULL without training or test rows.
+    """
+    train, test = (materialize(rows.select("sample_id", "label", F.col("features").alias("raw"), ops.parity_products().alias("parity")))
+                   for rows in (train, test))
+    out = None
+    for name in ("raw", "parity"):
+        seen, asked = (rows.select("sample_id", "label", F.col(name).alias("features")) for rows in (train, test))
+        try:
+            scored = ops.score(ops.fit(seen, ops.logistic_regression(0.001, 10, 0.0)), asked)
+        except ops.NoTrainingRows:
+            scored = asked.withColumn("prediction", F.lit(None).cast("double"))
+        row = scored.agg(F.count(F.lit(1)).alias("n"), F.count_if(F.col("label") == 1).alias("positives"),
+                         F.avg((F.col("label") == F.col("prediction")).cast("double")).alias("accuracy"))
+        row = row.select(F.lit(name).alias("features"), "*")
+        out = row if out is None else out.unionByName(row)
+    return out
+
+
 def fit_mlp(spark: SparkSession, data_dir: str) -> DataFrame:
     """Multilayer perceptron 128-30-10-2 (10 l-bfgs iterations) fitted on all training rows."""
     return _fit_and_score(spark, data_dir, ops.mlp((30, 10), 10, 0.03))
