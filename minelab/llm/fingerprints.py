@@ -17,6 +17,12 @@ SCALE = 4
 _LIMIT = -(2**63) + 2**64 // SCALE
 
 
+def _thinned(hashes: Column) -> Column:
+    """The hashes below the limit or, if there are none, the smallest one."""
+    return let(F.filter(hashes, lambda h: h < F.lit(_LIMIT)), lambda low: F.when(
+        (F.size(low) == 0) & (F.size(hashes) > 0), F.array(F.array_min(hashes))).otherwise(F.array_sort(F.array_distinct(low))))
+
+
 def sketch(text: Column) -> Column:
     """The sorted distinct hashes below the limit, of the lower-cased (A-Z) text's word shingles.
 
@@ -24,10 +30,7 @@ def sketch(text: Column) -> Column:
     smallest is kept, so only a text without words has an empty sketch.
     """
     tokens = F.array_remove(F.split(lower_ascii(text), r"[\x20\x09-\x0D]+"), "")
-    return let(shingles(tokens, SHINGLE_WORDS), lambda all_hashes: let(
-        F.filter(all_hashes, lambda h: h < F.lit(_LIMIT)), lambda low: F.when(
-            (F.size(low) == 0) & (F.size(all_hashes) > 0), F.array(F.array_min(all_hashes))).otherwise(
-                F.array_sort(F.array_distinct(low)))))
+    return let(shingles(tokens, SHINGLE_WORDS), _thinned)
 
 
 def likeness(a: Column, b: Column) -> Column:
@@ -37,13 +40,18 @@ def likeness(a: Column, b: Column) -> Column:
 
 
 def containment(a: Column, b: Column) -> Column:
-    """Estimated part of ``a``'s shingles that ``b`` has, for texts of any two lengths; 1 for an empty ``a``."""
-    return F.when(F.size(a) == 0, 1.0).otherwise(F.size(F.array_intersect(a, b)) / F.size(a))
+    """Estimated part of ``a``'s shingles that ``b`` has, for texts of any two lengths; 1 for an empty ``a``.
+
+    NULL if ``a`` is so short that it has no hash below the limit and ``b`` lacks the one kept
+    instead: a longer text drops that hash even if it holds all of ``a``.
+    """
+    both = F.size(F.array_intersect(a, b))
+    return F.when(F.size(a) == 0, 1.0).when((both > 0) | (F.array_min(a) < F.lit(_LIMIT)), both / F.size(a))
 
 
 def merge(a: Column, b: Column) -> Column:
-    """The sketch of both texts together."""
-    return F.array_sort(F.array_union(a, b))
+    """The sketch of both texts' shingles together."""
+    return let(F.array_union(a, b), _thinned)
 
 
 def as_text(hashes: Column) -> Column:

@@ -34,13 +34,33 @@ TEMPLATES = [
     ("gpl", "This work is licensed under the GNU General Public License, version 3"),
     ("mpl", "This Source Code Form is subject to the terms of the Mozilla Public License"),
     ("reserved", "Copyright. All rights reserved"),
+    # What file headers and license files say in full.
+    ("apache", "you may not use this file except in compliance with the License. You may obtain a copy of the License at"),
+    ("apache", "Unless required by applicable law or agreed to in writing, software distributed under the License is distributed "
+               "on an \"AS IS\" BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied"),
+    ("mit", "The above copyright notice and this permission notice shall be included in all copies or substantial portions of the Software"),
+    ("bsd", "Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer"),
+    ("bsd", "Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following "
+            "disclaimer in the documentation and/or other materials provided with the distribution"),
+    ("gpl", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License "
+            "as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version"),
+    ("lgpl", "under the terms of the GNU Lesser General Public License as published by the Free Software Foundation"),
+    ("agpl", "under the terms of the GNU Affero General Public License as published by the Free Software Foundation"),
+    ("mpl", "If a copy of the MPL was not distributed with this file, You can obtain one at"),
+    ("isc", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted"),
+    ("boost", "Distributed under the Boost Software License, Version 1.0"),
+    ("unlicense", "This is free and unencumbered software released into the public domain. Anyone is free to copy, modify, publish, use, "
+                  "compile, sell, or distribute this software"),
+    ("cc-by", "This work is licensed under a Creative Commons Attribution 4.0 International License"),
+    ("cc-by-sa", "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License"),
 ]
 
 #: Part of a template's distinct words that a block must contain.
 CONTAINMENT = 0.9
 
-#: Blocks end with a sentence or at a blank line; a notice may be wrapped over several lines.
-_BLOCK_END = r"\n\s*\n|(?<=[.!?;])\s"
+#: Sentences end so, or at a blank line; a notice may be wrapped over several lines.  A block
+#: is as many consecutive sentences as the notice has that it is compared with.
+_SENTENCE_END = r"\n\s*\n|(?<=[.!?;])\s"
 
 
 def _plain_words(text: str) -> list[str]:
@@ -88,6 +108,7 @@ def scan_licenses(docs: DataFrame, phrases: dict[str, str] = PHRASES, templates:
     by itself, also if it repeats an id or has none.  Other columns are ignored.
     """
     notices = [(i, label, sorted(set(_plain_words(text)))) for i, (label, text) in enumerate(templates)]
+    sentences = [len(re.split(_SENTENCE_END, text)) for _, text in templates]
     needed = {i: math.ceil(containment * len(t) - 1e-9) for i, _, t in notices}
     vocabulary = sorted({w for _, _, t in notices for w in t})
 
@@ -109,15 +130,23 @@ def scan_licenses(docs: DataFrame, phrases: dict[str, str] = PHRASES, templates:
     heads = []
     for i, label, t in notices:
         by_rarity = sorted(t, key=order.index)
-        heads += [(i, label, t, len(t), needed[i], word, place)
+        heads += [(i, label, sentences[i], t, len(t), needed[i], word, place)
                   for place, word in enumerate(by_rarity[: len(t) - needed[i] + 1])]
     heads = docs.sparkSession.createDataFrame(
-        heads, "template int, label string, notice array<string>, n int, needed int, word string, place int")
+        heads, "template int, label string, sentences int, notice array<string>, n int, needed int, word string, place int")
 
-    blocks = rows.where("text is not null").select("row", F.posexplode(F.split("text", _BLOCK_END)).alias("block", "text"))
-    blocks = blocks.select("row", "block", let(words(F.col("text")), lambda w: F.filter(
-        _strings(order), lambda v: F.array_contains(w, v))).alias("own"))
-    candidates = blocks.select("row", "block", "own", F.posexplode("own").alias("at", "word")).join(F.broadcast(heads), "word")
+    own = rows.where("text is not null").select("row", F.transform(F.split("text", _SENTENCE_END), lambda s: let(
+        words(s), lambda w: F.filter(_strings(order), lambda v: F.array_contains(w, v)))).alias("own"))
+
+    def runs(n: int) -> Column:
+        """The template words of every ``n`` consecutive sentences, rarest first."""
+        starts = F.sequence(F.lit(1), F.greatest(F.lit(1), F.size("own") - n + 1))
+        together = F.col("own") if n == 1 else F.transform(starts, lambda i: let(
+            F.flatten(F.slice("own", i, n)), lambda w: F.filter(_strings(order), lambda v: F.array_contains(w, v))))
+        return F.transform(together, lambda w: F.struct(F.lit(n).alias("sentences"), w.alias("own")))
+
+    blocks = own.select("row", F.explode(F.concat(*map(runs, sorted(set(sentences))))).alias("block")).select("row", "block.*")
+    candidates = blocks.select("row", "sentences", "own", F.posexplode("own").alias("at", "word")).join(F.broadcast(heads), ["word", "sentences"])
     candidates = candidates.where(F.least(F.col("n") - F.col("place"), F.size("own") - F.col("at")) >= F.col("needed"))
     part = F.size(F.array_intersect("own", "notice")) / F.col("n")
     noticed = candidates.select("row", "label", part.alias("part")).where(F.col("part") >= containment - 1e-9)

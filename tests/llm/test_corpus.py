@@ -157,6 +157,43 @@ def test_license_notices_wrapped_over_lines(spark):
     assert [found[i].labels for i in range(5)] == ["mit", "bsd", "bsd,mit", "", ""]
 
 
+def test_every_notice_is_found_in_its_own_words(spark):
+    rng = random.Random(8)
+    texts = []
+    for label, notice in licenses.TEMPLATES:
+        w = notice.split()
+        wrapped = "".join(x + rng.choice([" ", " ", "\n"]) for x in w)
+        texts += [(label, f"Some words before. {notice}. Others after."), (label, f"Before.\n\n{wrapped}\n\nAfter")]
+        texts.append((None, "x. " + " ".join(w[: len(w) // 2])))
+    found = by_id(licenses.scan_licenses(frame(spark, [(i, t, "en", "s") for i, (_, t) in enumerate(texts)]), phrases={"no such phrase": "none"}))
+
+    def brute(text):
+        """Labels by comparing each notice with all runs of as many sentences as it has."""
+        got = set()
+        parts = re.split(r"\n\s*\n|(?<=[.!?;])\s", text)
+        for label, notice in licenses.TEMPLATES:
+            own = set(words(notice))
+            n = len(re.split(r"\n\s*\n|(?<=[.!?;])\s", notice))
+            for i in range(max(1, len(parts) - n + 1)):
+                if 10 * len(own & {w for p in parts[i:i + n] for w in words(p)}) >= 9 * len(own):
+                    got.add(label)
+        return ",".join(sorted(got))
+
+    for i, (label, text) in enumerate(texts):
+        assert found[i].labels == brute(text), text
+        assert label is None or label in found[i].labels.split(",")
+
+
+def test_containment_of_short_texts(spark):
+    rng = random.Random(9)
+    long = [str(rng.random()) for _ in range(2000)]
+    rows = [(" ".join(long[i:i + 6]), " ".join(long)) for i in range(0, 1900, 20)]
+    a, b = (fingerprints.sketch(F.col(c)) for c in ("a", "b"))
+    got = spark.createDataFrame(rows, "a string, b string").select(
+        fingerprints.containment(a, b).alias("part"), (fingerprints.merge(a, b) == b).alias("same")).collect()
+    assert {r.part for r in got} == {1.0, None} and all(r.same for r in got)
+
+
 def test_fingerprints_of_edited_texts(docs, rows, empty):
     found = by_id(jobs.edited_fingerprints(docs))
     texts = sorted(((i, t or "") for i, t, *_ in rows), reverse=True)
