@@ -156,12 +156,12 @@ def plan_hourly_traffic(spark: SparkSession, data_dir: str, root: str | None = N
     event = F.make_timestamp(F.year(ts), F.month(ts), F.dayofmonth(ts), F.hour(ts), F.minute(ts),
                              F.second(ts), F.lit("UTC"))
     windowed = (
-        log.select(event.alias("event"), F.date_trunc("hour", ts).alias("hour_start"))
+        log.select(event.alias("event"), (ts - F.make_dt_interval(mins=F.minute(ts), secs=F.second(ts))).alias("hour_start"))
         .withWatermark("event", lateness)
         .groupBy(F.window("event", "1 hour").alias("w"), "hour_start")
         .agg(F.count(F.lit(1)).alias("requests"))
-        .select(F.col("hour_start").cast("timestamp_ntz").alias("window_start"),
-                (F.col("hour_start").cast("timestamp_ntz") + F.expr("INTERVAL 1 HOUR")).alias("window_end"),
+        .select(F.col("hour_start").alias("window_start"),
+                (F.col("hour_start") + F.expr("INTERVAL 1 HOUR")).alias("window_end"),
                 "requests")
     )
     sink = EpochTable(spark, f"{base}/windows", WINDOWS)

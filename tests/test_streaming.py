@@ -104,6 +104,15 @@ def test_hourly_windows(spark, tmp_path):
     assert len(out) >= len(exact) - 8
 
 
+def test_hourly_windows_of_a_night_when_clocks_change(spark, tmp_path):
+    # At 2 o'clock on 9 March 2025 clocks in New York, the session's time zone, went to 3; the server's did not.
+    lines = [f'h - - [09/Mar/2025:{clock} -0500] "GET /a HTTP/1.0" 200 1' for clock in ("02:10:00", "02:59:59", "03:00:00", "23:00:00")]
+    spark.createDataFrame([("f", i, line) for i, line in enumerate(lines)], "file_name string, line_no long, value string").coalesce(1).write.parquet(
+        str(tmp_path / "access_log.parquet"))
+    out = slogs.stream_hourly_traffic(spark, str(tmp_path), str(tmp_path / "h")).collect()
+    assert sorted((r["window_start"].hour, r["window_end"].hour, r["requests"]) for r in out) == [(2, 3, 2), (3, 4, 1)]
+
+
 def test_epoch_table_snapshots(spark, tmp_path):
     from pyspark.sql import types as T
 
