@@ -1,9 +1,16 @@
 """Near-equal lines of documents, by MinHash over character shingles.
 
-Equal lines form a class at once.  Each class is posted under ``BANDS`` bands of
-``ROWS`` coordinates; two lines whose shingle sets have 0.8 of their union in common
-share a band in 99 of 100 cases.  Shared bands are confirmed on the full sets, and
-links joined into components, of which one line is kept.
+Equal lines form a class at once.  Each class is posted under bands of MinHash
+coordinates, and lines that share a band are confirmed on their full sets:
+
+* *runs*: bands are made of ``RUN`` consecutive bytes.  Lines that have 0.8 of their
+  shingles in common also share long runs, while unrelated lines share many
+  shingles but hardly a run, so the candidates do not grow with the square of the lines;
+* *shingles*: lines of few different shingles, which can be near-equal without a common run,
+  are posted under bands of shingles too.
+
+Two lines that should be linked share a band in about 99 of 100 cases.  Links are joined into
+components, of which one line is kept.
 """
 
 from __future__ import annotations
@@ -12,7 +19,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from minelab.llm.components import may_reach, posted_components
@@ -22,8 +29,17 @@ from minelab.llm.stored import broadcast_up_to, stored
 #: Characters of a shingle.
 SHINGLE = 4
 BANDS, ROWS = 12, 5
+#: Bytes of a run.
+RUN = 12
+RUN_BANDS, RUN_ROWS = 16, 2
+#: Lines of at most so many different shingles are posted under bands of shingles, and those
+#: that have each shingle twice on average: only they can be near-equal by chance.
+FEW_SHINGLES = 44
 PERCENT = 80
 
+#: Bytes of lines hashed at a time, which fit a processor's cache.
+SLICE_BYTES = 1 << 17
+
 #: Ids of lines that a join may send to every task.
 BROADCAST_IDS = 2_000_000
 
@@ -45,23 +61,67 @@ def shingle_codes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np
     return shingle_hashes(mix(found), ends, SHINGLE)
 
 
-def band_tokens(codes: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """One row of ``BANDS`` numbers for each line; lines share one if all its coordinates agree."""
+def run_codes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of each line's runs of ``RUN`` bytes (A-Z lower-cased), and their offsets; a shorter line has none."""
+    counts = np.maximum(np.diff(offsets) - (RUN - 1), 0)
+    ends = np.concatenate([[0], np.cumsum(counts)])
+    eight = np.ndarray(len(data) + RUN - 8, "<u8", np.concatenate([LOWER[data], np.zeros(RUN, np.uint8)]), 0, (1,))
+    first, last = mix(np.arange(1, 3, dtype=np.uint64)) | np.uint64(1)
+    codes = eight[: len(data)] * first + eight[RUN - 8 :] * last
+    return codes[np.arange(ends[-1]) + np.repeat(offsets[:-1] - ends[:-1], counts)], ends
+
+
+def has_few_shingles(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """Whether a line has few different shingles, at all or for its length, told by its runs of four bytes.
+
+    Each run marks one of as many places as the line has bytes.  Different runs may share a place, so the
+    marks are at most as many as the runs: no line of up to ``FEW_SHINGLES`` is missed.
+    """
+    sizes = np.diff(offsets)
+    four = np.ndarray(len(data), "<u4", np.concatenate([LOWER[data], np.zeros(4, np.uint8)]), 0, (1,))
+    spread = (four * np.uint32(0x9E3779B1)).astype(np.uint64) * np.repeat(sizes.astype(np.uint64), sizes)
+    marks = np.zeros(len(data), bool)
+    marks[(spread >> np.uint64(32)).astype(np.int64) + np.repeat(offsets[:-1], sizes)] = True
+    marked, characters = (np.diff(np.concatenate([[0], np.cumsum(x)])[offsets]) for x in (marks, (data & 0xC0) != 0x80))
+    return (marked * characters <= FEW_SHINGLES * sizes) | (5 * marked <= 2 * sizes)
+
+
+def band_tokens(codes: np.ndarray, ends: np.ndarray, bands: int = BANDS, rows: int = ROWS) -> np.ndarray:
+    """One row of ``bands`` numbers for each line; lines share one if all its ``rows`` coordinates agree."""
     full = np.flatnonzero(np.diff(ends))
-    out = np.zeros((len(ends) - 1, BANDS), np.uint64)
+    out = np.zeros((len(ends) - 1, bands), np.uint64)
     if len(full):
         hashes = (mix(codes) >> np.uint64(32)).astype(np.uint32)
-        factors = (mix(np.arange(500, 500 + BANDS * ROWS, dtype=np.uint64)) >> np.uint64(32)).astype(np.uint32) | np.uint32(1)
-        for i in range(BANDS * ROWS):
+        factors = (mix(np.arange(500, 500 + bands * rows, dtype=np.uint64)) >> np.uint64(32)).astype(np.uint32) | np.uint32(1)
+        for i in range(bands * rows):
             low = np.minimum.reduceat(hashes * factors[i], ends[full])
-            out[full, i // ROWS] = mix(out[full, i // ROWS] * np.uint64(31) + low + np.uint64(i + 1))
+            out[full, i // rows] = mix(out[full, i // rows] * np.uint64(31) + low + np.uint64(i + 1))
     return out
 
 
-def _bands(codes: np.ndarray, ends: np.ndarray) -> list[pa.Array]:
-    tokens = pa.ListArray.from_arrays(np.arange(len(ends), dtype=np.int32) * BANDS, band_tokens(codes, ends).view(np.int64).ravel())
+def _posted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """``node`` and ``token`` for each band of the lines; a line that a batch repeats is posted once."""
+    def posted(nodes: np.ndarray, tokens: np.ndarray) -> pa.RecordBatch:
+        columns = [np.repeat(nodes, tokens.shape[1]), tokens.view(np.int64).ravel()]
+        return pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["node", "token"])
+
+    for batch in batches:
+        nodes, first = np.unique(batch.column("node").to_numpy(zero_copy_only=False), return_index=True)
+        lines = batch.column("line").take(pa.array(first))
+        few = []
+        for row, end, data, offsets in text_slices(lines, SLICE_BYTES):
+            codes, ends = run_codes(data, offsets)
+            long = np.diff(ends) > 0
+            yield posted(nodes[row:end][long], band_tokens(codes, ends, RUN_BANDS, RUN_ROWS)[long])
+            few.append(row + np.flatnonzero(has_few_shingles(data, offsets)))
+        few = np.concatenate(few) if few else first[:0]
+        for row, end, data, offsets in text_slices(lines.take(pa.array(few)), SLICE_BYTES):
+            yield posted(nodes[few[row:end]], band_tokens(*shingle_codes(data, offsets)))
+
+
+def _sizes(codes: np.ndarray, ends: np.ndarray) -> list[pa.Array]:
     codes, ends = distinct_by_text(codes, ends)
-    return [tokens, pa.array(np.diff(ends)), parity_lists(mix(codes), ends)]
+    return [pa.array(np.diff(ends)), parity_lists(mix(codes), ends)]
 
 
 def _runs(codes: np.ndarray, ends: np.ndarray) -> list[pa.Array]:
@@ -97,15 +157,18 @@ def fuzzy_line_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
         F.col(id_col).alias("doc_id"), F.posexplode(F.split(F.col(text_col).cast("string"), "\n")).alias("line_no", "line"))
     node = F.when(F.trim("line") != "", F.xxhash64("line"))
     places = stored(lines.select("doc_id", "line_no", node.alias("node")), "lines")
-    repeated = lines.select(node.alias("node"), "line").where("node is not null").groupBy("node").agg(F.first("line").alias("line"))
-    different = stored(repeated, "different_lines")
-    signed = stored(_of_lines(different, _bands, "tokens array<long>, size long, parities array<long>"), "signed_lines")
-    tokens = signed.select("node", F.explode("tokens").alias("token"))
-    shared = tokens.groupBy("token").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
-    posted = tokens.join(shared, "token")
-    weight = posted.groupBy("node").agg(F.sum(F.log("n")).alias("weight"))
-    posted = stored(posted.join(weight, "node").select("node", "token", "weight"), "posted_lines")
-    sets = signed.select("node", "size", "parities")
+    lines = lines.select(node.alias("node"), "line").where("node is not null")
+    same = Window.partitionBy("token")
+    tokens = lines.mapInArrow(_posted, "node long, token long").select(
+        "node", "token", F.min("node").over(same).alias("least"), F.max("node").over(same).alias("greatest"))
+    tokens = stored(tokens.where("least < greatest").select("node", "token").distinct(), "shared_tokens")
+    shared = tokens.groupBy("token").agg(F.count(F.lit(1)).alias("n"))
+    weight = tokens.join(shared, "token").groupBy("node").agg(F.sum(F.log("n")).alias("weight"))
+    posted = stored(tokens.join(weight, "node").select("node", "token", "weight"), "posted_lines")
+    # Of the texts, only those of lines that share a token are shuffled.
+    nodes = broadcast_up_to(BROADCAST_IDS, stored(weight.select("node"), "posted_nodes"))
+    different = stored(lines.join(nodes, "node", "left_semi").groupBy("node").agg(F.first("line").alias("line")), "different_lines")
+    sets = stored(_of_lines(different, _sizes, "size long, parities array<long>"), "line_sizes")
 
     def confirm(pairs: DataFrame) -> DataFrame:
         """The links among ``pairs``: full sets are made only of lines whose sizes and parities allow a link."""

@@ -3,17 +3,20 @@
 from __future__ import annotations
 
 import hashlib
+import itertools
 import os
 import random
 import re
 import zlib
+from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from minelab.llm import fingerprints, jobs, licenses, mixing, quality, shingles, token_files
+from minelab.llm import fingerprints, jobs, licenses, line_duplicates, mixing, quality, shingles, token_files
 from minelab.llm.components import connected_components, may_reach
 from minelab.llm.decontamination import find_contamination
 from minelab.llm.language import fit_language_model, identify_languages
@@ -305,6 +308,22 @@ def test_short_lines_with_one_changed_character(spark):
     assert {(i, i + 1) for i, line in enumerate(lines) if i % 2 == 0 and len(line) >= 40} <= linked
 
 
+def test_unrelated_lines_share_no_band():
+    rng = random.Random(4)
+    syllables = ["the", "an", "er", "in", "tion", "ed", "ou", "ha", "re", "st"]  # invented text of very common letters
+    lines = ["".join(rng.choice(syllables) + " " * (rng.random() < 0.4) for _ in range(150)) for _ in range(4000)]
+    edited = [line[:100] + "7" + line[101:] for line in lines[:200]]
+    digits = ["".join(rng.choice("01") for _ in range(300)) for _ in range(2)]
+    lines += edited + digits
+    batch = pa.RecordBatch.from_arrays([pa.array(range(len(lines)), pa.int64()), pa.array(lines)], names=["node", "line"])
+    found = defaultdict(set)
+    for out in line_duplicates._posted(iter([batch])):
+        for node, token in zip(*(column.to_pylist() for column in out.columns)):
+            found[token].add(node)
+    pairs = {pair for nodes in found.values() for pair in itertools.combinations(sorted(nodes), 2)}
+    assert {(i, 4000 + i) for i in range(200)} | {(4200, 4201)} <= pairs and len(pairs) < 400
+
+
 def test_languages_held_out(spark, docs, empty):
     sf = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
     table = spark.read.parquet(f"{sf}/documents.parquet").select("doc_id", "lang")
