@@ -173,10 +173,24 @@ def estimator_for(family: str, point: dict):
     raise ValueError(family)
 
 
-def _inert(family: str, point: dict) -> dict:
-    """The grid point with axes the learner ignores removed (l-bfgs ignores the step size)."""
+def _spread(train: DataFrame) -> float:
+    """At most so many different values has any feature, by the range of all of them; infinite unless they are integers."""
+    if train.schema["features"].dataType.simpleString() not in ("array<int>", "array<bigint>"):
+        return float("inf")
+    low, high = train.agg(F.min(F.array_min("features")), F.max(F.array_max("features"))).first()
+    return float("inf") if low is None else high - low + 1
+
+
+def _inert(family: str, point: dict, spread: float = float("inf")) -> dict:
+    """The grid point with axes the learner ignores removed.
+
+    l-bfgs ignores the step size.  A forest splits between all values of a feature if it has a bin for
+    each; up to 100 bins it looks for them in the same rows, so more bins give the same trees.
+    """
     if family == "mlp":
         return {k: v for k, v in point.items() if k != "step_size"}
+    if family == "rf" and spread <= point["max_bins"] <= 100:
+        return {k: v for k, v in point.items() if k != "max_bins"}
     return point
 
 
@@ -195,11 +209,12 @@ def cross_validate_families(train: DataFrame, grids: dict[str, list[dict]], fold
     data = with_vector(train.select("sample_id", "label", "features"))
     data = data.select("label", "vec", hash_bucket(CV_FOLD_SALT, folds, "sample_id").alias("fold")).persist()
     evaluator = MulticlassClassificationEvaluator(labelCol="label", predictionCol="prediction", metricName=metric)
+    spread = _spread(train) if "rf" in grids else float("inf")
     points: list[tuple[str, dict]] = []
     for family, grid in grids.items():
         for point in grid:
-            if (family, _inert(family, point)) not in points:
-                points.append((family, _inert(family, point)))
+            if (family, _inert(family, point, spread)) not in points:
+                points.append((family, _inert(family, point, spread)))
     totals = [0.0] * len(points)
     with ThreadPoolExecutor(max_workers=parallelism) as pool:
         for fold in range(folds):
@@ -207,14 +222,14 @@ def cross_validate_families(train: DataFrame, grids: dict[str, list[dict]], fold
 
             def measure(task: tuple[str, dict]) -> float:
                 family, point = task
-                full = next(p for p in grids[family] if _inert(family, p) == point)
+                full = next(p for p in grids[family] if _inert(family, p, spread) == point)
                 return evaluator.evaluate(estimator_for(family, full).fit(learn).transform(check))
 
             totals = [total + found for total, found in zip(totals, pool.map(measure, points))]
             learn.unpersist()
             check.unpersist()
     data.unpersist()
-    return {family: [totals[points.index((family, _inert(family, p)))] / folds for p in grid] for family, grid in grids.items()}
+    return {family: [totals[points.index((family, _inert(family, p, spread)))] / folds for p in grid] for family, grid in grids.items()}
 
 
 def cross_validate(train: DataFrame, family: str, grid: list[dict], folds: int = 3, metric: str = "f1",

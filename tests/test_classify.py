@@ -113,6 +113,21 @@ def test_cross_validation_equals_sparks(spark):
     sample.unpersist()
 
 
+def test_forests_that_differ_only_in_spare_bins_are_fitted_once(spark, monkeypatch):
+    sample = jobs.sample_challenges(spark, sf_dir("sf0.1")).limit(300).persist()
+    grid = ops.grid_points({"num_trees": [2], "max_bins": [16, 32], "max_depth": [3]})
+    few, more = (ops.fit(sample, ops.estimator_for("rf", point)).stages[0].toDebugString.split("\n", 1)[1] for point in grid)
+    assert few == more
+    made, make = [], ops.estimator_for
+    monkeypatch.setattr(ops, "estimator_for", lambda family, point: made.append(point) or make(family, point))
+    scores = ops.cross_validate(sample, "rf", grid)
+    assert len(made) == 3 and scores[0] == scores[1]
+    wide = sample.withColumn("features", F.transform("features", lambda x: x * F.col("sample_id").cast("int")))
+    ops.cross_validate(wide, "rf", grid)
+    assert len(made) == 9
+    sample.unpersist()
+
+
 def test_benchmark_and_tuned_accuracy(spark):
     d = sf_dir("sf0.01")
     test_rows = jobs.valid_rows(spark, d, "test").count()
