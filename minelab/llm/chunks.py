@@ -18,8 +18,8 @@ from tokenizers import Tokenizer
 #: Python takes the control characters 1C to 1F for white space, the tokenizers do not.
 CHUNKS = re.compile(r"[^\S\x1c-\x1f]*[\S\x1c-\x1f]+|[^\S\x1c-\x1f]+")
 
-#: About 70 MB of chunks for each Python worker.
-MEMORY_ENTRIES = 400_000
+#: About 200 MB of chunks for each Python worker; merging a chunk anew costs far more than looking it up.
+MEMORY_ENTRIES = 1_200_000
 
 _MARKS = ".,;:!?"
 #: Letters up to here have kept their Unicode class in all versions.

@@ -9,7 +9,7 @@ import numpy as np
 from tokenizers import Tokenizer
 
 from minelab.llm import token_counts, token_files
-from minelab.llm.chunks import CHUNKS, read_tokenizer
+from minelab.llm.chunks import CHUNKS, ChunkMemory, read_tokenizer
 from minelab.llm.language import fit_language_model, identify_languages
 
 #: Letters whose lower case has a combining mark, white space of all kinds, marks, digits, other scripts.
@@ -39,3 +39,11 @@ def test_language_columns_with_clashing_names(spark):
     for r in found.collect():
         assert (r.lang_pred, r.lang_rejected) == ((r.lang, False) if r.doc_id < 100 else ("und", True))
         assert (r["_letters"], r.found) == ("x", "y")
+
+
+def test_a_million_chunks_are_made_once():
+    made = []
+    memory = ChunkMemory(lambda chunk: made.append(chunk) or 1)
+    for _ in range(2):
+        assert sum(memory[f" {i}"] for i in range(1_000_000)) == 1_000_000
+    assert len(made) == 1_000_000
