@@ -39,7 +39,8 @@ def connected_components(links: DataFrame) -> DataFrame:
             .union(least.select("u", "m")).distinct(), "links")
 
 
-def posted_components(posted: DataFrame, confirm: Callable[[DataFrame], DataFrame], sets: DataFrame, percent: int) -> DataFrame:
+def posted_components(posted: DataFrame, confirm: Callable[[DataFrame], DataFrame], sets: DataFrame, percent: int,
+                      couples: DataFrame | None = None) -> DataFrame:
     """Components of nodes that are linked if they share a token and ``confirm`` agrees.
 
     ``posted`` has ``node``, ``token`` and ``weight``; ``confirm`` takes pairs ``(a, b)`` with
@@ -50,11 +51,13 @@ def posted_components(posted: DataFrame, confirm: Callable[[DataFrame], DataFram
     components is missed.  Of these pairs, :func:`may_reach` lets only those through
     whose sets can have ``percent`` % of their union in common, and each only under the
     first token that both have.  ``sets`` has the ``size`` and ``parities`` of each ``node``;
-    a node has few tokens, each once.
+    a node has few tokens, each once.  ``couples`` are further pairs ``(a, b)`` to confirm: those
+    of tokens that only two nodes have need not be posted.
     """
     hubs = posted.groupBy("token").agg(F.max(F.struct("weight", "node"))["node"].alias("hub"))
     pairs = posted.join(hubs, "token").where("node <> hub").select(
-        F.least("node", "hub").alias("a"), F.greatest("node", "hub").alias("b")).distinct()
+        F.least("node", "hub").alias("a"), F.greatest("node", "hub").alias("b"))
+    pairs = (pairs if couples is None else pairs.union(couples)).distinct()
     parts = stored(connected_components(confirm(pairs)), "hub_components")
     main = hubs.join(parts.withColumnRenamed("node", "hub"), "hub", "left").select(
         "token", F.coalesce("component", "hub").alias("main"))
@@ -78,12 +81,12 @@ def posted_components(posted: DataFrame, confirm: Callable[[DataFrame], DataFram
     return connected_components(parts.select(F.col("node").alias("a"), F.col("component").alias("b")).union(confirm(pairs)))
 
 
-def may_reach(x: Column, y: Column, percent: int) -> Column:
+def may_reach(x: Column, y: Column, percent: int, words: int = PARITY_WORDS) -> Column:
     """Whether two sets can have ``percent`` % of their union in common, by ``size`` and ``parities``.
 
     Each element that only one set has flips one parity bit, so the sets differ in
     at least as many elements as bits.  It never rules out a pair that reaches ``percent``.
     """
-    differ = sum((F.bit_count(x["parities"][i].bitwiseXOR(y["parities"][i])) for i in range(PARITY_WORDS)), F.lit(0))
+    differ = sum((F.bit_count(x["parities"][i].bitwiseXOR(y["parities"][i])) for i in range(words)), F.lit(0))
     apart = F.greatest(differ, F.abs(x["size"] - y["size"]))
     return (100 + percent) * apart <= (100 - percent) * (x["size"] + y["size"])

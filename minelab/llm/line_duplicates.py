@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from minelab.llm.components import may_reach, posted_components
-from minelab.llm.shingles import LOWER, distinct_by_text, mix, parity_lists, shingle_hashes, text_slices
+from minelab.llm.shingles import LOWER, PARITY_WORDS, mix, shingle_hashes, text_slices
 from minelab.llm.stored import broadcast_up_to, stored
 
 #: Characters of a shingle.
@@ -37,6 +37,12 @@ RUN_BANDS, RUN_ROWS = 16, 2
 FEW_SHINGLES = 44
 PERCENT = 80
 
+#: 64-bit words of the parity bits that rule out pairs before full sets are made.  Edited copies of one line
+#: often have a little less than ``PERCENT`` % in common with each other; with fewer bits most such pairs pass.
+FINE_WORDS = 2 * PARITY_WORDS
+#: Bits of a shingle's code in a set; the others number the lines of a slice, of which none is empty.
+SET_BITS = 46
+
 #: Bytes of lines hashed at a time, which fit a processor's cache.
 SLICE_BYTES = 1 << 17
 
@@ -93,8 +99,9 @@ def band_tokens(codes: np.ndarray, ends: np.ndarray, bands: int = BANDS, rows: i
     if len(full):
         hashes = (mix(codes) >> np.uint64(32)).astype(np.uint32)
         factors = (mix(np.arange(500, 500 + bands * rows, dtype=np.uint64)) >> np.uint64(32)).astype(np.uint32) | np.uint32(1)
+        spread = np.empty_like(hashes)
         for i in range(bands * rows):
-            low = np.minimum.reduceat(hashes * factors[i], ends[full])
+            low = np.minimum.reduceat(np.multiply(hashes, factors[i], out=spread), ends[full])
             out[full, i // rows] = mix(out[full, i // rows] * np.uint64(31) + low + np.uint64(i + 1))
     return out
 
@@ -119,13 +126,39 @@ def _posted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield posted(nodes[few[row:end]], band_tokens(*shingle_codes(data, offsets)))
 
 
+def distinct_codes(codes: np.ndarray, ends: np.ndarray, bits: int) -> tuple[np.ndarray, np.ndarray]:
+    """The sorted distinct codes of each line, and their offsets.
+
+    Of a code the first ``bits`` bits are kept, below the number of its line in the slice: so all lines are sorted at once.
+    """
+    line = np.repeat(np.arange(len(ends) - 1, dtype=np.uint64), np.diff(ends))
+    codes = np.sort((line << np.uint64(bits)) | (codes >> np.uint64(64 - bits)))
+    codes = codes[np.concatenate([[True], codes[1:] != codes[:-1]])[: len(codes)]]
+    return codes, np.searchsorted(codes, np.arange(len(ends), dtype=np.uint64) << np.uint64(bits))
+
+
+def _parities(codes: np.ndarray, n_lines: int) -> np.ndarray:
+    """One row of ``FINE_WORDS`` numbers for each line: each of its distinct codes of ``SET_BITS`` bits flips one of their bits."""
+    out = np.zeros(n_lines * FINE_WORDS, np.uint64)
+    word = (codes >> np.uint64(SET_BITS - FINE_WORDS.bit_length() + 1)).astype(np.int64)
+    first = np.flatnonzero(np.diff(word, prepend=-1))
+    out[word[first]] = np.bitwise_xor.reduceat(np.uint64(1) << (codes & np.uint64(63)), first)
+    return out.reshape(n_lines, FINE_WORDS)
+
+
+def _lists(rows: np.ndarray) -> pa.Array:
+    n, width = rows.shape
+    return pa.ListArray.from_arrays(np.arange(n + 1, dtype=np.int32) * width, rows.view(np.int64).ravel())
+
+
 def _sizes(codes: np.ndarray, ends: np.ndarray) -> list[pa.Array]:
-    codes, ends = distinct_by_text(codes, ends)
-    return [pa.array(np.diff(ends)), parity_lists(mix(codes), ends)]
+    codes, ends = distinct_codes(codes, ends, SET_BITS)
+    fine = _parities(codes, len(ends) - 1)
+    return [pa.array(np.diff(ends)), _lists(np.bitwise_xor(fine[:, :PARITY_WORDS], fine[:, PARITY_WORDS:])), _lists(fine)]
 
 
 def _runs(codes: np.ndarray, ends: np.ndarray) -> list[pa.Array]:
-    codes, ends = distinct_by_text(codes >> np.uint64(32), ends)
+    codes, ends = distinct_codes(codes, ends, 32)
     return [pa.ListArray.from_arrays(ends.astype(np.int32), codes.astype(np.uint32).view(np.int32))]
 
 
@@ -135,7 +168,7 @@ def _of_lines(lines: DataFrame, make: Callable[[np.ndarray, np.ndarray], list[pa
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for row, end, data, offsets in text_slices(batch.column("line")):
+            for row, end, data, offsets in text_slices(batch.column("line"), SLICE_BYTES):
                 made = make(*shingle_codes(data, offsets))
                 yield pa.RecordBatch.from_arrays([batch.column("node").slice(row, end - row), *made], names=names)
 
@@ -160,28 +193,31 @@ def fuzzy_line_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
     lines = lines.select(node.alias("node"), "line").where("node is not null")
     same = Window.partitionBy("token")
     tokens = lines.mapInArrow(_posted, "node long, token long").select(
-        "node", "token", F.min("node").over(same).alias("least"), F.max("node").over(same).alias("greatest"))
-    tokens = stored(tokens.where("least < greatest").select("node", "token").distinct(), "shared_tokens")
-    shared = tokens.groupBy("token").agg(F.count(F.lit(1)).alias("n"))
-    weight = tokens.join(shared, "token").groupBy("node").agg(F.sum(F.log("n")).alias("weight"))
-    posted = stored(tokens.join(weight, "node").select("node", "token", "weight"), "posted_lines")
+        "node", "token", F.min("node").over(same).alias("a"), F.max("node").over(same).alias("b"))
+    tokens = stored(tokens.where("a < b").distinct().withColumn("n", F.count(F.lit(1)).over(same)), "shared_tokens")
+    # Most shared tokens have two lines only: these pairs are compared as they are.
+    couples = tokens.where("n = 2 and node = a").select("a", "b")
+    weight = F.sum(F.log("n")).over(Window.partitionBy("node"))
+    posted = stored(tokens.where("n > 2").select("node", "token", weight.alias("weight")), "posted_lines")
     # Of the texts, only those of lines that share a token are shuffled.
-    nodes = broadcast_up_to(BROADCAST_IDS, stored(weight.select("node"), "posted_nodes"))
+    nodes = broadcast_up_to(BROADCAST_IDS, stored(tokens.select("node").distinct(), "posted_nodes"))
     different = stored(lines.join(nodes, "node", "left_semi").groupBy("node").agg(F.first("line").alias("line")), "different_lines")
-    sets = stored(_of_lines(different, _sizes, "size long, parities array<long>"), "line_sizes")
+    sets = stored(_of_lines(different, _sizes, "size long, parities array<long>, fine array<long>"), "line_sizes")
 
     def confirm(pairs: DataFrame) -> DataFrame:
         """The links among ``pairs``: full sets are made only of lines whose sizes and parities allow a link."""
-        x, y = (sets.select(F.col("node").alias(node), F.struct("size", "parities").alias(f"{node}_set")) for node in "ab")
-        pairs = stored(pairs.join(x, "a").join(y, "b").where(may_reach(F.col("a_set"), F.col("b_set"), PERCENT)).select("a", "b"), "line_pairs")
+        x, y = (sets.select(F.col("node").alias(node), F.struct("size", F.col("fine").alias("parities")).alias(f"{node}_set")) for node in "ab")
+        pairs = stored(pairs, "line_candidates")
+        pairs = stored(pairs.join(x, "a").join(y, "b").where(
+            may_reach(F.col("a_set"), F.col("b_set"), PERCENT, FINE_WORDS)).select("a", "b"), "line_pairs")
         nodes = stored(pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct(), "line_nodes")
         runs = stored(_of_lines(different.join(broadcast_up_to(BROADCAST_IDS, nodes), "node", "left_semi"), _runs, "runs array<int>"), "line_runs")
         x, y = (runs.select(F.col("node").alias(node), F.col("runs").alias(f"runs_{node}")) for node in "ab")
         both = F.size(F.array_intersect("runs_a", "runs_b"))
         return pairs.join(x, "a").join(y, "b").where(
-            100 * both >= PERCENT * (F.size("runs_a") + F.size("runs_b") - both)).select("a", "b")
+            (100 + PERCENT) * both >= PERCENT * (F.size("runs_a") + F.size("runs_b"))).select("a", "b")
 
-    parts = posted_components(posted, confirm, sets, PERCENT)
+    parts = posted_components(posted, confirm, sets, PERCENT, couples)
     placed = places.join(parts, "node", "left").withColumn("component_id", F.coalesce("component", "node"))
     order = F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "line_no")
     first = placed.where("component_id is not null").groupBy("component_id").agg(F.min(order).alias("first"))

@@ -324,6 +324,30 @@ def test_unrelated_lines_share_no_band():
     assert {(i, 4000 + i) for i in range(200)} | {(4200, 4201)} <= pairs and len(pairs) < 400
 
 
+def test_edited_copies_that_miss_the_threshold_are_ruled_out_by_parities():
+    rng = random.Random(5)
+    base = [rng.choice("abcdefghijklmnopqrstuvwxyz ") for _ in range(400)]  # invented text
+    lines = []
+    for _ in range(60):
+        line = list(base)
+        for at in rng.sample(range(400), 14):
+            line[at] = rng.choice("0123456789")
+        lines.append("".join(line))
+    data, offsets = np.frombuffer("".join(lines).encode(), np.uint8), np.arange(61) * 400
+    sizes, coarse, fine = line_duplicates._sizes(*line_duplicates.shingle_codes(data, offsets))
+    sets = [{line[j : j + 4] for j in range(397)} for line in lines]
+    assert sizes.to_pylist() == list(map(len, sets))
+    below = {"coarse": 0, "fine": 0}
+    for (i, a), (j, b) in itertools.combinations(enumerate(sets), 2):
+        allowed = 20 * (len(a) + len(b)) / 180
+        for name, column in (("coarse", coarse), ("fine", fine)):
+            x, y = (np.array(column[k].as_py(), np.int64).view(np.uint64) for k in (i, j))
+            differ = int(np.bitwise_count(x ^ y).sum())
+            assert differ <= len(a ^ b)
+            below[name] += differ <= allowed < len(a ^ b)
+    assert below["fine"] < 0.1 * 60 * 59 / 2 and below["fine"] <= below["coarse"]
+
+
 def test_languages_held_out(spark, docs, empty):
     sf = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
     table = spark.read.parquet(f"{sf}/documents.parquet").select("doc_id", "lang")
