@@ -13,8 +13,12 @@ from collections.abc import Callable
 from functools import lru_cache
 from typing import Any
 
+import numpy as np
+import pyarrow as pa
 from tokenizers import Tokenizer
 
+from minelab.llm.shingles import SPACE
+
 #: Python takes the control characters 1C to 1F for white space, the tokenizers do not.
 CHUNKS = re.compile(r"[^\S\x1c-\x1f]*[\S\x1c-\x1f]+|[^\S\x1c-\x1f]+")
 
@@ -38,6 +42,33 @@ def tokenizer_of(definition: str) -> Tokenizer:
     return Tokenizer.from_str(definition)
 
 
+def _after_wide_space(data: np.ndarray, at: np.ndarray) -> np.ndarray:
+    """Whether the character before each place is white space outside ASCII, told by its UTF-8 bytes."""
+    third, second, first = (data[at - i].astype(np.int32) for i in (3, 2, 1))
+    three = (third << 16) | (second << 8) | first
+    general = (three >= 0xE28080) & (three <= 0xE2808A)
+    return general | np.isin(three, [0xE19A80, 0xE280A8, 0xE280A9, 0xE280AF, 0xE2819F, 0xE38080]) | (
+        (second == 0xC2) & ((first == 0x85) | (first == 0xA0)))
+
+
+def cut_texts(data: np.ndarray, offsets: np.ndarray) -> tuple[pa.Array, np.ndarray]:
+    """The chunks of some texts, one after another, and the number of chunks before each text.
+
+    ``data`` are the UTF-8 bytes of the texts, at least one, and ``offsets`` where each begins.  Only ASCII white
+    space begins a chunk here, so words with other white space between them stay together.
+    """
+    white = SPACE[data]
+    begins = white.copy()
+    begins[1:] &= ~white[:-1]
+    at = np.flatnonzero(begins)
+    at = at[data[at - 1] >= 0x80]
+    begins[at[_after_wide_space(data, at)]] = False
+    begins[offsets[:-1][offsets[:-1] < len(data)]] = True
+    starts = np.flatnonzero(begins)
+    places = pa.py_buffer(np.append(starts, len(data)))
+    return pa.LargeStringArray.from_buffers(len(starts), places, pa.py_buffer(data)), np.searchsorted(starts, offsets)
+
+
 class ChunkMemory(dict):
     """What ``make`` returns for a chunk; results are added up over the parts of a chunk.
 

@@ -33,9 +33,12 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
-from minelab.llm.chunks import CHUNKS, LAST_LATIN, ChunkMemory, read_tokenizer, tokenizer_of
+from minelab.llm.chunks import LAST_LATIN, ChunkMemory, cut_texts, read_tokenizer, tokenizer_of
+from minelab.llm.shingles import text_slices
 
 BLOCK_BYTES = 4 << 20
+#: Bytes of texts encoded at a time.
+SLICE_BYTES = 4 << 20
 #: The dictionary is trained on the first characters of about so many documents, chosen by a hash of their ids
 #: from the whole table; it only affects sizes.
 TRAINING_DOCS, TRAINING_CHARS, DICTIONARY_BYTES = 2_000, 4_000, 64 << 10
@@ -84,9 +87,28 @@ def _memory(definition: str) -> ChunkMemory:
     return ChunkMemory(chunk_encoder(tokenizer_of(definition)))
 
 
+def encode_texts(definition: str, texts: pa.Array) -> Iterator[bytes]:
+    """The serialized ids of each text, without special tokens added; NULL counts as empty.
+
+    Each different chunk of a slice of texts is looked up once.
+    """
+    memory = _memory(definition)
+    for _, _, data, offsets in text_slices(texts, SLICE_BYTES):
+        if not len(data):
+            yield from [b""] * (len(offsets) - 1)
+            continue
+        chunks, before = cut_texts(data, offsets)
+        chunks = chunks.dictionary_encode()
+        ids = pa.array([memory[chunk] for chunk in chunks.dictionary.to_pylist()], pa.large_binary()).take(chunks.indices)
+        _, places, values = ids.buffers()
+        ends = np.frombuffer(places, np.int64)[before].tolist()
+        values = memoryview(values)
+        yield from (bytes(values[begin:end]) for begin, end in zip(ends, ends[1:]))
+
+
 def encode_text(definition: str, text: str | None) -> bytes:
-    """The serialized ids of a text, without special tokens added; NULL counts as empty."""
-    return b"".join(map(_memory(definition).__getitem__, CHUNKS.findall(text or "")))
+    """The serialized ids of one text."""
+    return next(encode_texts(definition, pa.array([text], pa.string())))
 
 
 def train_dictionary(samples: list[bytes]) -> bytes:
@@ -132,8 +154,8 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_path: str, end_id: i
             return pa.RecordBatch.from_pylist([row], schema)
 
         for batch in batches:
-            for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text")):
-                raw = encode_text(definition, text.as_py()) + end
+            for doc_id, raw in zip(batch.column("doc_id").to_pylist(), encode_texts(definition, batch.column("text"))):
+                raw += end
                 ids.append(doc_id)
                 counts.append(len(raw) // 4)
                 frames.append(compress(raw))

@@ -6,6 +6,7 @@ import os
 import random
 
 import numpy as np
+import pyarrow as pa
 from tokenizers import Tokenizer
 
 from minelab.llm import token_counts, token_files
@@ -27,6 +28,22 @@ def test_odd_characters_are_tokenised_like_the_library():
             memory = token_counts._memory(definition)
             assert [sum(map(memory.__getitem__, CHUNKS.findall(t))) for t in texts] == list(map(len, want))
         assert [np.frombuffer(token_files.encode_text(definition, t), "<u4").tolist() for t in texts] == want
+        together = token_files.encode_texts(definition, pa.array([None, *texts, ""]))
+        assert [np.frombuffer(ids, "<u4").tolist() for ids in together] == [[], *want, []]
+
+
+def test_repeated_chunks_are_looked_up_once(monkeypatch):
+    asked = []
+
+    class Memory:
+        def __getitem__(self, chunk):
+            asked.append(chunk)
+            return chunk.encode()
+
+    monkeypatch.setattr(token_files, "_memory", lambda definition: Memory())
+    texts = ["one two  two\n", " two one two", "é two\u00a0 two"] * 50
+    assert list(token_files.encode_texts("", pa.array(texts))) == [t.encode() for t in texts]
+    assert sorted(asked) == sorted(["one", " two", "  two", "\n", " one", "é", " two\u00a0 two"])
 
 
 def test_language_columns_with_clashing_names(spark):
