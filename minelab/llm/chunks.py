@@ -77,10 +77,10 @@ class ChunkMemory(dict):
     Once full, the memory keeps what it has and makes the rest anew each time.
     """
 
-    def __init__(self, make: Callable[[str], Any], known: dict[str, Any] | None = None):
-        super().__init__(known or {})
+    def __init__(self, make: Callable[[str], Any], entries: int = MEMORY_ENTRIES):
+        super().__init__()
         self.make = make
-        self.room = len(self) + MEMORY_ENTRIES
+        self.room = entries
 
     def __missing__(self, chunk: str) -> Any:
         word = chunk.rstrip(_MARKS)

@@ -38,7 +38,10 @@ from minelab.llm.shingles import text_slices
 
 BLOCK_BYTES = 4 << 20
 #: Bytes of texts encoded at a time.
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 2 << 20
+#: About 50 MB of chunks for each Python worker, which keeps them while it waits for other jobs.  Most chunks beyond
+#: the first ones are seen once: with four times as many, encoding takes about a tenth less time.
+MEMORY_ENTRIES = 300_000
 #: The dictionary is trained on the first characters of about so many documents, chosen by a hash of their ids
 #: from the whole table; it only affects sizes.
 TRAINING_DOCS, TRAINING_CHARS, DICTIONARY_BYTES = 2_000, 4_000, 64 << 10
@@ -84,7 +87,7 @@ def chunk_encoder(tokenizer: Tokenizer) -> Callable[[str], bytes]:
 
 @lru_cache(maxsize=4)
 def _memory(definition: str) -> ChunkMemory:
-    return ChunkMemory(chunk_encoder(tokenizer_of(definition)))
+    return ChunkMemory(chunk_encoder(tokenizer_of(definition)), MEMORY_ENTRIES)
 
 
 def encode_texts(definition: str, texts: pa.Array) -> Iterator[bytes]:

@@ -64,3 +64,15 @@ def test_a_million_chunks_are_made_once():
     for _ in range(2):
         assert sum(memory[f" {i}"] for i in range(1_000_000)) == 1_000_000
     assert len(made) == 1_000_000
+
+
+def test_encoding_remembers_a_bounded_number_of_chunks():
+    """A worker keeps its memory while other jobs run, so half a million different words must not fill it."""
+    token_files._memory.cache_clear()
+    memory = token_files._memory(read_tokenizer(f"{os.environ['TOKENIZER_DIR']}/byte_bpe_50k.json"))
+    memory.make = str.encode
+    try:
+        assert all(memory[f" {i}"] == b" %d" % i for i in range(500_000))
+        assert len(memory) <= 300_000
+    finally:
+        token_files._memory.cache_clear()
