@@ -46,6 +46,9 @@ SET_BITS = 46
 #: Bytes of lines hashed at a time, which fit a processor's cache.
 SLICE_BYTES = 1 << 17
 
+#: Tokens whose lines are looked up at a time: 16 bytes for each line.
+RANGE_POSTINGS = 1_000_000
+
 #: Ids of lines that a join may send to every task.
 BROADCAST_IDS = 2_000_000
 
@@ -54,10 +57,10 @@ def characters(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nd
     """Each line's characters (A-Z lower-cased) as numbers made of their UTF-8 bytes, and their offsets."""
     starts = np.flatnonzero((data & 0xC0) != 0x80)
     width = np.diff(starts, append=len(data))
-    padded = np.concatenate([LOWER[data], np.zeros(3, np.uint8)]).astype(np.uint64)
-    out = padded[starts]
+    out = LOWER[data[starts]].astype(np.uint64)
     for i in range(1, 4):
-        out |= np.where(width > i, padded[starts + i], np.uint64(0)) << np.uint64(8 * i)
+        wide = np.flatnonzero(width > i)
+        out[wide] |= data[starts[wide] + i].astype(np.uint64) << np.uint64(8 * i)
     return out, np.searchsorted(starts, offsets)
 
 
@@ -88,7 +91,7 @@ def has_few_shingles(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     spread = (four * np.uint32(0x9E3779B1)).astype(np.uint64) * np.repeat(sizes.astype(np.uint64), sizes)
     marks = np.zeros(len(data), bool)
     marks[(spread >> np.uint64(32)).astype(np.int64) + np.repeat(offsets[:-1], sizes)] = True
-    marked, characters = (np.diff(np.concatenate([[0], np.cumsum(x)])[offsets]) for x in (marks, (data & 0xC0) != 0x80))
+    marked, characters = (np.diff(np.concatenate([[0], np.cumsum(x, dtype=np.int32)])[offsets]) for x in (marks, (data & 0xC0) != 0x80))
     return (marked * characters <= FEW_SHINGLES * sizes) | (5 * marked <= 2 * sizes)
 
 
@@ -99,10 +102,14 @@ def band_tokens(codes: np.ndarray, ends: np.ndarray, bands: int = BANDS, rows: i
     if len(full):
         hashes = (mix(codes) >> np.uint64(32)).astype(np.uint32)
         factors = (mix(np.arange(500, 500 + bands * rows, dtype=np.uint64)) >> np.uint64(32)).astype(np.uint32) | np.uint32(1)
-        spread = np.empty_like(hashes)
-        for i in range(bands * rows):
-            low = np.minimum.reduceat(np.multiply(hashes, factors[i], out=spread), ends[full])
-            out[full, i // rows] = mix(out[full, i // rows] * np.uint64(31) + low + np.uint64(i + 1))
+        spread, starts = np.empty_like(hashes), ends[full]
+        lows = np.empty((bands, rows, len(full)), np.uint32)
+        for low, factor in zip(lows.reshape(bands * rows, -1), factors):
+            np.minimum.reduceat(np.multiply(hashes, factor, out=spread), starts, out=low)
+        band = np.zeros((bands, len(full)), np.uint64)
+        for row in range(rows):
+            band = mix(band * np.uint64(31) + lows[:, row] + np.arange(row + 1, bands * rows + 1, rows, dtype=np.uint64)[:, None])
+        out[full] = band.T
     return out
 
 
@@ -126,6 +133,70 @@ def _posted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield posted(nodes[few[row:end]], band_tokens(*shingle_codes(data, offsets)))
 
 
+def _shared(postings: np.ndarray) -> np.ndarray:
+    """The postings of tokens that several different lines have."""
+    order = np.argsort(np.ascontiguousarray(postings[:, 0]))
+    tokens = postings[order, 0]
+    again = np.zeros(len(order) + 1, bool)
+    again[1:-1] = tokens[1:] == tokens[:-1]
+    postings = postings[order[again[1:] | again[:-1]]]
+    starts = np.flatnonzero(np.diff(postings[:, 0], prepend=~postings[:1, 0]))
+    if not len(starts):
+        return postings
+    several = np.minimum.reduceat(postings[:, 1], starts) != np.maximum.reduceat(postings[:, 1], starts)
+    return postings[np.repeat(several, np.diff(starts, append=len(postings)))]
+
+
+def _two_of_each(postings: np.ndarray) -> np.ndarray:
+    """The postings of each token's least and greatest line."""
+    postings = postings[np.lexsort((postings[:, 1], postings[:, 0]))]
+    first = np.append(True, postings[1:, 0] != postings[:-1, 0])
+    return postings[first | np.append(first[1:], True)]
+
+
+def shared_tokens(lines: DataFrame, n_lines: int) -> DataFrame:
+    """``node`` and ``token`` of each band that several different ``lines`` have; a pair may come repeatedly.
+
+    Few of all bands are shared.  So they are shuffled in blocks, each with some lines' tokens of one range,
+    and only shared ones become rows.  A range has about ``RANGE_POSTINGS`` tokens, however many lines there are;
+    of a token that very many lines have, two lines are remembered while the others pass.
+    """
+    ranges = n_lines * RUN_BANDS // RANGE_POSTINGS + 1
+
+    def block(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            made = list(_posted(iter([batch])))
+            if not made:
+                continue
+            tokens, nodes = (np.concatenate([m.column(c).to_numpy() for m in made]).view(np.uint64) for c in ("token", "node"))
+            part = ((tokens >> np.uint64(32)) * np.uint64(ranges) >> np.uint64(32)).astype(np.int32)
+            order = np.argsort(part.astype(np.uint16) if ranges <= 1 << 16 else part, kind="stable")
+            parts, counts = np.unique(part, return_counts=True)
+            data = np.stack([tokens[order], nodes[order]], axis=1).tobytes()
+            ends = np.append(0, np.cumsum(counts) * 16).astype(np.int32)
+            blocks = pa.Array.from_buffers(pa.binary(), len(parts), [None, pa.py_buffer(ends), pa.py_buffer(data)])
+            yield pa.RecordBatch.from_arrays([pa.array(parts), blocks], names=["part", "block"])
+
+    def share(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        waiting, size = [], 0
+
+        def found() -> pa.RecordBatch:
+            shared = _shared(np.concatenate(waiting)).view(np.int64)
+            return pa.RecordBatch.from_arrays([pa.array(shared[:, i]) for i in (1, 0)], names=["node", "token"])
+
+        for batch in batches:
+            for data in batch.column("block"):
+                waiting.append(np.frombuffer(data.as_buffer(), np.uint64).reshape(-1, 2))
+                size += len(waiting[-1])
+                if size > 4 * RANGE_POSTINGS:
+                    yield found()
+                    waiting = [_two_of_each(np.concatenate(waiting))]
+                    size = len(waiting[0])
+        yield found()
+
+    return lines.mapInArrow(block, "part int, block binary").groupBy("part").applyInArrow(share, "node long, token long")
+
+
 def distinct_codes(codes: np.ndarray, ends: np.ndarray, bits: int) -> tuple[np.ndarray, np.ndarray]:
     """The sorted distinct codes of each line, and their offsets.
 
@@ -192,9 +263,9 @@ def fuzzy_line_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
     places = stored(lines.select("doc_id", "line_no", node.alias("node")), "lines")
     lines = lines.select(node.alias("node"), "line").where("node is not null")
     same = Window.partitionBy("token")
-    tokens = lines.mapInArrow(_posted, "node long, token long").select(
-        "node", "token", F.min("node").over(same).alias("a"), F.max("node").over(same).alias("b"))
-    tokens = stored(tokens.where("a < b").distinct().withColumn("n", F.count(F.lit(1)).over(same)), "shared_tokens")
+    tokens = shared_tokens(lines, places.count()).repartition("token").distinct().select(
+        "node", "token", F.count(F.lit(1)).over(same).alias("n"), F.min("node").over(same).alias("a"), F.max("node").over(same).alias("b"))
+    tokens = stored(tokens, "shared_tokens")
     # Most shared tokens have two lines only: these pairs are compared as they are.
     couples = tokens.where("n = 2 and node = a").select("a", "b")
     weight = F.sum(F.log("n")).over(Window.partitionBy("node"))
@@ -218,6 +289,7 @@ def fuzzy_line_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
             (100 + PERCENT) * both >= PERCENT * (F.size("runs_a") + F.size("runs_b"))).select("a", "b")
 
     parts = posted_components(posted, confirm, sets, PERCENT, couples)
+    parts = broadcast_up_to(BROADCAST_IDS, stored(parts, "line_components"))
     placed = places.join(parts, "node", "left").withColumn("component_id", F.coalesce("component", "node"))
     order = F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "line_no")
     first = placed.where("component_id is not null").groupBy("component_id").agg(F.min(order).alias("first"))

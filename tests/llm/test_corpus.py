@@ -324,6 +324,25 @@ def test_unrelated_lines_share_no_band():
     assert {(i, 4000 + i) for i in range(200)} | {(4200, 4201)} <= pairs and len(pairs) < 400
 
 
+@pytest.mark.parametrize("size", [100, 1_000_000])
+def test_only_shared_bands_become_rows(spark, monkeypatch, size):
+    monkeypatch.setattr(line_duplicates, "RANGE_POSTINGS", size)
+    rng = random.Random(6)
+    base = "".join(rng.choice("abcdefghijklmnopqrstuvwxyz ") for _ in range(200))  # invented text
+    lines = [base[:at] + "7" + base[at + 1 :] for at in range(200)]
+    lines += ["".join(rng.choice("abcdefghijklmnopqrstuvwxyz ") for _ in range(200)) for _ in range(300)]
+    lines = list(enumerate(lines, -250)) * 2
+    batch = pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*lines)], names=["node", "line"])
+    nodes = defaultdict(set)
+    for out in line_duplicates._posted(iter([batch])):
+        for node, token in zip(*(column.to_pylist() for column in out.columns)):
+            nodes[token].add(node)
+    table = spark.createDataFrame(lines, "node long, line string").repartition(3)
+    found = {tuple(r) for r in line_duplicates.shared_tokens(table, len(lines)).collect()}
+    assert found == {(n, token) for token, some in nodes.items() if len(some) > 1 for n in some}
+    assert max(map(len, nodes.values())) > 100 and len(found) < len(nodes)
+
+
 def test_edited_copies_that_miss_the_threshold_are_ruled_out_by_parities():
     rng = random.Random(5)
     base = [rng.choice("abcdefghijklmnopqrstuvwxyz ") for _ in range(400)]  # invented text
